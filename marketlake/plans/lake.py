@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from marketlake.operators import pipeline
 from marketlake.plans import mart as mart_jobs
+from marketlake.plans.changes import CDC_CURRENT_SQL
 from marketlake.session import new_run_dir
 from marketlake.sources import bronze as bz
 from marketlake.sources import files
@@ -22,7 +23,20 @@ from marketlake.sources.lake import lake_crawl as crawl
 from marketlake.sources.lake import adhoc_sql as run_sql
 from marketlake.tables import SOURCE_TABLES, SILVER_TABLES, read_table
 
-SNAPSHOT_SCHEMA = "table_name string, rows bigint, extracted_at_values bigint"
+# Reference SQL (DuckDB) for the jobs whose answer does not depend on file layout or time.
+BRONZE_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t.name}' AS table_name, CAST(count(*) AS BIGINT) AS rows, CAST(1 AS BIGINT) AS extracted_at_values "
+    f"FROM {t.name}" for t in SOURCE_TABLES)
+BRONZE_TO_SILVER_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in SILVER_TABLES
+     if t != "shop_orders"]
+    + ["SELECT 'shop_orders', CAST(count(*) AS BIGINT) FROM (" + CDC_CURRENT_SQL + ")"])
+STAGING_VIEWS_PUBLISH_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'stg_{t}' AS view_name, CAST(count(*) AS BIGINT) AS rows FROM {t}"
+     for t in ("customers", "sellers", "products")]
+    + ["SELECT 'stg_orders', CAST(count(*) AS BIGINT) FROM (" + CDC_CURRENT_SQL + ")"]
+    + [f"SELECT 'stg_{t}', CAST(count(*) AS BIGINT) FROM {t}" for t in ("order_items", "order_payments", "order_reviews")])
+RESULT_EXPORT_SQL = mart_jobs.TOP_CATEGORIES_SQL
 
 
 def _now() -> dt.datetime:
@@ -148,5 +162,3 @@ def lake_refresh(spark: SparkSession, root: str) -> DataFrame:
             ("staging", len(views)), ("mart", mart_rows)]
     return spark.createDataFrame(rows, "stage string, rows bigint")
 
-
-SILVER_TABLE_NAMES = SILVER_TABLES

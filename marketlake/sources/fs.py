@@ -52,3 +52,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible files directly under ``path`` (none if it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)
+                  if s.isFile() and not s.getPath().getName().startswith(("_", ".")))
