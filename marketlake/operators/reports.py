@@ -144,10 +144,11 @@ def seller_cumulative_gmv(grain: DataFrame) -> DataFrame:
     """Per seller and purchase day: that day's GMV and the seller's running total.
 
     Lines are first summed per (seller, day), so the window per seller holds at most one
-    row per day, however many lines a busy seller has.
+    row per day, however many lines a busy seller has. Orders without a purchase date
+    form one day, placed after all dated ones.
     """
     daily = grain.groupBy("seller_id", "order_purchase_date").agg(F.sum("gmv").alias("day_gmv"))
-    w = (Window.partitionBy("seller_id").orderBy("order_purchase_date")
+    w = (Window.partitionBy("seller_id").orderBy(F.col("order_purchase_date").asc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.select("seller_id", "order_purchase_date", "day_gmv",
                         F.sum("day_gmv").over(w).alias("cumulative_gmv"))

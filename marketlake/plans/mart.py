@@ -163,7 +163,7 @@ SELLER_CUMULATIVE_GMV_SQL = STAGED_SQL + """
 , d AS (SELECT seller_id, order_purchase_date, sum(gmv) AS day_gmv FROM grain
         GROUP BY seller_id, order_purchase_date)
 SELECT seller_id, order_purchase_date, day_gmv,
-       sum(day_gmv) OVER (PARTITION BY seller_id ORDER BY order_purchase_date
+       sum(day_gmv) OVER (PARTITION BY seller_id ORDER BY order_purchase_date ASC NULLS LAST
                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_gmv
 FROM d"""
 SELLER_TOP_CATEGORIES_SQL = STAGED_SQL + """

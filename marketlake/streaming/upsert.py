@@ -58,22 +58,33 @@ def _publish(spark: SparkSession, state_root: str, batch_id: int, manifest: dict
     fs.write_text(spark, f"{_manifest_dir(state_root)}/{_manifest_name(batch_id)}", json.dumps(manifest))
 
 
-def _bucket_paths(manifest: dict, buckets) -> list[str]:
-    return [f"{manifest['buckets'][str(b)]}/bucket={b}" for b in buckets if str(b) in manifest["buckets"]]
-
-
 def read_state(spark: SparkSession, state_root: str, columns=ORDER_VALUE_COLUMNS, buckets=None,
                manifest: dict | None = None) -> DataFrame:
-    """All stored state rows (delete markers included) of the given, or all, buckets."""
+    """All stored state rows (delete markers included) of the given, or all, buckets.
+
+    Buckets are grouped by the version folder holding them; each folder is read once
+    with a partition filter, so only the wanted bucket folders are listed and scanned
+    (an empty bucket simply has no folder).
+    """
     manifest = manifest or latest_manifest(spark, state_root)
     if manifest is None:
         raise FileNotFoundError(f"no published state under {state_root}")
     wanted = range(manifest["bucket_count"]) if buckets is None else buckets
-    paths = _bucket_paths(manifest, wanted)
     schema = T.StructType.fromJson(json.loads(manifest["schema"]))
-    if not paths:
+    by_folder: dict[str, list[int]] = {}
+    for b in wanted:
+        folder = manifest["buckets"].get(str(b))
+        if folder is not None:
+            by_folder.setdefault(folder, []).append(int(b))
+    with_bucket = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
+    parts = [spark.read.schema(with_bucket).parquet(folder).where(F.col("bucket").isin(bs)).drop("bucket")
+             for folder, bs in sorted(by_folder.items())]
+    if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def read_current(spark: SparkSession, state_root: str, columns=ORDER_VALUE_COLUMNS) -> DataFrame:
