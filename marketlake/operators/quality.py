@@ -99,6 +99,10 @@ def type_report(raw: DataFrame, table: str, schema: T.StructType, uuid_columns=(
                              F.count(F.when(present, 1)).alias("checked"),
                              F.count(F.when(bad, 1)).alias("failures"),
                              F.min(F.when(bad, c)).alias("example")))
+    if not aggs:
+        return raw.sparkSession.createDataFrame(
+            [], "table_name string, column_name string, expected_type string, checked bigint, failures bigint, "
+                "example string")
     one = raw.agg(F.array(*aggs).alias("cols"))
     return one.select(F.lit(table).alias("table_name"), F.inline("cols"))
 

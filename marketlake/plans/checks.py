@@ -96,7 +96,7 @@ def check_types(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def silver_tables_standin(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _silver_standin(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     names = ("customers", "order_reviews", "shop_orders", "products", "sellers", "order_payments")
     tables = {n: read_table(spark, root, n) for n in names}
     tables["order_items"] = row_key(read_table(spark, root, "order_items"))
@@ -104,4 +104,4 @@ def silver_tables_standin(spark: SparkSession, root: str) -> dict[str, DataFrame
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return q.quality_report(silver_tables_standin(spark, root), q.silver_rules())
+    return q.quality_report(_silver_standin(spark, root), q.silver_rules())
