@@ -71,28 +71,44 @@ def join_order_items(orders_side: DataFrame, items_side: DataFrame) -> DataFrame
     return orders_side.join(items_side, "order_id", "inner")
 
 
+def item_grain(stg_orders: DataFrame, stg_items: DataFrame, stg_products: DataFrame) -> DataFrame:
+    """The wide table without its review and payment fan-out: one row per order group.
+
+    Equal to the distinct rows of the wide table after dropping review score, payment
+    type and instalments, computed without building the fan-out. Item lines (with their
+    product's category) are joined to the order columns *first*; the sum per order,
+    seller, product and category then reuses the ``order_id`` partitioning of that join
+    (the order columns are fixed by the key), so the lines are shuffled once for the
+    order join and not again for the aggregation or for the later review and payment
+    joins. Every shuffle here comes from the planner, so adaptive execution may split a
+    skewed ``order_id`` partition.
+    """
+    lines = join_item_products(stg_items, stg_products).withColumnRenamed("product_category_name", "product_category")
+    joined = stg_orders.select(*ORDER_COLUMNS).join(lines, "order_id", "inner")
+    return (joined.groupBy(*ORDER_COLUMNS, "seller_id", "product_id", "product_category")
+            .agg(F.sum("item_quantity").cast("long").alias("item_quantity"), F.sum("gmv").alias("gmv"))
+            .select(*ITEM_GRAIN_COLUMNS))
+
+
+def obt_from_grain(grain: DataFrame, stg_reviews: DataFrame, stg_payments: DataFrame) -> DataFrame:
+    """Fan the item grain out by the order's reviews and payments (left joins on the order)."""
+    return (grain.join(stg_reviews.select("order_id", "review_score"), "order_id", "left")
+            .join(stg_payments.select("order_id", "payment_type", "payment_installments"), "order_id", "left")
+            .select(*OBT_COLUMNS))
+
+
 def orders_obt(stg_orders: DataFrame, stg_items: DataFrame, stg_products: DataFrame,
                stg_reviews: DataFrame, stg_payments: DataFrame) -> DataFrame:
     """The wide orders table, fan-out kept.
 
     Every order with at least one known-product item group yields
     ``groups x max(1, reviews) x max(1, payments)`` rows, each carrying the group's full
-    quantity and GMV. Reports must undo that fan-out (see :func:`item_grain`).
-    """
-    orders_side = summarized_orders(stg_orders, stg_reviews, stg_payments)
-    items_side = summarized_items(stg_items, stg_products)
-    return join_order_items(orders_side, items_side).select(*OBT_COLUMNS)
-
-
-def item_grain(stg_orders: DataFrame, stg_items: DataFrame, stg_products: DataFrame) -> DataFrame:
-    """The wide table without its review and payment fan-out.
-
-    Equal to the distinct rows of :func:`orders_obt` after dropping review score, payment
-    type and instalments, but computed without building the fan-out: orders (one row per
-    key) joined to item groups (one row per order, seller and product).
+    quantity and GMV. It equals summarized orders inner-joined to summarized items on
+    ``order_id``; because all joins share that key, it is built as the item grain
+    left-joined to reviews and payments, which is the same relation. Reports must undo
+    the fan-out (see :func:`item_grain`).
     """
-    return join_order_items(stg_orders.select(*ORDER_COLUMNS),
-                            summarized_items(stg_items, stg_products)).select(*ITEM_GRAIN_COLUMNS)
+    return obt_from_grain(item_grain(stg_orders, stg_items, stg_products), stg_reviews, stg_payments)
 
 
 def item_grain_from_obt(obt: DataFrame) -> DataFrame:
@@ -100,17 +116,30 @@ def item_grain_from_obt(obt: DataFrame) -> DataFrame:
     return obt.drop("review_score", "payment_type", "payment_installments").distinct()
 
 
-def order_review_score(stg_orders: DataFrame, stg_items: DataFrame, stg_products: DataFrame,
-                       stg_reviews: DataFrame) -> DataFrame:
+def order_scores(grain: DataFrame, stg_reviews: DataFrame) -> DataFrame:
     """One mean review score per order of the wide table; NULL when no score is known.
 
     In the wide table each review of an order repeats equally often, so the mean over
-    the table's rows equals the mean over the order's reviews, computed here directly.
+    the table's rows equals the mean over the order's reviews, computed here directly
+    from the reviews of the orders present in the item grain.
+    """
+    orders = grain.select("order_id").distinct()
+    return orders.join(review_means(stg_reviews), "order_id", "left").select("order_id", "order_score")
+
+
+def review_means(stg_reviews: DataFrame) -> DataFrame:
+    """Mean score of each reviewed order's reviews.
+
+    Left-joined onto rows that come from the item grain, it gives each order's score
+    without computing the grain a second time: the join itself keeps only mart orders.
     """
-    in_mart = summarized_items(stg_items, stg_products).select("order_id")
-    orders = stg_orders.select("order_id").join(in_mart, "order_id", "left_semi")
-    scores = stg_reviews.groupBy("order_id").agg(F.avg("review_score").alias("order_score"))
-    return orders.join(scores, "order_id", "left").select("order_id", "order_score")
+    return stg_reviews.groupBy("order_id").agg(F.avg("review_score").alias("order_score"))
+
+
+def order_review_score(stg_orders: DataFrame, stg_items: DataFrame, stg_products: DataFrame,
+                       stg_reviews: DataFrame) -> DataFrame:
+    """:func:`order_scores` from the staged tables."""
+    return order_scores(item_grain(stg_orders, stg_items, stg_products), stg_reviews)
 
 
 def order_review_score_from_obt(obt: DataFrame) -> DataFrame:

@@ -84,14 +84,14 @@ def top_sellers(grain: DataFrame, k: int = 10, by: str = "gmv") -> DataFrame:
     return _top_k(_per_seller(grain), k, by, "seller_id", ["seller_id", "gmv", "item_quantity", "orders"])
 
 
-def payment_methods(stg_orders: DataFrame, summarized: DataFrame, stg_payments: DataFrame) -> DataFrame:
+def payment_methods(grain: DataFrame, stg_payments: DataFrame) -> DataFrame:
     """Orders of the wide table per payment type, and their share of all its orders.
 
     An order paying two ways counts under both, so shares can total more than 1. An
     order with no payment (or a NULL type) counts under NULL. The total is a scalar
     subquery, not a cross join.
     """
-    orders = stg_orders.select("order_id").join(summarized.select("order_id"), "order_id", "left_semi")
+    orders = grain.select("order_id").distinct()
     typed = (orders.join(stg_payments.select("order_id", "payment_type"), "order_id", "left")
              .select("payment_type", "order_id").distinct())
     total = orders.agg(F.count(F.lit(1))).scalar()

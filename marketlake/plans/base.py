@@ -50,10 +50,13 @@ class Staged:
         return staging.stg_order_payments(read_table(self.spark, self.root, "order_payments"))
 
     def obt(self) -> DataFrame:
-        return mart.orders_obt(self.orders, self.items, self.products, self.reviews, self.payments)
+        return mart.obt_from_grain(self.grain(), self.reviews, self.payments)
 
     def grain(self) -> DataFrame:
         return mart.item_grain(self.orders, self.items, self.products)
 
     def scores(self) -> DataFrame:
-        return mart.order_review_score(self.orders, self.items, self.products, self.reviews)
+        return mart.order_scores(self.grain(), self.reviews)
+
+    def review_means(self) -> DataFrame:
+        return mart.review_means(self.reviews)

@@ -288,22 +288,22 @@ def top_sellers(spark: SparkSession, root: str, k: int = 10, by: str = "gmv") ->
 
 def payment_methods(spark: SparkSession, root: str) -> DataFrame:
     s = Staged(spark, root)
-    return reports.payment_methods(s.orders, mart.summarized_items(s.items, s.products), s.payments)
+    return reports.payment_methods(s.grain(), s.payments)
 
 
 def average_reviews(spark: SparkSession, root: str) -> DataFrame:
     s = Staged(spark, root)
-    return reports.average_reviews(s.grain(), s.scores())
+    return reports.average_reviews(s.grain(), s.review_means())
 
 
 def seller_performance(spark: SparkSession, root: str) -> DataFrame:
     s = Staged(spark, root)
-    return reports.seller_performance(s.grain(), s.scores())
+    return reports.seller_performance(s.grain(), s.review_means())
 
 
 def seller_over_time(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
     s = Staged(spark, root)
-    return reports.seller_over_time(s.grain(), s.scores(), grain)
+    return reports.seller_over_time(s.grain(), s.review_means(), grain)
 
 
 def seller_monthly_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -323,4 +323,4 @@ def seller_top_categories(spark: SparkSession, root: str, k: int = 3, by: str =
 
 def seller_rated_products(spark: SparkSession, root: str, k: int = 3, min_orders: int = 1) -> DataFrame:
     s = Staged(spark, root)
-    return reports.seller_rated_products(s.grain(), s.scores(), k, min_orders)
+    return reports.seller_rated_products(s.grain(), s.review_means(), k, min_orders)

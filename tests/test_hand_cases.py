@@ -68,11 +68,11 @@ def test_reports_undo_the_fan_out(tiny):
     assert tuple(reports.gmv_total(grain).first()) == (80.0, 5, 2)
     scores = mart.order_review_score(so, si, sp, sr)
     assert {r.order_id: r.order_score for r in scores.collect()} == {"o1": 4.0, "o2": None}
-    avg = reports.average_reviews(grain, scores, ["product_category"]).collect()
+    avg = reports.average_reviews(grain, mart.review_means(sr), ["product_category"]).collect()
     assert {r.product_category: (r.avg_score, r.orders_scored) for r in avg} == {"beleza": (4.0, 1), None: (None, 0)}
     obt = mart.orders_obt(*tiny)
     assert sorted(tuple(r) for r in mart.item_grain_from_obt(obt).collect()) == sorted(tuple(r) for r in grain.collect())
-    pm = {r.payment_type: (r.orders, r.share) for r in reports.payment_methods(so, mart.summarized_items(si, sp), spay).collect()}
+    pm = {r.payment_type: (r.orders, r.share) for r in reports.payment_methods(grain, spay).collect()}
     assert pm == {"credit_card": (1, 0.5), "voucher": (1, 0.5), None: (1, 0.5)}
 
 
