@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.session import new_run_dir
+from marketlake.sources import fs
+
+STEP_SCHEMA = "product_id string, W double, c double, q double, q_prev double"
+
 
 def baskets(items: DataFrame) -> DataFrame:
     """Each order's set of distinct, non-NULL products: one (order_id, product_id) row each."""
@@ -31,7 +36,8 @@ def basket_pairs(items: DataFrame, min_orders: int = 5) -> DataFrame:
 
 
 def copurchase_pagerank(items: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                        max_iter: int = 300, checkpoint_every: int = 10) -> DataFrame:
+                        max_iter: int = 300, check_every: int = 5,
+                        broadcast_nodes: int = 2_000_000) -> DataFrame:
     """PageRank of products over the weighted co-purchase graph, without building its edges.
 
     The edge weight of two products is the number of baskets holding both, so the graph
@@ -41,49 +47,65 @@ def copurchase_pagerank(items: DataFrame, damping: float = 0.85, tol: float = 1e
 
         sum over baskets B holding b of S(B)  -  c(b) x(b),   S(B) = sum of x over B,
 
-    with ``c(b)`` the number of b's baskets. One iteration is a windowed sum per basket
-    and a windowed sum per product over the incidence rows, which carry their product's
-    current value: no product pair is ever materialised, and the cost stays linear in
-    item lines even for a basket holding a third of them.
+    with ``c(b)`` the number of b's baskets. One step is thus a join and a sum per
+    basket, then a join and a sum per product, over the incidence rows: no product pair
+    is ever materialised, so the cost stays linear in item lines even for a basket
+    holding a third of them, and every sum has a partial, map-side phase (a hot product
+    or basket is never gathered into one task).
 
     Teleport and the rank of edge-less products are both spread uniformly, so the
-    PageRank vector is proportional to the solution of ``q = d M q + 1/n``; that
-    iteration needs no global sum per step, and ``q`` is scaled to sum 1 at the end.
-    Each iteration reads the previous one exactly once, so ``checkpoint_every``
-    iterations run as one job; a reliable checkpoint (in the session's checkpoint
-    folder) then cuts the lineage, and iteration stops once the L1 change over that
-    interval, relative to the total, is below ``tol``.
+    PageRank vector is proportional to the solution of ``q = d M q + 1/n``. ``M`` is the
+    random-walk matrix of an undirected graph, whose eigenvalues are real, so the
+    Chebyshev semi-iterative method applies: with the spectral bound ``d`` it contracts
+    the error by about 0.56 per step instead of 0.85, i.e. a few dozen steps instead of
+    well over a hundred. ``q`` is scaled to sum 1 at the end. Each step is written to a
+    run folder under the session's checkpoint folder and read back, which cuts the
+    lineage with one job per step; every ``check_every`` steps, iteration stops once the
+    L1 change of the last step, relative to the total, is below ``tol``.
+
+    The per-product values are broadcast to the incidence rows when there are at most
+    ``broadcast_nodes`` products (their exact count is known), so a step shuffles only
+    the per-product sums; beyond that bound the join falls back to a shuffle.
     """
     spark = items.sparkSession
     inc = baskets(items)
-    by_order = Window.partitionBy("order_id")
-    by_product = Window.partitionBy("product_id")
-    rows = (inc.withColumn("_size", F.count(F.lit(1)).over(by_order))
-            .withColumn("W", F.sum(F.col("_size") - 1).over(by_product).cast("double"))
-            .withColumn("c", F.count(F.lit(1)).over(by_product).cast("double"))
-            .select("order_id", "product_id", "W", "c"))
-    n = inc.select("product_id").distinct().count()
+    size = inc.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    # Checkpoints keep their partitioning: the incidence stays clustered by basket, so the
+    # per-basket sums and the join back to the incidence need no shuffle in any step.
+    inc = inc.join(size, "order_id").select("order_id", "product_id", "_size").repartition("order_id").checkpoint()
+    nodes = inc.groupBy("product_id").agg(F.sum(F.col("_size") - 1).cast("double").alias("W"),
+                                          F.count(F.lit(1)).cast("double").alias("c"))
+    links = inc.select("order_id", "product_id")
+    n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "product_id string, rank double")
-    state = rows.withColumn("q", F.lit(1.0 / n)).checkpoint()
-
-    def per_product(df):
-        return df.groupBy("product_id").agg(F.first("q").alias("q"))
-
-    last = per_product(state).checkpoint()
-    for i in range(1, max_iter + 1):
-        x = F.when(F.col("W") > 0, F.col("q") / F.col("W")).otherwise(0.0)
-        state = state.withColumn("_x", x).withColumn("_S", F.sum("_x").over(by_order))
-        flow = F.sum("_S").over(by_product) - F.col("c") * F.col("_x")
-        state = state.select("order_id", "product_id", "W", "c",
-                             (F.lit(1.0 / n) + F.lit(damping) * flow).alias("q"))
-        if i % checkpoint_every == 0 or i == max_iter:
-            state = state.checkpoint()
-            now = per_product(state).checkpoint()
-            change = (now.join(last.withColumnRenamed("q", "_p"), "product_id")
-                      .agg(F.sum(F.abs(F.col("q") - F.col("_p"))), F.sum("q")).first())
-            last = now
-            if change[0] <= tol * change[1]:
+    v = nodes.select("product_id", "W", "c", F.lit(1.0 / n).alias("q"), F.lit(1.0 / n).alias("q_prev")).checkpoint()
+    scratch = new_run_dir(spark, "pagerank")
+    rho2 = damping * damping
+    omega = 1.0
+    for k in range(1, max_iter + 1):
+        omega = 1.0 if k == 1 else (1.0 / (1.0 - rho2 / 2.0) if k == 2 else 1.0 / (1.0 - rho2 * omega / 4.0))
+        x = v.select("product_id", F.when(F.col("W") > 0, F.col("q") / F.col("W")).otherwise(0.0).alias("x"))
+        if n <= broadcast_nodes:
+            # One (id, double) row per product and the count is known: a bounded broadcast.
+            x = F.broadcast(x)
+        per_basket = links.join(x, "product_id").groupBy("order_id").agg(F.sum("x").alias("S"))
+        inflow = links.join(per_basket, "order_id").groupBy("product_id").agg(F.sum("S").alias("_s"))
+        own = F.when(F.col("W") > 0, F.col("q") / F.col("W")).otherwise(0.0)
+        step = F.lit(1.0 / n) + F.lit(damping) * (F.coalesce(F.col("_s"), F.lit(0.0)) - F.col("c") * own)
+        q_new = F.lit(omega) * (step - F.col("q_prev")) + F.col("q_prev")
+        stepped = v.join(inflow, "product_id", "left").select("product_id", "W", "c", q_new.alias("q"),
+                                                             F.col("q").alias("q_prev"))
+        # Each step is written to the run's scratch folder and read back: one job per
+        # step, and the next step's plan starts from those files (lineage cut).
+        path = f"{scratch}/step-{k:05d}"
+        stepped.write.mode("errorifexists").parquet(path)
+        v = spark.read.schema(STEP_SCHEMA).parquet(path)
+        if k > 2:
+            fs.remove_own(spark, f"{scratch}/step-{k - 2:05d}")
+        if k % check_every == 0 or k == max_iter:
+            change, total = v.agg(F.sum(F.abs(F.col("q") - F.col("q_prev"))), F.sum("q")).first()
+            if change <= tol * abs(total):
                 break
-    total = last.agg(F.sum("q")).scalar()
-    return last.select("product_id", (F.col("q") / total).alias("rank"))
+    total = v.agg(F.sum("q")).scalar()
+    return v.select("product_id", (F.col("q") / total).alias("rank"))

@@ -61,3 +61,9 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p)
                   if s.isFile() and not s.getPath().getName().startswith(("_", ".")))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
