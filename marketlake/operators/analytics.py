@@ -209,3 +209,15 @@ def seller_customer_distance(items: DataFrame, orders: DataFrame, customers: Dat
     j = (pairs.join(cust, "order_id").join(cc, "czip").join(sell, "seller_id").join(sc, "szip"))
     return j.groupBy("seller_id").agg(F.count(F.lit(1)).alias("orders"),
                                       F.avg(haversine_km("slat", "slng", "clat", "clng")).alias("avg_km"))
+
+
+def repeat_buyer_share(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month of first purchase: persons, persons with more than one order, and their share."""
+    po = person_orders(orders, customers).where(F.col("order_purchase_timestamp").isNotNull())
+    per_person = po.groupBy("customer_unique_id").agg(
+        month_start(F.min("order_purchase_timestamp")).alias("cohort_month"),
+        F.count(F.lit(1)).alias("_orders"))
+    return per_person.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("persons"),
+        F.count(F.when(F.col("_orders") > 1, 1)).alias("repeat_persons")).select(
+        "cohort_month", "persons", "repeat_persons", (F.col("repeat_persons") / F.col("persons")).alias("repeat_share"))

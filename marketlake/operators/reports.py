@@ -182,3 +182,26 @@ def seller_rated_products(grain: DataFrame, scores: DataFrame, k: int = 3, min_o
         sides.append(rated.withColumn("rank", F.row_number().over(w).cast("int"))
                      .where(F.col("rank") <= k).withColumn("side", F.lit(side)))
     return sides[0].unionByName(sides[1]).select("seller_id", "side", "rank", "product_id", "avg_score", "orders")
+
+
+def gmv_by_customer_state(grain: DataFrame, customers: DataFrame, scores: DataFrame) -> DataFrame:
+    """GMV, units, distinct orders and mean order score per customer state (NULL: unknown)."""
+    per_order = _per_order(grain, "customer_id").join(scores, "order_id", "left")
+    located = per_order.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+    return located.groupBy("customer_state").agg(
+        F.sum("gmv").alias("gmv"), F.sum("item_quantity").cast("long").alias("item_quantity"),
+        F.count(F.lit(1)).alias("orders"), F.avg("order_score").alias("avg_score"))
+
+
+def state_flows(grain: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """GMV and distinct orders from each seller state to each customer state.
+
+    Lines are summed per (order, seller) first; the seller lookup is an equi-join that
+    adaptive execution splits when one seller dominates.
+    """
+    per_pair = _per_order(grain, "seller_id", "customer_id")
+    j = (per_pair.join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+         .join(customers.select("customer_id", "customer_state"), "customer_id", "left"))
+    per_order = j.groupBy("seller_state", "customer_state", "order_id").agg(F.sum("gmv").alias("gmv"))
+    return per_order.groupBy("seller_state", "customer_state").agg(
+        F.sum("gmv").alias("gmv"), F.count(F.lit(1)).alias("orders"))

@@ -117,6 +117,12 @@ SELECT seller_id, CAST(count(*) AS BIGINT) AS orders,
        avg(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(clat - slat) / 2), 2)
            + cos(radians(slat)) * cos(radians(clat)) * pow(sin(radians(clng - slng) / 2), 2))))) AS avg_km
 FROM j GROUP BY seller_id"""
+REPEAT_BUYER_SHARE_SQL = PERSONS_CTE + """
+, pp AS (SELECT person, CAST(date_trunc('month', min(purchase)) AS DATE) AS cohort_month, count(*) AS n
+         FROM po WHERE purchase IS NOT NULL GROUP BY person)
+SELECT cohort_month, CAST(count(*) AS BIGINT) AS persons, CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS repeat_persons,
+       count(*) FILTER (WHERE n > 1) / count(*) AS repeat_share
+FROM pp GROUP BY cohort_month"""
 
 
 def delivery_performance_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -179,3 +185,8 @@ def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "order_items"), read_table(spark, root, "shop_orders"),
         read_table(spark, root, "customers"), read_table(spark, root, "sellers"),
         a.zip_centroids(read_table(spark, root, "geolocation")))
+
+
+def repeat_buyer_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of persons with more than one order, per month of first purchase."""
+    return a.repeat_buyer_share(read_table(spark, root, "shop_orders"), read_table(spark, root, "customers"))

@@ -186,6 +186,21 @@ SELECT seller_id, side, rank, product_id, avg_score, orders FROM (
          product_id ASC NULLS LAST) AS INTEGER) AS rank, product_id, avg_score, orders FROM r)
 WHERE rank <= 3"""
 
+GMV_BY_CUSTOMER_STATE_SQL = STAGED_SQL + """
+, po AS (SELECT order_id, customer_id, sum(gmv) AS gmv, sum(item_quantity) AS item_quantity
+         FROM grain GROUP BY order_id, customer_id)
+SELECT c.customer_state, sum(po.gmv) AS gmv, CAST(sum(po.item_quantity) AS BIGINT) AS item_quantity,
+       CAST(count(*) AS BIGINT) AS orders, avg(s.order_score) AS avg_score
+FROM po LEFT JOIN oscore s ON po.order_id = s.order_id
+        LEFT JOIN customers c ON po.customer_id = c.customer_id
+GROUP BY c.customer_state"""
+STATE_FLOWS_SQL = STAGED_SQL + """
+, j AS (SELECT s.seller_state, c.customer_state, g.order_id, g.gmv
+        FROM grain g LEFT JOIN sellers s ON g.seller_id = s.seller_id
+                     LEFT JOIN customers c ON g.customer_id = c.customer_id)
+SELECT seller_state, customer_state, sum(gmv) AS gmv, CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+FROM j GROUP BY seller_state, customer_state"""
+
 
 # ---------------------------------------------------------------- staging
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -324,3 +339,15 @@ def seller_top_categories(spark: SparkSession, root: str, k: int = 3, by: str =
 def seller_rated_products(spark: SparkSession, root: str, k: int = 3, min_orders: int = 1) -> DataFrame:
     s = Staged(spark, root)
     return reports.seller_rated_products(s.grain(), s.review_means(), k, min_orders)
+
+
+def gmv_by_customer_state(spark: SparkSession, root: str) -> DataFrame:
+    """GMV, units, orders and mean order score per customer state."""
+    s = Staged(spark, root)
+    return reports.gmv_by_customer_state(s.grain(), read_table(spark, root, "customers"), s.review_means())
+
+
+def state_flows(spark: SparkSession, root: str) -> DataFrame:
+    """GMV and orders from each seller state to each customer state."""
+    return reports.state_flows(Staged(spark, root).grain(), read_table(spark, root, "customers"),
+                               read_table(spark, root, "sellers"))

@@ -69,3 +69,13 @@ def test_change_reduction_uses_aggregation_not_a_window(spark, sf001):
     from marketlake.plans import changes
     text = plan_text(changes.cdc_current(spark, sf001))
     assert "Window" not in text and "Aggregate" in text
+
+
+def test_per_seller_top_k_limits_each_group_before_the_shuffle(spark, sf001):
+    from marketlake.plans import mart as jobs
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job in (jobs.seller_top_categories, jobs.seller_rated_products):
+            assert "WindowGroupLimit" in plan_text(job(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
