@@ -91,14 +91,24 @@ def order_lifecycle_durations(changes: DataFrame) -> DataFrame:
 def order_change_sessions(changes: DataFrame, gap_hours: float = 6.0) -> DataFrame:
     """Bursts of changes per key: a new session starts after more than ``gap_hours`` idle.
 
-    Replays are removed first. The gap test uses ``lag`` over a window per key, and a
-    running sum of session starts numbers the sessions.
+    Replays are removed first. Capture times are then cut into buckets of ``gap_hours``:
+    any two changes in one bucket are less than a gap apart, so a bucket never splits a
+    session, and only a bucket's first change can open one: it does when the key's
+    previous bucket is empty or its last change is more than a gap earlier. Everything
+    is an aggregate per (key, bucket), so a key with millions of changes is spread over
+    many tasks; the one window left numbers sessions over those per-bucket rows, at most
+    one per ``gap_hours`` of the key's history.
     """
-    d = distinct_changes(changes).select("order_id", "extracted_at", "change_seq")
-    w = Window.partitionBy("order_id").orderBy("extracted_at", "change_seq")
-    gap = F.unix_micros("extracted_at") - F.unix_micros(F.lag("extracted_at").over(w))
-    starts = d.withColumn("_new", F.when(gap.isNull() | (gap > F.lit(int(gap_hours * 3_600_000_000))), 1).otherwise(0))
-    numbered = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("order_id", "_session").agg(
-        F.min("extracted_at").alias("session_start"), F.max("extracted_at").alias("session_end"),
-        F.count(F.lit(1)).alias("changes")).select("order_id", "session_start", "session_end", "changes")
+    gap = int(gap_hours * 3_600_000_000)
+    d = distinct_changes(changes).select("order_id", F.unix_micros("extracted_at").alias("_us"))
+    per_bucket = d.groupBy("order_id", F.floor(F.col("_us") / F.lit(gap)).alias("_b")).agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    prev = per_bucket.select("order_id", (F.col("_b") + 1).alias("_b"), F.col("_last").alias("_prev_last"))
+    opens = F.col("_prev_last").isNull() | ((F.col("_first") - F.col("_prev_last")) > F.lit(gap))
+    flagged = per_bucket.join(prev, ["order_id", "_b"], "left").withColumn("_open", opens)
+    w = Window.partitionBy("order_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sessions = flagged.withColumn("_session", F.max(F.when(F.col("_open"), F.col("_first"))).over(w))
+    return sessions.groupBy("order_id", "_session").agg(
+        F.timestamp_micros(F.min("_first")).alias("session_start"),
+        F.timestamp_micros(F.max("_last")).alias("session_end"),
+        F.sum("_n").alias("changes")).select("order_id", "session_start", "session_end", "changes")
