@@ -50,8 +50,12 @@ def silver_frames(spark: SparkSession, bronze_root: str) -> dict[str, DataFrame]
 
 def bronze_to_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> dict[str, str]:
     """Write the eight silver tables (new versions); returns table -> stored version path."""
-    return {name: silver_write(df, silver_root, name, SILVER_PARTITIONS.get(name, ()))
-            for name, df in silver_frames(spark, bronze_root).items()}
+    frames = silver_frames(spark, bronze_root)
+
+    def write(name: str) -> tuple[str, str]:
+        return name, silver_write(frames[name], silver_root, name, SILVER_PARTITIONS.get(name, ()))
+
+    return dict(bz.for_each_table(write, frames))
 
 
 def register_bronze(spark: SparkSession, bronze_root: str, database: str = "bronze") -> list[str]:

@@ -47,6 +47,16 @@ def _source_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {spec.name: read_table(spark, root, spec.name) for spec in SOURCE_TABLES}
 
 
+def _row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Rows of each stored table, counted in one job (Parquet counts read file footers)."""
+    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+             for n, p in paths.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _landed_lake(spark: SparkSession, root: str, purpose: str) -> tuple[str, str, str]:
     """Snapshot the sources plus the change feed into bronze; returns (run, bronze, silver) roots."""
     run = new_run_dir(spark, purpose)
@@ -86,8 +96,7 @@ def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Land the sources in bronze, write the eight silver tables; rows per silver table."""
     _, bronze_root, silver_root = _landed_lake(spark, root, "bronze_to_silver")
     paths = pipeline.bronze_to_silver(spark, bronze_root, silver_root)
-    rows = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
-    return spark.createDataFrame(rows, "table_name string, rows bigint")
+    return _row_counts(spark, paths)
 
 
 def lake_crawl(spark: SparkSession, root: str) -> DataFrame:
@@ -139,8 +148,12 @@ def staging_views_publish(spark: SparkSession, root: str) -> DataFrame:
     pipeline.bronze_to_silver(spark, bronze_root, silver_root)
     crawl(spark, silver_root, "silver")
     views = pipeline.publish_staging_views(spark, "silver", "staging")
-    rows = [(v.split(".", 1)[1], spark.table(v).count()) for v in views]
-    return spark.createDataFrame(rows, "view_name string, rows bigint")
+    parts = [spark.table(v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v.split(".", 1)[1]).alias("view_name"), "rows")
+             for v in views]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def lake_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +164,7 @@ def lake_refresh(spark: SparkSession, root: str) -> DataFrame:
     run, bronze_root, silver_root = _landed_lake(spark, root, "lake_refresh")
     gold_root = f"{run}/gold"
     paths = pipeline.bronze_to_silver(spark, bronze_root, silver_root)
-    silver_rows = sum(spark.read.parquet(p).count() for p in paths.values())
+    silver_rows = _row_counts(spark, paths).agg(F.sum("rows")).first()[0]
     registered = crawl(spark, silver_root, "silver").select("table_name").distinct().count()
     report = pipeline.store_quality_report(spark, "silver", gold_root, "gold")
     failing = spark.table(report).where(F.col("failures") > 0).count()

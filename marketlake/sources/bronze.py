@@ -36,6 +36,12 @@ def _fixed_width(t: T.DataType) -> int:
             T.BooleanType: 1}.get(type(t), 8)
 
 
+def _widest_row(df: DataFrame):
+    widths = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, (T.StringType, T.BinaryType))
+              else F.lit(_fixed_width(f.dataType)) for f in df.schema.fields]
+    return F.max(sum(widths, F.lit(16)))
+
+
 def rows_per_file(df: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> int:
     """Rows per file that keep every file under ``max_bytes``.
 
@@ -43,10 +49,30 @@ def rows_per_file(df: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> int:
     everything else at its fixed width) bounds the uncompressed size of a file; the
     compressed file is smaller still.
     """
-    widths = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, (T.StringType, T.BinaryType))
-              else F.lit(_fixed_width(f.dataType)) for f in df.schema.fields]
-    row = df.agg(F.max(sum(widths, F.lit(16)))).first()[0] or 16
-    return max(1, int(0.9 * max_bytes) // int(row))
+    return rows_per_file_all({"t": df}, max_bytes)["t"]
+
+
+def rows_per_file_all(tables: dict[str, DataFrame], max_bytes: int = MAX_FILE_BYTES) -> dict[str, int]:
+    """:func:`rows_per_file` for several tables, measured in a single job."""
+    parts = [df.agg(_widest_row(df).alias("w")).select(F.lit(name).alias("t"), "w") for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r.t: max(1, int(0.9 * max_bytes) // int(r.w or 16)) for r in out.collect()}
+
+
+def for_each_table(fn, items, workers: int = 4) -> list:
+    """Run an independent Spark job per table from a few driver threads.
+
+    Small tables then share the cluster instead of queueing one job after another; a
+    large table's job still uses every executor.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
 
 
 def generations(spark: SparkSession, table_dir: str) -> list[str]:
@@ -83,12 +109,15 @@ def bronze_snapshot(spark: SparkSession, tables: dict[str, DataFrame], bronze_ro
     Each table's snapshot lands in the folder of a fresh generation, so earlier files are
     never rewritten; the snapshot becomes the one readers use once it is complete.
     """
-    out = {}
-    for name, df in tables.items():
+    enveloped = {name: bronze_envelope(df, extracted_at) for name, df in tables.items()}
+    limits = {name: max_rows for name in tables} if max_rows else rows_per_file_all(enveloped)
+
+    def copy(name: str) -> tuple[str, str]:
         gen = _next_generation(spark, f"{bronze_root}/{name}")
-        bronze_write(bronze_envelope(df, extracted_at), gen, SNAPSHOT_BATCH, max_rows)
-        out[name] = gen
-    return out
+        bronze_write(enveloped[name], gen, SNAPSHOT_BATCH, limits[name])
+        return name, gen
+
+    return dict(for_each_table(copy, tables))
 
 
 def bronze_reload(spark: SparkSession, tables: dict[str, DataFrame], bronze_root: str,
