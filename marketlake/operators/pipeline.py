@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import cdc, mart, quality, silver, staging
 from marketlake.sources import bronze as bz
 from marketlake.sources import fs
-from marketlake.sources.lake import materialize_table, materialize_view, silver_write
+from marketlake.sources.lake import ensure_database, materialize_table, materialize_view, replaceable, silver_write
 from marketlake.tables import ORDER_CHANGES, SILVER_TABLES, SPECS
 
 SILVER_PARTITIONS = {"shop_orders": ("purchase_month",)}
@@ -61,11 +61,12 @@ def bronze_to_silver(spark: SparkSession, bronze_root: str, silver_root: str) ->
 def register_bronze(spark: SparkSession, bronze_root: str, database: str = "bronze") -> list[str]:
     """Register each bronze table's current generation (snapshot and batches) by name."""
     names = []
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    ensure_database(spark, database, f"{bronze_root}/_catalog")
     for table in fs.list_dirs(spark, bronze_root):
         gen = bz.current_generation(spark, f"{bronze_root}/{table}")
         if gen is None:
             continue
+        replaceable(spark, database, table)
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
         spark.sql(f"CREATE TABLE `{database}`.`{table}` USING parquet "
                   f"OPTIONS (recursiveFileLookup 'true') LOCATION '{gen}'")
@@ -73,9 +74,10 @@ def register_bronze(spark: SparkSession, bronze_root: str, database: str = "bron
     return names
 
 
-def publish_staging_views(spark: SparkSession, silver_db: str = "silver", staging_db: str = "staging") -> list[str]:
+def publish_staging_views(spark: SparkSession, silver_db: str = "silver", staging_db: str = "staging",
+                          db_location: str | None = None) -> list[str]:
     """Create or replace the seven staging views over the silver tables, by name."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{staging_db}`")
+    ensure_database(spark, staging_db, db_location)
     names = []
     for model, (source, _) in staging.STAGING_MODELS.items():
         name = f"`{staging_db}`.`{model}`"

@@ -147,7 +147,7 @@ def staging_views_publish(spark: SparkSession, root: str) -> DataFrame:
     _, bronze_root, silver_root = _landed_lake(spark, root, "staging_views")
     pipeline.bronze_to_silver(spark, bronze_root, silver_root)
     crawl(spark, silver_root, "silver")
-    views = pipeline.publish_staging_views(spark, "silver", "staging")
+    views = pipeline.publish_staging_views(spark, "silver", "staging", f"{silver_root}/_catalog_staging")
     parts = [spark.table(v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v.split(".", 1)[1]).alias("view_name"), "rows")
              for v in views]
     out = parts[0]
@@ -168,7 +168,7 @@ def lake_refresh(spark: SparkSession, root: str) -> DataFrame:
     registered = crawl(spark, silver_root, "silver").select("table_name").distinct().count()
     report = pipeline.store_quality_report(spark, "silver", gold_root, "gold")
     failing = spark.table(report).where(F.col("failures") > 0).count()
-    views = pipeline.publish_staging_views(spark, "silver", "staging")
+    views = pipeline.publish_staging_views(spark, "silver", "staging", f"{silver_root}/_catalog_staging")
     obt = pipeline.build_mart(spark, gold_root, "staging", "gold")
     mart_rows = spark.table(obt).count()
     rows = [("silver", silver_rows), ("catalog", registered), ("quality", failing),

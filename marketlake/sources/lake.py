@@ -66,11 +66,31 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def register_table(spark: SparkSession, database: str, table: str, path: str, partition_by=()) -> str:
+def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create a database if absent, at ``location`` when given (it only ever holds
+    external tables and views, so nothing is stored there)."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+
+
+def replaceable(spark: SparkSession, database: str, table: str) -> bool:
+    """True if the name is free or holds an external table or view, which can be re-pointed
+    without touching any data; a managed table is never dropped."""
+    if not spark.catalog.tableExists(f"`{database}`.`{table}`"):
+        return True
+    kind = spark.catalog.getTable(f"{database}.{table}").tableType
+    if kind not in ("EXTERNAL", "VIEW"):
+        raise ValueError(f"{database}.{table} is a {kind} table; refusing to replace it")
+    return True
+
+
+def register_table(spark: SparkSession, database: str, table: str, path: str, partition_by=(),
+                   db_location: str | None = None) -> str:
     """Point a catalog table at a stored version (an external table) and load its partitions."""
     schema = read_version(spark, path, partition_by).schema
     name = f"`{database}`.`{table}`"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    ensure_database(spark, database, db_location)
+    replaceable(spark, database, table)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet{parts} LOCATION '{path}'")
@@ -103,7 +123,7 @@ def lake_crawl(spark: SparkSession, layer_root: str, database: str) -> DataFrame
         if path is None:
             continue
         parts = _partition_columns(spark, path)
-        name = register_table(spark, database, table, path, parts)
+        name = register_table(spark, database, table, path, parts, f"{layer_root}/_catalog")
         t = spark.table(name)
         # A NULL partition value is stored under Hive's default partition name.
         label = (F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c), F.lit(NULL_PARTITION)))
@@ -141,4 +161,4 @@ def materialize_view(spark: SparkSession, name: str, sql: str) -> str:
 def materialize_table(spark: SparkSession, df: DataFrame, layer_root: str, database: str, table: str) -> str:
     """Rebuild a model in full as a stored table: a new version, then the catalog moves to it."""
     path = silver_write(df, layer_root, table)
-    return register_table(spark, database, table, path)
+    return register_table(spark, database, table, path, db_location=f"{layer_root}/_catalog")

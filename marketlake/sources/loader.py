@@ -58,7 +58,7 @@ def dataset_load(spark: SparkSession, sources: dict[str, str], lake_root: str, d
         rows = typed.count()
         violation = first_violation(typed, spec, stored)
         if violation is None:
-            register_table(spark, database, spec.name, path)
+            register_table(spark, database, spec.name, path, db_location=f"{lake_root}/_catalog")
             stored[spec.name] = spark.table(f"`{database}`.`{spec.name}`")
             report.append((spec.name, order, rows, True, None))
         else:

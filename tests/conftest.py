@@ -20,6 +20,7 @@ def spark():
     from marketlake.session import build_session
     session = build_session("local[*]", "marketlake-tests", 8, {
         "spark.checkpoint.dir": tempfile.mkdtemp(prefix="marketlake-tests-"),
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="marketlake-warehouse-"),
         "spark.sql.shuffle.partitions": "8",
     })
     yield session

@@ -76,6 +76,15 @@ def test_reports_undo_the_fan_out(tiny):
     assert pm == {"credit_card": (1, 0.5), "voucher": (1, 0.5), None: (1, 0.5)}
 
 
+def test_every_period_grain_adds_up_to_the_total(spark, sf001):
+    from marketlake.plans.base import Staged
+    grain = Staged(spark, sf001).grain()
+    total = reports.gmv_total(grain).first()
+    for g in ("day", "month", "quarter", "year"):
+        agg = reports.gmv_by_period(grain, g).agg(F.sum("gmv"), F.sum("item_quantity"), F.sum("orders")).first()
+        assert (round(agg[0], 2), agg[1], agg[2]) == (round(total.gmv, 2), total.item_quantity, total.orders)
+
+
 def test_row_ids_are_unique_and_repeatable(spark):
     rows = [("a", 1), ("a", 1), ("a", 1), ("b", None), ("b", None)]
     df = spark.createDataFrame(rows, "k string, v int")

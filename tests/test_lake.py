@@ -105,7 +105,6 @@ def test_views_follow_rows_added_later(spark, sf001):
     root = _tmp("views-")
     path = lake.silver_write(read_table(spark, sf001, "sellers"), root, "sellers")
     lake.register_table(spark, "silver_views", "sellers", path)
-    spark.sql("CREATE DATABASE IF NOT EXISTS silver_views")
     for t in ("customers", "products", "order_items", "order_payments", "order_reviews"):
         lake.register_table(spark, "silver_views", t, lake.silver_write(
             read_table(spark, sf001, t).withColumn("order_item_id", F.lit("x")) if t == "order_items"
@@ -146,3 +145,21 @@ def test_results_export_round_trips_in_both_formats(spark):
     for fmt in ("csv", "parquet"):
         files.result_export(df, f"{d}/{fmt}", fmt)
         assert sorted(files.result_read(spark, f"{d}/{fmt}", df.schema, fmt).collect()) == sorted(df.collect())
+
+
+def test_a_managed_table_is_never_replaced(spark):
+    root = _tmp("managed-")
+    lake.ensure_database(spark, "guard_test", f"{root}/_catalog")
+    spark.sql("CREATE TABLE guard_test.kept (a INT) USING parquet")
+    path = lake.silver_write(spark.createDataFrame([(1,)], "a int"), root, "kept")
+    with pytest.raises(ValueError):
+        lake.register_table(spark, "guard_test", "kept", path)
+    assert spark.catalog.getTable("guard_test.kept").tableType == "MANAGED"
+
+
+def test_jdbc_slices_cover_every_key_once(spark):
+    from marketlake.sources.jdbc import slice_predicates
+    keys = ["", None, "0", "a", "zz", "ação", "'q'", "日本", "\U0001F600x", "9f1c-uuid"]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    hits = [df.where(p).count() for p in slice_predicates("k", 5)]
+    assert sum(hits) == len(keys)

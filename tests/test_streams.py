@@ -33,7 +33,7 @@ def change(op, hour, seq, key, value):
     return (op, T0 + dt.timedelta(hours=hour), seq, key, "c", value, None, None, None, None, None)
 
 
-# Arrival order. Key 2's update (captured at hour 2) arrives after its delete (hour 3);
+# Made-up change feed for the test. Arrival order. Key 2's update (captured at hour 2) arrives after its delete (hour 3);
 # key 4's two updates share a capture time and arrive in reverse sequence order; key 5's
 # insert is replayed later.
 ARRIVALS = [
