@@ -9,13 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-import oracle
+import duckcheck
 from marketlake.plans import graph, models
 
 
 @pytest.fixture(scope="module")
 def duck(sf01):
-    return oracle.duck(sf01)
+    return duckcheck.duck(sf01)
 
 
 def test_distinct_buyers_within_five_percent(spark, sf01, duck):
@@ -78,7 +78,7 @@ def test_top_products_meet_the_count_bounds(spark, sf01, duck):
 
 
 def test_pagerank_matches_brute_force(spark, sf001, duck):
-    con = oracle.duck(sf001)
+    con = duckcheck.duck(sf001)
     b = con.execute("SELECT DISTINCT order_id, product_id FROM order_items "
                     "WHERE product_id IS NOT NULL AND order_id IS NOT NULL").fetchall()
     nodes = sorted({p for _, p in b})

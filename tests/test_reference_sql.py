@@ -7,7 +7,7 @@ import importlib
 
 import pytest
 
-import oracle
+import duckcheck
 
 MODULES = ["mart", "analytics", "checks", "changes", "silver", "graph"]
 HEAVY = {"lake", "streams"}
@@ -28,24 +28,24 @@ CASES = _cases(MODULES)
 
 @pytest.fixture(scope="module")
 def duck01(sf01):
-    return oracle.duck(sf01)
+    return duckcheck.duck(sf01)
 
 
 @pytest.fixture(scope="module")
 def duck_odd(odd):
-    return oracle.duck(odd)
+    return duckcheck.duck(odd)
 
 
 @pytest.mark.parametrize("module,job", CASES, ids=[c[1] for c in CASES])
 def test_matches_sql(spark, sf01, duck01, module, job):
     mod = importlib.import_module(f"marketlake.plans.{module}")
-    oracle.assert_same(getattr(mod, job)(spark, sf01), duck01, getattr(mod, job.upper() + "_SQL"))
+    duckcheck.assert_same(getattr(mod, job)(spark, sf01), duck01, getattr(mod, job.upper() + "_SQL"))
 
 
 @pytest.mark.parametrize("module,job", CASES, ids=[c[1] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, duck_odd, module, job):
     mod = importlib.import_module(f"marketlake.plans.{module}")
-    oracle.assert_same(getattr(mod, job)(spark, odd), duck_odd, getattr(mod, job.upper() + "_SQL"))
+    duckcheck.assert_same(getattr(mod, job)(spark, odd), duck_odd, getattr(mod, job.upper() + "_SQL"))
 
 
 LAKE_CASES = _cases(sorted(HEAVY))
@@ -54,4 +54,4 @@ LAKE_CASES = _cases(sorted(HEAVY))
 @pytest.mark.parametrize("module,job", LAKE_CASES, ids=[c[1] for c in LAKE_CASES])
 def test_lake_and_stream_jobs_match_sql(spark, sf001, module, job):
     mod = importlib.import_module(f"marketlake.plans.{module}")
-    oracle.assert_same(getattr(mod, job)(spark, sf001), oracle.duck(sf001), getattr(mod, job.upper() + "_SQL"))
+    duckcheck.assert_same(getattr(mod, job)(spark, sf001), duckcheck.duck(sf001), getattr(mod, job.upper() + "_SQL"))
