@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,20 +46,44 @@ def _widest_row(df: DataFrame):
 def rows_per_file(df: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> int:
     """Rows per file that keep every file under ``max_bytes``.
 
-    Spark limits files by rows, not bytes, so the widest row (text measured in bytes,
-    everything else at its fixed width) bounds the uncompressed size of a file; the
-    compressed file is smaller still.
+    Spark limits files by rows, not bytes, so a per-row byte bound is needed: from the
+    source files' metadata when ``df`` is read from files, otherwise the widest row
+    (text measured in bytes, everything else at its fixed width), which bounds the
+    uncompressed size of a file.
     """
     return rows_per_file_all({"t": df}, max_bytes)["t"]
 
 
+# Bound on the stored bytes of a row, relative to the densest source file: gzip packs
+# rows at least as tightly as the usual Parquet codecs, so twice the source's bytes per
+# row leaves ample room. The envelope adds a flag, a timestamp and a sequence number.
+STORED_ROW_MARGIN = 2.0
+ENVELOPE_BYTES = 32
+
+
+def _row_bound(df: DataFrame, name: str) -> DataFrame:
+    """One row ``(t, w)``: a bound on the bytes one row of ``df`` takes in a file.
+
+    A table read from files is bounded from the files' own metadata (bytes per row of the
+    densest file; row counts come from Parquet footers, no column is read). Any other
+    input is measured exactly by its widest row, at the price of a scan.
+    """
+    try:
+        files = df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
+    except AnalysisException:
+        return df.agg(_widest_row(df).alias("w")).select(F.lit(name).alias("t"), "w")
+    per_file = files.groupBy("f", "s").agg(F.count(F.lit(1)).alias("n"))
+    return per_file.agg((F.max(F.col("s") / F.col("n")) * STORED_ROW_MARGIN + ENVELOPE_BYTES).alias("w")) \
+        .select(F.lit(name).alias("t"), "w")
+
+
 def rows_per_file_all(tables: dict[str, DataFrame], max_bytes: int = MAX_FILE_BYTES) -> dict[str, int]:
     """:func:`rows_per_file` for several tables, measured in a single job."""
-    parts = [df.agg(_widest_row(df).alias("w")).select(F.lit(name).alias("t"), "w") for name, df in tables.items()]
+    parts = [_row_bound(df, name) for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return {r.t: max(1, int(0.9 * max_bytes) // int(r.w or 16)) for r in out.collect()}
+    return {r.t: max(1, int(0.9 * max_bytes) // max(16, int(r.w or 16))) for r in out.collect()}
 
 
 def for_each_table(fn, items, workers: int = 4) -> list:

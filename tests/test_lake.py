@@ -57,6 +57,19 @@ def test_bronze_snapshot_is_gzip_parquet_under_the_size_limit(spark, sf001):
     assert 0 < bz.rows_per_file(items) * 108 <= bz.MAX_FILE_BYTES
 
 
+def test_snapshot_files_respect_a_small_size_limit(spark, sf01):
+    items = read_table(spark, sf01, "order_items")
+    limit = 64 * 1024
+    rows = bz.rows_per_file(items, limit)
+    assert rows < items.count()
+    root = _tmp("sized-")
+    gen = bz.bronze_snapshot(spark, {"order_items": items}, root, dt.datetime(2024, 1, 1), max_rows=rows)["order_items"]
+    sizes = [os.path.getsize(p) for p in glob.glob(f"{gen}/snapshot/*.parquet")]
+    assert len(sizes) > 1 and max(sizes) <= limit
+    computed = items.select("order_id", F.upper("seller_id").alias("s"))
+    assert bz.rows_per_file(computed, limit) > 0
+
+
 def test_reload_replaces_what_readers_see(spark, sf001):
     root = _tmp("reload-")
     orders = {"shop_orders": read_table(spark, sf001, "shop_orders")}
