@@ -70,6 +70,11 @@ def fold_city(df: DataFrame, col: str, dst: str | None = None) -> DataFrame:
     return df.withColumn(dst or col, fold_accents(col))
 
 
+def fold_accents_in(df: DataFrame, cols) -> DataFrame:
+    """Fold accented Latin letters in several text columns at once, in place."""
+    return df.withColumns({c: fold_accents(c) for c in cols})
+
+
 def row_key(df: DataFrame, name: str = "order_item_id") -> DataFrame:
     """Add a unique, repeatable text id to every row of a keyless table.
 

@@ -190,12 +190,14 @@ def read_bronze(spark: SparkSession, bronze_root: str, table: str, schema: T.Str
                                                       if b.startswith("batch-")])
 
 
-def drift_scan(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
+def drift_scan(spark: SparkSession, paths, schema: T.StructType | None = None) -> DataFrame:
     """Read files written before and after a source schema change as one table.
 
-    The explicit (wider) schema lets the Parquet reader widen int to bigint and float to
-    double, and fills columns missing from older files with NULL. Schema merging alone
-    would refuse the int/bigint conflict.
+    With an explicit (wider) schema the Parquet reader widens int to bigint and float to
+    double and fills columns missing from older files with NULL. Without one, the files'
+    schemas are merged, which covers added columns but refuses changed types.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    reader = spark.read.option("recursiveFileLookup", True)
+    reader = reader.schema(schema) if schema is not None else reader.option("mergeSchema", True)
+    return reader.parquet(*paths)

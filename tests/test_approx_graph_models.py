@@ -138,3 +138,15 @@ def test_segments_separate_recent_from_lapsed_buyers(spark, sf01):
     prof = seg.groupBy("segment").agg(F.avg("recency_days").alias("r"), F.count(F.lit(1)).alias("n")).collect()
     assert len(prof) == 4 and sum(p.n for p in prof) == seg.select("customer_unique_id").distinct().count()
     assert max(p.r for p in prof) > 2 * min(p.r for p in prof)
+
+
+def test_every_person_is_nearest_its_own_segment_centre(spark, sf01):
+    seg = models.customer_segments(spark, sf01).toPandas()
+    x = np.log1p(seg[["recency_days", "orders", "monetary"]].clip(lower=0).astype(float).to_numpy())
+    x = (x - x.mean(0)) / x.std(0, ddof=1)
+    labels = seg["segment"].to_numpy()
+    centres = {k: x[labels == k].mean(0) for k in set(labels)}
+    keys = sorted(centres)
+    dist = np.stack([((x - centres[k]) ** 2).sum(1) for k in keys], 1)
+    nearest = np.array(keys)[dist.argmin(1)]
+    assert (nearest == labels).mean() > 0.99

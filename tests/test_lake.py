@@ -176,3 +176,31 @@ def test_jdbc_slices_cover_every_key_once(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     hits = [df.where(p).count() for p in slice_predicates("k", 5)]
     assert sum(hits) == len(keys)
+
+
+def test_added_columns_merge_without_a_schema(spark):
+    d = _tmp("merge-")
+    spark.createDataFrame([(1,)], "a int").write.parquet(f"{d}/old")
+    spark.createDataFrame([(2, "x")], "a int, b string").write.parquet(f"{d}/new")
+    assert sorted(tuple(r) for r in bz.drift_scan(spark, [f"{d}/old", f"{d}/new"]).select("a", "b").collect()) == \
+        [(1, None), (2, "x")]
+
+
+def test_end_to_end_refresh_reports_each_stage(spark, sf001):
+    from marketlake.plans import lake as jobs
+    stages = {r.stage: r.rows for r in jobs.lake_refresh(spark, sf001).collect()}
+    assert list(stages) == ["silver", "catalog", "quality", "staging", "mart"]
+    silver = {r.table_name: r.rows for r in jobs.bronze_to_silver(spark, sf001).collect()}
+    assert stages["silver"] == sum(silver.values()) and stages["catalog"] == 8 and stages["staging"] == 7
+    report = spark.table("gold.quality_report")
+    assert report.count() == 20 and stages["quality"] == report.where("failures > 0").count()
+    assert stages["mart"] == spark.table("gold.orders_obt").count() > 0
+    # The mart was built over silver orders (the change feed applied).
+    assert spark.table("gold.orders_obt").join(spark.table("silver.shop_orders"), "order_id", "left_anti").isEmpty()
+
+
+def test_adhoc_sql_reaches_bronze_and_silver(spark, sf001):
+    from marketlake.plans import lake as jobs
+    out = jobs.adhoc_sql(spark, sf001)
+    assert out.agg(F.sum("current_orders")).first()[0] == spark.table("silver.shop_orders").count()
+    assert out.agg(F.sum("bronze_rows")).first()[0] >= spark.table("silver.shop_orders").count()
