@@ -126,61 +126,75 @@ FROM pp GROUP BY cohort_month"""
 
 
 def delivery_performance_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders per customer state: mean delivery days and late share."""
     return a.delivery_performance_by_state(read_table(spark, root, "shop_orders"), read_table(spark, root, "customers"))
 
 
 def seller_late_shipping(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: share of lines handed to the carrier after the shipping limit."""
     return a.seller_late_shipping(read_table(spark, root, "order_items"), read_table(spark, root, "shop_orders"))
 
 
 def review_vs_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Mean review score and low-score share by delivery delay against the estimate."""
     return a.review_vs_delay(read_table(spark, root, "shop_orders"), read_table(spark, root, "order_reviews"))
 
 
 def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retention: persons by month of first purchase and months since."""
     return a.customer_cohorts(read_table(spark, root, "shop_orders"), read_table(spark, root, "customers"))
 
 
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and money paid per person."""
     return a.customer_rfm(read_table(spark, root, "shop_orders"), read_table(spark, root, "customers"),
                           read_table(spark, root, "order_payments"))
 
 
 def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per normalised status and their share."""
     return a.order_status_funnel(read_table(spark, root, "shop_orders"))
 
 
 def installments_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct payments and their value by payment type and instalment count."""
     return a.installments_profile(read_table(spark, root, "order_payments"))
 
 
 def review_answer_time(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews and mean days to answer per month of creation."""
     return a.review_answer_time(read_table(spark, root, "order_reviews"))
 
 
 def freight_share_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Share of line value that is freight, per product category."""
     return a.freight_share_by_category(staging.stg_order_items(silver_items_standin(spark, root)),
                                        staging.stg_products(read_table(spark, root, "products")))
 
 
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose payments differ from the value of their item lines."""
     return a.payment_reconciliation(read_table(spark, root, "shop_orders"), read_table(spark, root, "order_items"),
                                     read_table(spark, root, "order_payments"))
 
 
 def duplicate_item_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Item lines that occur more than once as exact copies, with their copies."""
     return a.duplicate_item_lines(read_table(spark, root, "order_items"))
 
 
 def products_english_names(spark: SparkSession, root: str) -> DataFrame:
+    """Products with their category's English name."""
     return a.products_english_names(read_table(spark, root, "products"), read_table(spark, root, "category_translation"))
 
 
 def zip_centroids(spark: SparkSession, root: str) -> DataFrame:
+    """Mean location of each zip prefix over valid points."""
     return a.zip_centroids(read_table(spark, root, "geolocation"))
 
 
 def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Mean great-circle distance between each seller and its customers."""
     return a.seller_customer_distance(
         read_table(spark, root, "order_items"), read_table(spark, root, "shop_orders"),
         read_table(spark, root, "customers"), read_table(spark, root, "sellers"),

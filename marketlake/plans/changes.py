@@ -50,20 +50,25 @@ FROM s GROUP BY order_id, session"""
 
 
 def cdc_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders: the snapshot with every change applied, deletes removed."""
     return cdc.cdc_current(read_table(spark, root, "shop_orders"), read_table(spark, root, "order_changes"))
 
 
 def silver_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders after the change feed, with their purchase date."""
     return partition_date(cdc_current(spark, root))
 
 
 def change_log_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per order in the change feed: changes, replays, deletes, final operation, first and last capture."""
     return cdc.change_log_audit(read_table(spark, root, "order_changes"))
 
 
 def order_lifecycle_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from an order's first captured change to its first delivered change."""
     return cdc.order_lifecycle_durations(read_table(spark, root, "order_changes"))
 
 
 def order_change_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of changes per order, split by more than six idle hours."""
     return cdc.order_change_sessions(read_table(spark, root, "order_changes"))

@@ -54,23 +54,28 @@ QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Person ids that occur more than once among customers."""
     return q.check_unique(read_table(spark, root, "customers"), ["customer_unique_id"])
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Orders without a status."""
     return q.check_not_null(read_table(spark, root, "shop_orders"), "order_status", ["order_id"])
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews whose score lies outside 1 to 5."""
     return q.check_accepted_values(read_table(spark, root, "order_reviews"), "review_score", range(1, 6),
                                    ["review_id", "review_score"])
 
 
 def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Payment keys (order, sequence) that repeat or have a NULL part."""
     return q.check_primary_key(read_table(spark, root, "order_payments"), ["order_id", "payment_sequential"])
 
 
 def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    """Item lines naming a product that does not exist."""
     return q.check_foreign_key(read_table(spark, root, "order_items"), read_table(spark, root, "products"),
                                "product_id")
 
@@ -104,4 +109,5 @@ def _silver_standin(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty declared silver checks, failures per rule."""
     return q.quality_report(_silver_standin(spark, root), q.silver_rules())

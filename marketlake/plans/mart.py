@@ -204,68 +204,83 @@ FROM j GROUP BY seller_state, customer_state"""
 
 # ---------------------------------------------------------------- staging
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Staged customers."""
     return staging.stg_customers(read_table(spark, root, "customers"))
 
 
 def stg_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Staged sellers."""
     return staging.stg_sellers(read_table(spark, root, "sellers"))
 
 
 def stg_products(spark: SparkSession, root: str) -> DataFrame:
+    """Staged products."""
     return staging.stg_products(read_table(spark, root, "products"))
 
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Staged orders with purchase date parts."""
     return staging.stg_orders(silver_orders_standin(spark, root))
 
 
 def stg_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Staged item lines with row id and line value."""
     return staging.stg_order_items(silver_items_standin(spark, root, with_row_key=True))
 
 
 def stg_order_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Staged payments."""
     return staging.stg_order_payments(read_table(spark, root, "order_payments"))
 
 
 def stg_order_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Staged reviews."""
     return staging.stg_order_reviews(read_table(spark, root, "order_reviews"))
 
 
 # ---------------------------------------------------------------- joins and mart
 def items_with_products(spark: SparkSession, root: str) -> DataFrame:
+    """Item lines joined to their products; unknown products drop out."""
     s = Staged(spark, root)
     return mart.join_item_products(s.items, s.products)
 
 
 def orders_with_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Orders left-joined to their reviews."""
     s = Staged(spark, root)
     return mart.join_order_reviews(s.orders, s.reviews)
 
 
 def orders_with_reviews_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Orders left-joined to reviews and then to payments."""
     s = Staged(spark, root)
     return mart.join_order_payments(mart.join_order_reviews(s.orders, s.reviews), s.payments)
 
 
 def summarized_items(spark: SparkSession, root: str) -> DataFrame:
+    """Item quantity and GMV per order, seller, product and category."""
     s = Staged(spark, root)
     return mart.summarized_items(s.items, s.products)
 
 
 def summarized_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with review scores and payment types (no aggregate)."""
     s = Staged(spark, root)
     return mart.summarized_orders(s.orders, s.reviews, s.payments)
 
 
 def orders_obt(spark: SparkSession, root: str) -> DataFrame:
+    """The wide orders table (gold mart), review and payment fan-out kept."""
     return Staged(spark, root).obt()
 
 
 def obt_item_grain(spark: SparkSession, root: str) -> DataFrame:
+    """The wide table with its review and payment fan-out undone."""
     return Staged(spark, root).grain()
 
 
 def order_review_score(spark: SparkSession, root: str) -> DataFrame:
+    """One mean review score per order of the wide table."""
     return Staged(spark, root).scores()
 
 
@@ -282,46 +297,56 @@ def seller_drilldown(spark: SparkSession, root: str, seller_id: str | None = Non
 
 # ---------------------------------------------------------------- reports
 def gmv_total(spark: SparkSession, root: str) -> DataFrame:
+    """GMV, units and orders over the whole wide table, fan-out undone."""
     return reports.gmv_total(Staged(spark, root).grain())
 
 
 def gmv_by_period(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
+    """GMV, units and orders per purchase period (default: month)."""
     return reports.gmv_by_period(Staged(spark, root).grain(), grain)
 
 
 def gmv_month_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month GMV growth against the calendar month before."""
     return reports.gmv_month_growth(reports.gmv_by_period(Staged(spark, root).grain(), "month"))
 
 
 def top_categories(spark: SparkSession, root: str, k: int = 10, by: str = "gmv") -> DataFrame:
+    """The best-selling product categories by GMV."""
     return reports.top_categories(Staged(spark, root).grain(), k, by)
 
 
 def top_sellers(spark: SparkSession, root: str, k: int = 10, by: str = "gmv") -> DataFrame:
+    """The top sellers by GMV."""
     return reports.top_sellers(Staged(spark, root).grain(), k, by)
 
 
 def payment_methods(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of the wide table per payment type and their share."""
     s = Staged(spark, root)
     return reports.payment_methods(s.grain(), s.payments)
 
 
 def average_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Mean order score per product category, each order counted once."""
     s = Staged(spark, root)
     return reports.average_reviews(s.grain(), s.review_means())
 
 
 def seller_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: GMV, units, orders and mean order score."""
     s = Staged(spark, root)
     return reports.seller_performance(s.grain(), s.review_means())
 
 
 def seller_over_time(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
+    """Per seller and purchase month: GMV, units, orders and mean order score."""
     s = Staged(spark, root)
     return reports.seller_over_time(s.grain(), s.review_means(), grain)
 
 
 def seller_monthly_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers ranked by GMV within each purchase month."""
     by_month = (Staged(spark, root).grain()
                 .groupBy("seller_id", "order_purchase_year", "order_purchase_month")
                 .agg(F.sum("gmv").alias("gmv")))
@@ -329,14 +354,17 @@ def seller_monthly_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seller_cumulative_gmv(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller and purchase day: the day's GMV and the running total."""
     return reports.seller_cumulative_gmv(Staged(spark, root).grain())
 
 
 def seller_top_categories(spark: SparkSession, root: str, k: int = 3, by: str = "gmv") -> DataFrame:
+    """Each seller's best-selling categories by GMV."""
     return reports.seller_top_categories(Staged(spark, root).grain(), k, by)
 
 
 def seller_rated_products(spark: SparkSession, root: str, k: int = 3, min_orders: int = 1) -> DataFrame:
+    """Each seller's top- and bottom-rated products by mean order score."""
     s = Staged(spark, root)
     return reports.seller_rated_products(s.grain(), s.review_means(), k, min_orders)
 

@@ -28,17 +28,21 @@ FROM customers"""
 
 
 def silver_geolocation(spark: SparkSession, root: str) -> DataFrame:
+    """Geolocation points with the first one to four characters of their zip prefix."""
     return silver.zip_levels(read_table(spark, root, "geolocation"))
 
 
 def silver_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Item lines with a unique, repeatable row id."""
     return silver.row_key(read_table(spark, root, "order_items"))
 
 
 def conform_types(spark: SparkSession, root: str) -> DataFrame:
+    """Products with counts as int (rounded half to even) and measures as double."""
     return silver.conform_product_types(read_table(spark, root, "products"))
 
 
 def fold_city_names(spark: SparkSession, root: str) -> DataFrame:
+    """Customer city names with accented Latin letters folded to plain ones."""
     c = read_table(spark, root, "customers").select("customer_id", "customer_city")
     return silver.fold_city(c, "customer_city", "customer_city_folded")
