@@ -94,7 +94,9 @@ def read_current(spark: SparkSession, state_root: str, columns=ORDER_VALUE_COLUM
 
 def _write_buckets(df: DataFrame, state_root: str, key: str, buckets: int, tag: str) -> str:
     path = f"{state_root}/{tag}-{uuid.uuid4().hex[:8]}"
-    (df.withColumn("bucket", bucket_of(key, buckets)).repartition("bucket")
+    # Rebalance rather than repartition: each bucket folder gets few files, and adaptive
+    # execution splits a large bucket over several writers instead of one task.
+    (df.withColumn("bucket", bucket_of(key, buckets)).hint("rebalance", "bucket")
      .write.mode("errorifexists").partitionBy("bucket").parquet(path))
     return path
 
