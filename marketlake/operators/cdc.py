@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.frames import union_all
 from marketlake.functions.scalar import normalized_label
 
 ORDER_VALUE_COLUMNS = ["order_id", "customer_id", "order_status", "order_purchase_timestamp",
@@ -33,9 +34,7 @@ def as_versions(snapshot: DataFrame | None, changes: DataFrame | None, columns)
                                      *columns))
     if changes is not None:
         parts.append(changes.select(F.lit(1).alias("_src"), "extracted_at", "change_seq", "op", *columns))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 

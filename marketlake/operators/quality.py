@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from marketlake.frames import union_all
 
 UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
 
@@ -158,7 +159,5 @@ def quality_report(tables: dict[str, DataFrame], rules) -> DataFrame:
                 parts.append(dup.agg(F.count(F.lit(1)).alias("failures"))
                              .select(F.lit(table).alias("table_name"), F.lit(r.column).alias("column_name"),
                                      F.lit("unique").alias("check_name"), "failures"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out.select("table_name", "column_name", "check_name", F.col("failures").cast("long"))

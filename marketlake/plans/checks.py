@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.frames import union_all
 from marketlake.operators import quality as q
 from marketlake.operators.silver import row_key
 from marketlake.tables import SOURCE_TABLES, read_table
@@ -95,9 +96,7 @@ def check_types(spark: SparkSession, root: str) -> DataFrame:
         raw = read_table(spark, root, spec.name)
         raw = raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
         parts.append(q.type_report(raw, spec.name, spec.schema, [c for c in ID_COLUMNS if c in spec.columns]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 

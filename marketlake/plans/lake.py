@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.frames import union_all
 from marketlake.operators import pipeline
 from marketlake.plans import mart as mart_jobs
 from marketlake.plans.changes import CDC_CURRENT_SQL
 from marketlake.session import new_run_dir
 from marketlake.sources import bronze as bz
 from marketlake.sources import files
-from marketlake.sources.lake import lake_crawl as crawl
 from marketlake.sources.lake import adhoc_sql as run_sql
+from marketlake.sources.lake import lake_crawl as crawl
 from marketlake.tables import SOURCE_TABLES, SILVER_TABLES, read_table
 
 # Reference SQL (DuckDB) for the jobs whose answer does not depend on file layout or time.
@@ -51,9 +52,7 @@ def _row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Rows of each stored table, counted in one job (Parquet counts read file footers)."""
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
              for n, p in paths.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 
@@ -74,9 +73,7 @@ def bronze_snapshot(spark: SparkSession, root: str, extracted_at: dt.datetime |
     parts = [bz.read_bronze(spark, bronze_root, name)
              .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("extracted_at").alias("extracted_at_values"))
              .select(F.lit(name).alias("table_name"), "rows", "extracted_at_values") for name in gens]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 
@@ -150,9 +147,7 @@ def staging_views_publish(spark: SparkSession, root: str) -> DataFrame:
     views = pipeline.publish_staging_views(spark, "silver", "staging", f"{silver_root}/_catalog_staging")
     parts = [spark.table(v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v.split(".", 1)[1]).alias("view_name"), "rows")
              for v in views]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.frames import union_all
 from marketlake.sources import fs
 
 ENVELOPE = ["op", "extracted_at", "change_seq"]
@@ -80,9 +81,7 @@ def _row_bound(df: DataFrame, name: str) -> DataFrame:
 def rows_per_file_all(tables: dict[str, DataFrame], max_bytes: int = MAX_FILE_BYTES) -> dict[str, int]:
     """:func:`rows_per_file` for several tables, measured in a single job."""
     parts = [_row_bound(df, name) for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return {r.t: max(1, int(0.9 * max_bytes) // max(16, int(r.w or 16))) for r in out.collect()}
 
 

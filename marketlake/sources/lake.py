@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.frames import union_all
 from marketlake.sources import fs
 
 ROWS_PER_FILE = 5_000_000
@@ -136,9 +137,7 @@ def lake_crawl(spark: SparkSession, layer_root: str, database: str) -> DataFrame
             .select(F.lit(table).alias("table_name"), "partition", "rows", "files", "bytes"))
     if not reports:
         return spark.createDataFrame([], "table_name string, partition string, rows bigint, files bigint, bytes bigint")
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
+    out = union_all(reports)
     return out
 
 

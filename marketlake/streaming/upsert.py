@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.frames import union_all
 from marketlake.operators.cdc import ORDER_VALUE_COLUMNS, as_versions, latest_versions
 from marketlake.sources import fs
 
@@ -81,9 +82,7 @@ def read_state(spark: SparkSession, state_root: str, columns=ORDER_VALUE_COLUMNS
              for folder, bs in sorted(by_folder.items())]
     if not parts:
         return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 
