@@ -48,24 +48,26 @@ def hourly_change_counts(stream: DataFrame) -> DataFrame:
 
 def status_changes_per_hour(stream: DataFrame, out_root: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
-    """Maintain hourly change counts; each micro-batch publishes its updated rows."""
+    """Maintain hourly change counts; each micro-batch publishes the whole count table.
+
+    The table has one row per hour and operation, so it stays small; publishing it whole
+    (complete output mode) means a reader only ever opens the newest folder.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _publish_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), out_root, batch_id)
+        _publish_batch(batch, out_root, batch_id)
 
-    writer = (hourly_change_counts(stream).writeStream.outputMode("update").foreachBatch(publish)
+    writer = (hourly_change_counts(stream).writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """The final counts: for each (hour, op), the value of its latest update."""
+    """The current counts: the newest published table."""
     paths = _published(spark, out_root)
     if not paths:
         return spark.createDataFrame([], "window_start timestamp, op string, changes bigint")
-    updates = spark.read.parquet(*paths)
-    return (updates.groupBy("window_start", "op")
-            .agg(F.max_by("changes", "batch_id").alias("changes")))
+    return spark.read.parquet(paths[-1]).select("window_start", "op", "changes")
 
 
 # ------------------------------------------------------------------ live status counts
