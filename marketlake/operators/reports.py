@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators.ranking import dense_rank_within
+
 PERIODS = {
     "day": ["order_purchase_date"],
     "month": ["order_purchase_year", "order_purchase_month"],
@@ -134,10 +136,15 @@ def seller_over_time(grain: DataFrame, scores: DataFrame, grain_name: str = "mon
 
 
 def seller_monthly_rank(over_time: DataFrame) -> DataFrame:
-    """Sellers ranked by GMV within each purchase month (dense rank, NULL GMV last)."""
-    w = Window.partitionBy("order_purchase_year", "order_purchase_month").orderBy(F.col("gmv").desc_nulls_last())
-    return over_time.select("order_purchase_year", "order_purchase_month", "seller_id", "gmv",
-                            F.dense_rank().over(w).cast("int").alias("rank"))
+    """Sellers ranked by GMV within each purchase month (dense rank, NULL GMV last).
+
+    A month can hold any number of sellers, so the rank is computed by
+    :func:`marketlake.operators.ranking.dense_rank_within`, which spreads a month's
+    values over many tasks instead of one window partition per month.
+    """
+    ranked = dense_rank_within(over_time.select("order_purchase_year", "order_purchase_month", "seller_id", "gmv"),
+                               ["order_purchase_year", "order_purchase_month"], "gmv")
+    return ranked.select("order_purchase_year", "order_purchase_month", "seller_id", "gmv", "rank")
 
 
 def seller_cumulative_gmv(grain: DataFrame) -> DataFrame:
