@@ -4,6 +4,7 @@ over many tasks."""
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -21,4 +22,4 @@ def test_dense_rank_matches_the_window_function(spark):
         got = dense_rank_within(df, ["g"], "v", descending, partitions=7)
         order = F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last()
         want = df.withColumn("rank", F.dense_rank().over(Window.partitionBy("g").orderBy(order)).cast("int"))
-        assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+        assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
