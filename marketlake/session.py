@@ -1,8 +1,9 @@
 """Session helpers: a tuned SparkSession for jobs and tests, and scratch locations.
 
 Jobs never pick a machine-local folder on their own: scratch output goes under the
-shared folder named by ``spark.checkpoint.dir``. Only when that setting is absent
-(a laptop or a unit test) is a private temporary folder created and recorded in it.
+shared folder named by ``spark.checkpoint.dir``. Only when that setting is absent and
+Spark runs in local mode (a laptop or a unit test) is a private temporary folder created
+and recorded in it; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -44,6 +45,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a private one only if none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set: on a cluster it must name a folder on "
+                             "shared storage that every executor can read and write")
         root = tempfile.mkdtemp(prefix="marketlake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -116,6 +116,43 @@ def test_basket_pairs_brute_force_on_small_baskets(spark):
     assert got == {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1}
 
 
+def _brute_pairs(rows, min_orders):
+    baskets = defaultdict(set)
+    for o, p in rows:
+        if o is not None and p is not None:
+            baskets[o].add(p)
+    counts = defaultdict(int)
+    for prods in baskets.values():
+        for a in prods:
+            for b in prods:
+                if a < b:
+                    counts[(a, b)] += 1
+    return {k: v for k, v in counts.items() if v >= min_orders}
+
+
+@pytest.mark.parametrize("heavy_size,big_orders,min_orders", [
+    (100, 3, 3),   # no basket is heavy
+    (6, 2, 3),     # fewer heavy baskets than min_orders: candidate lookup
+    (6, 5, 3),     # enough heavy baskets to count their pairs block by block
+    (2, 4, 2),     # many small blocks per heavy basket
+])
+def test_basket_pairs_with_heavy_baskets_match_brute_force(spark, heavy_size, big_orders, min_orders):
+    from marketlake.operators.graph import basket_pairs
+    rng = np.random.default_rng(7 + heavy_size + big_orders)
+    products = [f"p{i:02d}" for i in range(20)]
+    rows = []
+    for o in range(60):
+        for p in rng.choice(products, size=int(rng.integers(1, 5)), replace=False):
+            rows.append((f"o{o}", str(p)))
+    for o in range(big_orders):
+        for p in rng.choice(products, size=int(rng.integers(12, 20)), replace=False):
+            rows.append((f"big{o}", str(p)))
+    rows += [("o1", None), (None, "p01"), ("o2", rows[5][1]), rows[0], rows[0]]
+    items = spark.createDataFrame(rows, "order_id string, product_id string")
+    got = {(r.product_a, r.product_b): r.orders for r in basket_pairs(items, min_orders, heavy_size).collect()}
+    assert got == _brute_pairs(rows, min_orders)
+
+
 def test_low_review_model_beats_chance_on_held_out_orders(spark, data_dir):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     out = models.low_review_model(spark, f"{data_dir}/sf0.1")
