@@ -53,6 +53,52 @@ def seller_late_shipping(items: DataFrame, orders: DataFrame) -> DataFrame:
             .select("seller_id", "lines", "late_lines", (F.col("late_lines") / F.col("lines")).alias("late_share")))
 
 
+def seller_delivery_sla(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: delivered orders late against their estimate, with the hand-off split out.
+
+    A seller's order is an (order, seller) pair of item lines in a delivered order whose
+    delivery date and estimate are known. It is late when delivered after the estimate;
+    its hand-off is late when the carrier received it after the earliest shipping limit
+    of that seller's lines in the order. Late orders are split into those whose hand-off
+    was late (the seller's delay) and those handed off in time (the carrier's delay).
+    Mean hand-off days run from purchase to carrier, mean transit days from carrier to
+    customer, each over the orders where both dates are known.
+
+    Lines are joined to orders on the order id first, so the per-(order, seller) limit is
+    taken on the join's partitioning without another shuffle; the per-seller totals are
+    a partial aggregation, so a seller holding a third of all lines is summed in every
+    task before its single final row is formed.
+    """
+    o = (delivered_orders(orders).where(F.col("order_estimated_delivery_date").isNotNull())
+         .select("order_id", "order_purchase_timestamp", "order_delivered_carrier_date",
+                 "order_delivered_customer_date", "order_estimated_delivery_date"))
+    lines = items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id", "shipping_limit_date")
+    dates = ["order_purchase_timestamp", "order_delivered_carrier_date", "order_delivered_customer_date",
+             "order_estimated_delivery_date"]
+    # Grouping by the order's dates too keeps the result exact (and repeated order rows
+    # counted once) without picking an arbitrary row; the join's partitioning on the
+    # order id already satisfies this grouping.
+    per_order = lines.join(o, "order_id", "inner").groupBy("order_id", "seller_id", *dates).agg(
+        F.min("shipping_limit_date").alias("limit"))
+    late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+    late_handoff = F.coalesce(F.col("order_delivered_carrier_date") > F.col("limit"), F.lit(False))
+
+    def flag(c):
+        return F.when(c, 1).otherwise(0)
+
+    g = per_order.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(flag(late)).cast("long").alias("late_orders"),
+        F.sum(flag(late_handoff)).cast("long").alias("late_handoff_orders"),
+        F.sum(flag(late & late_handoff)).cast("long").alias("late_with_late_handoff"),
+        F.avg(F.datediff("order_delivered_carrier_date", "order_purchase_timestamp")).alias("avg_handoff_days"),
+        F.avg(F.datediff("order_delivered_customer_date", "order_delivered_carrier_date")).alias("avg_transit_days"))
+    return g.select("seller_id", "orders", "late_orders", (F.col("late_orders") / F.col("orders")).alias("late_share"),
+                    "late_handoff_orders", "late_with_late_handoff",
+                    (F.col("late_orders") - F.col("late_with_late_handoff")).alias("late_with_timely_handoff"),
+                    "avg_handoff_days", "avg_transit_days")
+
+
 DELAY_BUCKETS = "CASE WHEN d <= 0 THEN 'on_time' WHEN d <= 7 THEN '1-7' WHEN d <= 14 THEN '8-14' ELSE '15+' END"
 
 

@@ -125,6 +125,28 @@ SELECT cohort_month, CAST(count(*) AS BIGINT) AS persons, CAST(count(*) FILTER (
 FROM pp GROUP BY cohort_month"""
 
 
+SELLER_DELIVERY_SLA_SQL = """
+WITH o AS (
+  SELECT * FROM shop_orders
+  WHERE lower(trim(order_status)) = 'delivered' AND order_purchase_timestamp IS NOT NULL
+    AND order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL),
+p AS (
+  SELECT i.order_id, i.seller_id, o.order_purchase_timestamp AS purchase, o.order_delivered_carrier_date AS carrier,
+         o.order_delivered_customer_date AS delivered, o.order_estimated_delivery_date AS estimate,
+         min(i.shipping_limit_date) AS lim
+  FROM order_items i JOIN o ON i.order_id = o.order_id
+  WHERE i.seller_id IS NOT NULL GROUP BY ALL),
+f AS (
+  SELECT *, CASE WHEN delivered > estimate THEN 1 ELSE 0 END AS late,
+         CASE WHEN carrier > lim THEN 1 ELSE 0 END AS late_handoff FROM p)
+SELECT seller_id, CAST(count(*) AS BIGINT) AS orders, CAST(sum(late) AS BIGINT) AS late_orders,
+       sum(late) / count(*) AS late_share, CAST(sum(late_handoff) AS BIGINT) AS late_handoff_orders,
+       CAST(sum(late * late_handoff) AS BIGINT) AS late_with_late_handoff,
+       CAST(sum(late) - sum(late * late_handoff) AS BIGINT) AS late_with_timely_handoff,
+       avg(date_diff('day', purchase, carrier)) AS avg_handoff_days,
+       avg(date_diff('day', carrier, delivered)) AS avg_transit_days
+FROM f GROUP BY seller_id"""
+
 def delivery_performance_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Delivered orders per customer state: mean delivery days and late share."""
     return a.delivery_performance_by_state(read_table(spark, root, "shop_orders"), read_table(spark, root, "customers"))
@@ -204,3 +226,8 @@ def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
 def repeat_buyer_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of persons with more than one order, per month of first purchase."""
     return a.repeat_buyer_share(read_table(spark, root, "shop_orders"), read_table(spark, root, "customers"))
+
+
+def seller_delivery_sla(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: late deliveries against the estimate, split by whether the hand-off was late."""
+    return a.seller_delivery_sla(read_table(spark, root, "order_items"), read_table(spark, root, "shop_orders"))

@@ -155,3 +155,37 @@ def test_quality_report_reports_and_never_raises(spark):
              quality.Rule("order_reviews", "review_score", "accepted_values", (1, 2, 3, 4, 5))]
     got = {(r.column_name, r.check_name): r.failures for r in quality.quality_report({"order_reviews": t}, rules).collect()}
     assert got == {("review_id", "unique"): 1, ("order_id", "not_null"): 1, ("review_score", "accepted_values"): 1}
+
+
+def test_seller_delivery_sla_splits_late_orders_by_hand_off(spark):
+    from marketlake.operators.analytics import seller_delivery_sla
+
+    def day(n):
+        return D + dt.timedelta(days=n)
+
+    orders = spark.createDataFrame(
+        [("o1", "c1", "delivered", D, D, day(3), day(10), day(8)),     # late, handed off late
+         ("o2", "c2", "DELIVERED ", D, D, day(1), day(10), day(8)),    # late, handed off in time
+         ("o3", "c3", "delivered", D, D, day(1), day(5), day(8)),      # on time
+         ("o4", "c4", "delivered", D, D, None, day(9), day(8)),        # late, no carrier date
+         ("o5", "c5", "shipped", D, D, day(1), None, day(8)),          # not delivered: left out
+         ("o6", "c6", "delivered", D, D, day(1), day(5), None)],       # no estimate: left out
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp date, "
+        "order_approved_at date, order_delivered_carrier_date date, order_delivered_customer_date date, "
+        "order_estimated_delivery_date date")
+    items = spark.createDataFrame(
+        [("o1", "s1", day(2)), ("o1", "s1", day(4)), ("o1", "s2", day(4)), ("o2", "s1", day(2)),
+         ("o2", "s1", day(2)), ("o3", "s1", None), ("o4", "s2", day(2)), ("o5", "s1", day(2)),
+         ("o6", "s1", day(2)), ("o3", None, day(2))],
+        "order_id string, seller_id string, shipping_limit_date date")
+    got = {r.seller_id: r.asDict() for r in seller_delivery_sla(items, orders).collect()}
+    assert set(got) == {"s1", "s2"}
+    # s1: o1 (limit = earliest, day 2: hand-off late), o2 (in time), o3 (on time, no limit).
+    assert (got["s1"]["orders"], got["s1"]["late_orders"], got["s1"]["late_handoff_orders"],
+            got["s1"]["late_with_late_handoff"], got["s1"]["late_with_timely_handoff"]) == (3, 2, 1, 1, 1)
+    assert got["s1"]["avg_handoff_days"] == pytest.approx(5 / 3)
+    assert got["s1"]["avg_transit_days"] == pytest.approx((7 + 9 + 4) / 3)
+    # s2: o1 (limit day 4, carrier day 3: in time but late) and o4 (no carrier date).
+    assert (got["s2"]["orders"], got["s2"]["late_orders"], got["s2"]["late_handoff_orders"],
+            got["s2"]["late_with_timely_handoff"]) == (2, 2, 0, 2)
+    assert got["s2"]["late_share"] == 1.0 and got["s2"]["avg_transit_days"] == pytest.approx(7.0)
