@@ -62,25 +62,34 @@ STORED_ROW_MARGIN = 2.0
 ENVELOPE_BYTES = 32
 
 
-def _row_bound(df: DataFrame, name: str) -> DataFrame:
-    """One row ``(t, w)``: a bound on the bytes one row of ``df`` takes in a file.
-
-    A table read from files is bounded from the files' own metadata (bytes per row of the
-    densest file; row counts come from Parquet footers, no column is read). Any other
-    input is measured exactly by its widest row, at the price of a scan.
-    """
+def _file_rows(df: DataFrame, name: str) -> DataFrame | None:
+    """``(t, f, s)`` per row: table name, source file and its size; None if not a file scan."""
     try:
-        files = df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
+        return df.select(F.lit(name).alias("t"), F.col("_metadata.file_path").alias("f"),
+                         F.col("_metadata.file_size").alias("s"))
     except AnalysisException:
-        return df.agg(_widest_row(df).alias("w")).select(F.lit(name).alias("t"), "w")
-    per_file = files.groupBy("f", "s").agg(F.count(F.lit(1)).alias("n"))
-    return per_file.agg((F.max(F.col("s") / F.col("n")) * STORED_ROW_MARGIN + ENVELOPE_BYTES).alias("w")) \
-        .select(F.lit(name).alias("t"), "w")
+        return None
 
 
 def rows_per_file_all(tables: dict[str, DataFrame], max_bytes: int = MAX_FILE_BYTES) -> dict[str, int]:
-    """:func:`rows_per_file` for several tables, measured in a single job."""
-    parts = [_row_bound(df, name) for name, df in tables.items()]
+    """:func:`rows_per_file` for several tables, measured in a single job.
+
+    A table read from files is bounded from the files' own metadata: bytes per row of the
+    densest file (row counts come from Parquet footers, no column is read). All such
+    tables are stacked first, so one two-level aggregation sizes every table at once.
+    Any other input is measured exactly by its widest row, at the price of a scan.
+    """
+    parts, files = [], []
+    for name, df in tables.items():
+        rows = _file_rows(df, name)
+        if rows is None:
+            parts.append(df.agg(_widest_row(df).alias("w")).select(F.lit(name).alias("t"), "w"))
+        else:
+            files.append(rows)
+    if files:
+        per_file = union_all(files).groupBy("t", "f", "s").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(per_file.groupBy("t").agg(
+            (F.max(F.col("s") / F.col("n")) * STORED_ROW_MARGIN + ENVELOPE_BYTES).alias("w")))
     out = union_all(parts)
     return {r.t: max(1, int(0.9 * max_bytes) // max(16, int(r.w or 16))) for r in out.collect()}
 
