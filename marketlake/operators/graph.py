@@ -122,9 +122,10 @@ def copurchase_pagerank(items: DataFrame, damping: float = 0.85, tol: float = 1e
     lineage with one job per step; every ``check_every`` steps, iteration stops once the
     L1 change of the last step, relative to the total, is below ``tol``.
 
-    The per-product values are broadcast to the incidence rows when there are at most
-    ``broadcast_nodes`` products (their exact count is known), so a step shuffles only
-    the per-product sums; beyond that bound the join falls back to a shuffle.
+    The per-product values are broadcast to the incidence rows and to the per-product
+    sums when there are at most ``broadcast_nodes`` products (their exact count is
+    known), so a step shuffles only the per-product sums; beyond that bound both joins
+    fall back to a shuffle.
     """
     spark = items.sparkSession
     inc = baskets(items)
@@ -144,17 +145,18 @@ def copurchase_pagerank(items: DataFrame, damping: float = 0.85, tol: float = 1e
     omega = 1.0
     for k in range(1, max_iter + 1):
         omega = 1.0 if k == 1 else (1.0 / (1.0 - rho2 / 2.0) if k == 2 else 1.0 / (1.0 - rho2 * omega / 4.0))
-        x = v.select("product_id", F.when(F.col("W") > 0, F.col("q") / F.col("W")).otherwise(0.0).alias("x"))
-        if n <= broadcast_nodes:
-            # One (id, double) row per product and the count is known: a bounded broadcast.
-            x = F.broadcast(x)
-        per_basket = links.join(x, "product_id").groupBy("order_id").agg(F.sum("x").alias("S"))
-        inflow = links.join(per_basket, "order_id").groupBy("product_id").agg(F.sum("S").alias("_s"))
         own = F.when(F.col("W") > 0, F.col("q") / F.col("W")).otherwise(0.0)
-        step = F.lit(1.0 / n) + F.lit(damping) * (F.coalesce(F.col("_s"), F.lit(0.0)) - F.col("c") * own)
+        # One row of five numbers per product and the count is known: a bounded broadcast,
+        # used by both joins of the step (the same exchange is reused).
+        side = F.broadcast(v) if n <= broadcast_nodes else v
+        per_basket = links.join(side, "product_id").groupBy("order_id").agg(F.sum(own).alias("S"))
+        inflow = links.join(per_basket, "order_id").groupBy("product_id").agg(F.sum("S").alias("_s"))
+        step = F.lit(1.0 / n) + F.lit(damping) * (F.col("_s") - F.col("c") * own)
         q_new = F.lit(omega) * (step - F.col("q_prev")) + F.col("q_prev")
-        stepped = v.join(inflow, "product_id", "left").select("product_id", "W", "c", q_new.alias("q"),
-                                                             F.col("q").alias("q_prev"))
+        # Every product has at least one incidence row, so the inflow holds every node and
+        # an inner join keeps them all; with the broadcast it needs no shuffle of ``v``.
+        stepped = inflow.join(side, "product_id").select("product_id", "W", "c", q_new.alias("q"),
+                                                         F.col("q").alias("q_prev"))
         # Each step is written to the run's scratch folder and read back: one job per
         # step, and the next step's plan starts from those files (lineage cut).
         path = f"{scratch}/step-{k:05d}"
