@@ -60,6 +60,30 @@ def gmv_month_growth(by_month: DataFrame) -> DataFrame:
             .select("order_purchase_year", "order_purchase_month", "gmv", "prev_gmv", growth.alias("growth")))
 
 
+def category_month_growth(grain: DataFrame) -> DataFrame:
+    """Per product category and purchase month: GMV, units, distinct orders and growth.
+
+    Growth compares a category's GMV with the same category's calendar month just
+    before (NULL when that month is absent or has no GMV). As in
+    :func:`gmv_month_growth` the previous month is an equi-join on a month index, so no
+    window holds a category's months; a NULL category is a group of its own and is
+    matched null-safely.
+    """
+    keys = ["product_category", "order_purchase_year", "order_purchase_month"]
+    by = (_per_order(grain, *keys).groupBy(*keys)
+          .agg(F.sum("gmv").alias("gmv"), F.sum("item_quantity").cast("long").alias("item_quantity"),
+               F.count(F.lit(1)).alias("orders")))
+    idx = F.col("order_purchase_year") * 12 + F.col("order_purchase_month") - 1
+    cur = by.withColumn("_idx", idx)
+    prev = by.select(F.col("product_category").alias("_cat"), (idx + 1).alias("_prev_idx"),
+                     F.col("gmv").alias("prev_gmv"))
+    on = F.col("product_category").eqNullSafe(F.col("_cat")) & (F.col("_idx") == F.col("_prev_idx"))
+    growth = F.when(F.col("prev_gmv").isNull() | (F.col("prev_gmv") == 0), F.lit(None).cast("double")) \
+        .otherwise((F.col("gmv") - F.col("prev_gmv")) / F.col("prev_gmv"))
+    return cur.join(prev, on, "left").select(*keys, "gmv", "item_quantity", "orders", "prev_gmv",
+                                             growth.alias("growth"))
+
+
 def _top_k(agg: DataFrame, k: int, by: str, key: str, columns: list[str]) -> DataFrame:
     order = [F.col(by).desc_nulls_last(), F.col(key).asc_nulls_last()]
     top = agg.orderBy(*order).limit(k)

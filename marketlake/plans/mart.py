@@ -116,6 +116,16 @@ GMV_MONTH_GROWTH_SQL = STAGED_SQL + """
 SELECT a.order_purchase_year, a.order_purchase_month, a.gmv, b.gmv AS prev_gmv,
        CASE WHEN b.gmv IS NULL OR b.gmv = 0 THEN NULL ELSE (a.gmv - b.gmv) / b.gmv END AS growth
 FROM m a LEFT JOIN m b ON b.idx = a.idx - 1"""
+CATEGORY_MONTH_GROWTH_SQL = STAGED_SQL + """
+, m AS (
+  SELECT product_category, order_purchase_year, order_purchase_month, sum(gmv) AS gmv,
+         CAST(sum(item_quantity) AS BIGINT) AS item_quantity, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+         order_purchase_year * 12 + order_purchase_month - 1 AS idx
+  FROM grain GROUP BY product_category, order_purchase_year, order_purchase_month)
+SELECT a.product_category, a.order_purchase_year, a.order_purchase_month, a.gmv, a.item_quantity, a.orders,
+       b.gmv AS prev_gmv,
+       CASE WHEN b.gmv IS NULL OR b.gmv = 0 THEN NULL ELSE (a.gmv - b.gmv) / b.gmv END AS growth
+FROM m a LEFT JOIN m b ON b.product_category IS NOT DISTINCT FROM a.product_category AND b.idx = a.idx - 1"""
 TOP_CATEGORIES_SQL = STAGED_SQL + """
 , c AS (SELECT product_category, sum(gmv) AS gmv, CAST(sum(item_quantity) AS BIGINT) AS item_quantity
         FROM grain GROUP BY product_category)
@@ -311,6 +321,11 @@ def gmv_month_growth(spark: SparkSession, root: str) -> DataFrame:
     return reports.gmv_month_growth(reports.gmv_by_period(Staged(spark, root).grain(), "month"))
 
 
+def category_month_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Per category and purchase month: GMV, units, orders and growth against the month before."""
+    return reports.category_month_growth(Staged(spark, root).grain())
+
+
 def top_categories(spark: SparkSession, root: str, k: int = 10, by: str = "gmv") -> DataFrame:
     """The best-selling product categories by GMV."""
     return reports.top_categories(Staged(spark, root).grain(), k, by)

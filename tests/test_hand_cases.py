@@ -189,3 +189,20 @@ def test_seller_delivery_sla_splits_late_orders_by_hand_off(spark):
     assert (got["s2"]["orders"], got["s2"]["late_orders"], got["s2"]["late_handoff_orders"],
             got["s2"]["late_with_timely_handoff"]) == (2, 2, 0, 2)
     assert got["s2"]["late_share"] == 1.0 and got["s2"]["avg_transit_days"] == pytest.approx(7.0)
+
+
+def test_category_growth_chains_months_per_category_including_null(spark):
+    grain = spark.createDataFrame(
+        [("o1", "toys", 2022, 12, 10.0, 1), ("o2", "toys", 2023, 1, 15.0, 2), ("o3", None, 2022, 12, 4.0, 1),
+         ("o4", None, 2023, 1, 2.0, 1), ("o5", "books", 2023, 1, 8.0, 1), ("o6", "books", 2023, 3, 9.0, 1),
+         ("o6", "books", 2023, 3, 1.0, 3)],
+        "order_id string, product_category string, order_purchase_year int, order_purchase_month int, "
+        "gmv double, item_quantity int")
+    got = {(r.product_category, r.order_purchase_year, r.order_purchase_month): r
+           for r in reports.category_month_growth(grain).collect()}
+    assert got[("toys", 2023, 1)].prev_gmv == 10.0 and got[("toys", 2023, 1)].growth == pytest.approx(0.5)
+    assert got[(None, 2023, 1)].prev_gmv == 4.0 and got[(None, 2023, 1)].growth == pytest.approx(-0.5)
+    # February is absent for books, so March has no previous month; o6 counts once.
+    assert got[("books", 2023, 3)].prev_gmv is None and got[("books", 2023, 3)].growth is None
+    assert (got[("books", 2023, 3)].orders, got[("books", 2023, 3)].item_quantity) == (1, 4)
+    assert got[("toys", 2022, 12)].prev_gmv is None and len(got) == 6
