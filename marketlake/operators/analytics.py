@@ -157,11 +157,16 @@ def customer_rfm(orders: DataFrame, customers: DataFrame, payments: DataFrame) -
 
 
 def order_status_funnel(orders: DataFrame) -> DataFrame:
-    """Orders per normalised status (NULL one group) and their share of all orders."""
-    total = orders.agg(F.count(F.lit(1))).scalar()
-    return (orders.groupBy(normalized_label("order_status").alias("order_status"))
-            .agg(F.count(F.lit(1)).alias("orders"))
-            .select("order_status", "orders", (F.col("orders") / total).alias("share")))
+    """Orders per normalised status (NULL one group) and their share of all orders.
+
+    Every order falls in exactly one status group, so the total is the sum of the group
+    counts: the scalar subquery reads the few grouped rows (its aggregation exchange is
+    reused), not the orders table a second time.
+    """
+    by_status = (orders.groupBy(normalized_label("order_status").alias("order_status"))
+                 .agg(F.count(F.lit(1)).alias("orders")))
+    total = by_status.agg(F.sum("orders")).scalar()
+    return by_status.select("order_status", "orders", (F.col("orders") / total).alias("share"))
 
 
 def installments_profile(payments: DataFrame) -> DataFrame:
