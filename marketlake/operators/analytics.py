@@ -35,6 +35,25 @@ def delivery_performance_by_state(orders: DataFrame, customers: DataFrame) -> Da
         F.count(F.lit(1)).alias("orders"), F.avg(days).alias("avg_delivery_days"), F.avg(late).alias("late_share"))
 
 
+def delivery_estimate_accuracy(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """How well delivery estimates hold, per customer state and purchase month.
+
+    Over delivered orders with a known estimate: days early (estimate minus delivery
+    date, negative when late), its mean and sample standard deviation (NULL for a single
+    order), and the share delivered on or before the estimate. A consistently large mean
+    shows padded estimates; a large spread shows estimates that cannot be relied on. A
+    missing customer or state falls into the NULL state.
+    """
+    d = _with_state(delivered_orders(orders).where(F.col("order_estimated_delivery_date").isNotNull()), customers)
+    early = F.datediff("order_estimated_delivery_date", "order_delivered_customer_date")
+    return (d.select("customer_state", month_start("order_purchase_timestamp").alias("purchase_month"),
+                     early.alias("_early"))
+            .groupBy("customer_state", "purchase_month").agg(
+                F.count(F.lit(1)).alias("orders"), F.avg("_early").alias("avg_days_early"),
+                F.stddev_samp("_early").alias("stddev_days_early"),
+                F.avg(F.when(F.col("_early") >= 0, 1).otherwise(0)).alias("on_time_share")))
+
+
 def delivery_days(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """(customer_state, delivery days) of every delivered order."""
     d = _with_state(delivered_orders(orders), customers)

@@ -19,6 +19,16 @@ FROM shop_orders o LEFT JOIN customers c ON o.customer_id = c.customer_id
 WHERE lower(trim(o.order_status)) = 'delivered' AND o.order_purchase_timestamp IS NOT NULL
   AND o.order_delivered_customer_date IS NOT NULL
 GROUP BY c.customer_state"""
+DELIVERY_ESTIMATE_ACCURACY_SQL = """
+WITH d AS (
+  SELECT c.customer_state, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS purchase_month,
+         date_diff('day', o.order_delivered_customer_date, o.order_estimated_delivery_date) AS early
+  FROM shop_orders o LEFT JOIN customers c ON o.customer_id = c.customer_id
+  WHERE lower(trim(o.order_status)) = 'delivered' AND o.order_purchase_timestamp IS NOT NULL
+    AND o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL)
+SELECT customer_state, purchase_month, CAST(count(*) AS BIGINT) AS orders, avg(early) AS avg_days_early,
+       stddev_samp(early) AS stddev_days_early, avg(CASE WHEN early >= 0 THEN 1 ELSE 0 END) AS on_time_share
+FROM d GROUP BY customer_state, purchase_month"""
 SELLER_LATE_SHIPPING_SQL = """
 WITH i AS (SELECT DISTINCT * FROM order_items)
 SELECT i.seller_id, CAST(count(*) AS BIGINT) AS lines,
@@ -231,3 +241,8 @@ def repeat_buyer_share(spark: SparkSession, root: str) -> DataFrame:
 def seller_delivery_sla(spark: SparkSession, root: str) -> DataFrame:
     """Per seller: late deliveries against the estimate, split by whether the hand-off was late."""
     return a.seller_delivery_sla(read_table(spark, root, "order_items"), read_table(spark, root, "shop_orders"))
+
+
+def delivery_estimate_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer state and purchase month: how far ahead of the estimate orders arrive."""
+    return a.delivery_estimate_accuracy(read_table(spark, root, "shop_orders"), read_table(spark, root, "customers"))
