@@ -153,6 +153,34 @@ def test_basket_pairs_with_heavy_baskets_match_brute_force(spark, heavy_size, bi
     assert got == _brute_pairs(rows, min_orders)
 
 
+def test_few_heavy_baskets_are_never_paired(spark, monkeypatch):
+    from marketlake.operators import graph as g
+    xs = [f"x{i:02d}" for i in range(30)]
+    rows = [(f"o{o}", p) for o in range(6) for p in ("a", "b")]
+    # Two heavy baskets (32 and 30 frequent products) and two light baskets per group of
+    # five x products, so pairs inside a group reach four orders only with heavy support.
+    rows += [("giant", p) for p in xs + ["a", "b"]] + [("wide", p) for p in xs]
+    rows += [(f"{tag}{j}", xs[i]) for tag in ("s", "t") for j in range(6) for i in range(5 * j, 5 * j + 5)]
+    items = spark.createDataFrame(rows, "order_id string, product_id string")
+    paired_sizes = []
+    real_pairs = g._pair_counts
+
+    def light_only(basket_rows):
+        paired_sizes.extend(r.n for r in basket_rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).collect())
+        return real_pairs(basket_rows)
+
+    def no_blocks(*_):
+        raise AssertionError("heavy baskets were paired")
+
+    monkeypatch.setattr(g, "_pair_counts", light_only)
+    monkeypatch.setattr(g, "_block_pair_counts", no_blocks)
+    got = {(r.product_a, r.product_b): r.orders for r in g.basket_pairs(items, 4, heavy_size=10).collect()}
+    expected = _brute_pairs(rows, 4)
+    assert got == expected and expected[("a", "b")] == 7 and expected[("x00", "x01")] == 4
+    assert len(expected) == 1 + 6 * 10
+    assert paired_sizes and max(paired_sizes) <= 10
+
+
 def test_low_review_model_beats_chance_on_held_out_orders(spark, data_dir):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     out = models.low_review_model(spark, f"{data_dir}/sf0.1")
