@@ -79,3 +79,20 @@ def test_per_seller_top_k_limits_each_group_before_the_shuffle(spark, sf001):
             assert "WindowGroupLimit" in plan_text(job(spark, sf001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_delivery_sla_groups_per_order_on_the_join_partitioning(spark, sf001):
+    from marketlake.plans import analytics as jobs
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        text = plan_text(jobs.seller_delivery_sla(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    # Lines and orders are each shuffled once on order_id, then one partially aggregated
+    # shuffle per seller: the per-(order, seller) aggregation adds none.
+    assert text.count("Exchange hashpartitioning") == 3, text
+    assert "IsNotNull(order_estimated_delivery_date)" in text
