@@ -206,3 +206,30 @@ def test_category_growth_chains_months_per_category_including_null(spark):
     assert got[("books", 2023, 3)].prev_gmv is None and got[("books", 2023, 3)].growth is None
     assert (got[("books", 2023, 3)].orders, got[("books", 2023, 3)].item_quantity) == (1, 4)
     assert got[("toys", 2022, 12)].prev_gmv is None and len(got) == 6
+
+
+def test_estimate_accuracy_per_state_and_month(spark):
+    from marketlake.operators.analytics import delivery_estimate_accuracy
+
+    def day(n):
+        return D + dt.timedelta(days=n)
+
+    orders = spark.createDataFrame(
+        [("o1", "c1", "delivered", D, D, D, day(5), day(9)),       # 4 days early
+         ("o2", "c2", "Delivered", D, D, D, day(9), day(7)),       # 2 days late
+         ("o3", "c3", "delivered", D, D, D, day(7), day(7)),       # on the day
+         ("o4", "c9", "delivered", D, D, D, day(3), day(4)),       # unknown customer: NULL state
+         ("o5", "c1", "shipped", D, D, D, None, day(9)),           # not delivered: left out
+         ("o6", "c1", "delivered", D, D, D, day(5), None)],        # no estimate: left out
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp date, "
+        "order_approved_at date, order_delivered_carrier_date date, order_delivered_customer_date date, "
+        "order_estimated_delivery_date date")
+    customers = spark.createDataFrame([("c1", "SP"), ("c2", "SP"), ("c3", "RJ")],
+                                      "customer_id string, customer_state string")
+    got = {r.customer_state: r for r in delivery_estimate_accuracy(orders, customers).collect()}
+    assert set(got) == {"SP", "RJ", None} and all(r.purchase_month == dt.date(2022, 3, 1) for r in got.values())
+    sp = got["SP"]
+    assert (sp.orders, sp.avg_days_early, sp.on_time_share) == (2, 1.0, 0.5)
+    assert sp.stddev_days_early == pytest.approx(18 ** 0.5)
+    assert (got["RJ"].orders, got["RJ"].avg_days_early, got["RJ"].on_time_share) == (1, 0.0, 1.0)
+    assert got["RJ"].stddev_days_early is None and got[None].avg_days_early == 1.0
