@@ -80,3 +80,19 @@ def test_checks_pass_on_clean_columns(spark, sf01):
     assert quality.check_not_null(products, "product_id").isEmpty()
     items = read_table(spark, sf01, "order_items")
     assert quality.check_foreign_key(items.where("product_id IS NULL"), products, "product_id").isEmpty()
+
+
+def test_category_months_add_up_to_the_month_totals(spark, sf01):
+    grain = Staged(spark, sf01).grain()
+    by_month = {(r.order_purchase_year, r.order_purchase_month): r
+                for r in reports.gmv_by_period(grain, "month").collect()}
+    cat = (reports.category_month_growth(grain).groupBy("order_purchase_year", "order_purchase_month")
+           .agg(F.sum("gmv").alias("gmv"), F.sum("item_quantity").alias("qty"), F.sum("orders").alias("orders"))
+           .collect())
+    assert {(r.order_purchase_year, r.order_purchase_month) for r in cat} == set(by_month)
+    for r in cat:
+        m = by_month[(r.order_purchase_year, r.order_purchase_month)]
+        assert abs((r.gmv or 0.0) - (m.gmv or 0.0)) <= 1e-6 * max(1.0, abs(m.gmv or 0.0))
+        assert r.qty == m.item_quantity
+        # An order spanning several categories counts once per category.
+        assert r.orders >= m.orders
