@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.llm.id_filter import may_be_in
 from marketlake.llm.stored import stored
 from marketlake.llm.words import mixed, windows, word_hashes
 
@@ -70,7 +71,8 @@ def repeated_windows(texts: DataFrame, profiles: DataFrame, size: int) -> DataFr
             yield pd.DataFrame({"id": batch["id"].to_numpy()[rows], "mark": batch["mark"].to_numpy()[rows],
                                 "start": np.concatenate([*starts, np.empty(0, int)]), "window": np.concatenate([*found, np.empty(0, np.int64)])})
 
-    found = texts.join(shared, ["id", "mark"]).select("id", "mark", "text", "anchors").mapInPandas(
+    shared = stored(shared, "repeated-passages-anchors")
+    found = texts.where(may_be_in(shared)).join(shared, ["id", "mark"]).select("id", "mark", "text", "anchors").mapInPandas(
         candidates, "id long, mark long, start int, window long")
     first = F.first("id").over(Window.partitionBy("window").orderBy("id"))
     return (found.withColumn("first", first).where("first < id").groupBy("id", "mark")
@@ -101,7 +103,9 @@ def remove_repeated(docs: DataFrame, size: int = 13, key: str = "doc_id", text:
     whole = (profiles.where(F.col("n_words") >= size).groupBy("n_words", "total", "order").agg(F.min("id").alias("first"))
              .join(profiles.select("id", "mark", "n_words", "total", "order"), ["n_words", "total", "order"])
              .where("id > first").select("id", "mark", F.lit(True).alias("whole")).distinct())
-    repeats = repeated_windows(texts.where("id is not null"), profiles, size)
+    repeats = whole.select("id", "mark", "whole", F.lit(None).cast("array<int>").alias("starts")).union(
+        repeated_windows(texts, profiles, size).select("id", "mark", F.lit(False), "starts"))
+    repeats = stored(repeats, "repeated-passages-windows")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -115,7 +119,8 @@ def remove_repeated(docs: DataFrame, size: int = 13, key: str = "doc_id", text:
             out.insert(0, "id", batch["id"].array)
             yield out
 
-    return (texts.join(whole, ["id", "mark"], "left").join(repeats, ["id", "mark"], "left")
-            .select("id", "text", "whole", "starts")
+    affected = may_be_in(repeats)
+    others = texts.where(~affected).select("id", "text", F.lit(None).cast("boolean").alias("whole"), F.lit(None).cast("array<int>").alias("starts"))
+    return (texts.where(affected).join(repeats, ["id", "mark"], "left").select("id", "text", "whole", "starts").union(others)
             .mapInPandas(cut, "id long, n_words long, n_removed long, kept_sha256 string, kept string")
             .withColumnRenamed("id", key))
