@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import components
+from marketlake.llm.id_filter import may_be_in
 from marketlake.llm.stored import stored
 from marketlake.llm.words import mixed, shingles
 
@@ -121,35 +122,41 @@ def similar_documents(docs: DataFrame, percent: int = 90, size: int = 3, key: st
     profiles = stored(texts.mapInPandas(profile, "id long, n_shingles long, sum long, mix long, parts array<long>"), "similar-texts")
     same = ["n_shingles", "sum", "mix"]
     firsts = profiles.where("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first"))
-    sharing = (profiles.join(firsts.withColumnRenamed("first", "id"), [*same, "id"], "left_semi")
-               .select("id", "n_shingles", F.explode("parts").alias("part")))
+    # The smallest id of a part is the first of its copies; other copies leave the groups here.
     leader = F.first("id").over(Window.partitionBy("part").orderBy("id"))
-    followers = (sharing.withColumn("leader", leader).where("id <> leader")
-                 .select("leader", "id").distinct())
-    members = stored(followers.union(followers.select("leader", F.col("leader").alias("id")).distinct()), "similar-texts-groups")
+    followers = (profiles.where("n_shingles > 0 and id is not null").select("id", F.explode("parts").alias("part"))
+                 .withColumn("leader", leader).where("id <> leader").select("leader", "id").distinct()
+                 .join(firsts.select(F.col("first").alias("id")), "id", "left_semi"))
+    followers = stored(followers, "similar-texts-groups")
+    members = followers.select("leader", "id").union(followers.select("leader", F.col("leader").alias("id")).distinct())
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(t) for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"].array, "size": [len(s) for s in sets], "tokens": [s.tobytes() for s in sets]})
 
-    sets = stored(texts.join(members.select("id").distinct(), "id", "left_semi")
-                  .mapInPandas(tokenize, "id long, size long, tokens binary").where("size > 0").distinct(), "similar-texts-sets")
+    sets = stored(texts.where(may_be_in(members)).mapInPandas(tokenize, "id long, size long, tokens binary")
+                  .where("size > 0"), "similar-texts-sets")
     blocks = (members.join(sets.select("id", "size"), "id").groupBy("leader")
               .agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks")))
     placed = (members.join(blocks, "leader").join(sets, "id")
               .groupBy("leader", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"))
               .agg(F.collect_list(F.struct("id", "tokens")).alias("members")))
-    placed = stored(placed, "similar-texts-blocks")
-    pairs = (placed.withColumn("other", F.explode(F.sequence("block", F.col("blocks") - 1)))
-             .join(placed.select("leader", F.col("block").alias("other"), F.col("members").alias("others")), ["leader", "other"]))
+    # Most groups are one block, compared with itself; only larger ones pair their blocks.
+    several = placed.where("blocks > 1")
+    across = (several.withColumn("other", F.explode(F.sequence("block", F.col("blocks") - 1))).where("other > block")
+              .join(several.select("leader", F.col("block").alias("other"), F.col("members").alias("others")), ["leader", "other"]))
+    within = placed.select("members", F.lit(None).cast(placed.schema["members"].dataType).alias("others"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            links = [link for left, right in zip(batch["members"], batch["others"])
-                     for link in spanning_links(*(Block(pd.DataFrame(list(side))) for side in (left, right)), percent)]
+            links = []
+            for members, others in zip(batch["members"], batch["others"]):
+                left = Block(pd.DataFrame(list(members)))
+                right = left if others is None else Block(pd.DataFrame(list(others)))
+                links += spanning_links(left, right, percent)
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    found = components(pairs.select("members", "others").mapInPandas(compare, "a long, b long"))
+    found = components(across.select("members", "others").union(within).mapInPandas(compare, "a long, b long"))
     return (profiles.drop("parts").join(firsts, same, "left").join(found.withColumnRenamed("id", "first"), "first", "left")
             .select(F.col("id").alias(key), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id")).alias("component_id")))
