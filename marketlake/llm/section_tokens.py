@@ -30,7 +30,7 @@ def allocate(ends: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
     ``ends`` are the tokens' end positions; a token starts where the one before it ends.
     """
-    starts = np.concatenate([[0], ends[:-1]])
+    starts = np.append(0, ends)[:-1]
     owner = np.searchsorted(bounds, starts, side="right") - 1
     last = np.searchsorted(bounds, np.maximum(ends - 1, starts), side="right") - 1
     for i in np.flatnonzero(last > owner):
