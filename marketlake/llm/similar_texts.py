@@ -28,6 +28,8 @@ from marketlake.llm.words import mixed, shingles
 
 #: Shingles in one block of a group.
 BLOCK_SHINGLES = 1 << 16
+#: Texts whose parts are passed on at once.
+DEALT_TEXTS = 1_000
 
 
 def size_levels(percent: int, largest: int) -> list[tuple[int, int]]:
@@ -114,17 +116,24 @@ def similar_documents(docs: DataFrame, percent: int = 90, size: int = 3, key: st
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingles(t) for t in batch["text"]]
+            sets = [shingles(t, size) for t in batch["text"]]
             sums = [(int(s.sum().view(np.int64)), int(mixed(s).sum().view(np.int64))) for s in sets]
             yield pd.DataFrame({"id": batch["id"].array, "n_shingles": [len(s) for s in sets], "sum": [a for a, _ in sums],
-                                "mix": [b for _, b in sums], "parts": [parts(s, percent) for s in sets]})
+                                "mix": [b for _, b in sums]})
 
-    profiles = stored(texts.mapInPandas(profile, "id long, n_shingles long, sum long, mix long, parts array<long>"), "similar-texts")
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), DEALT_TEXTS):
+                some = batch.iloc[at:at + DEALT_TEXTS]
+                found = [parts(shingles(t, size), percent) for t in some["text"]]
+                yield pd.DataFrame({"id": np.repeat(some["id"].to_numpy(), [len(f) for f in found]), "part": np.concatenate(found)})
+
+    profiles = stored(texts.mapInPandas(profile, "id long, n_shingles long, sum long, mix long"), "similar-texts")
     same = ["n_shingles", "sum", "mix"]
     firsts = profiles.where("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first"))
     # The smallest id of a part is the first of its copies; other copies leave the groups here.
     leader = F.first("id").over(Window.partitionBy("part").orderBy("id"))
-    followers = (profiles.where("n_shingles > 0 and id is not null").select("id", F.explode("parts").alias("part"))
+    followers = (texts.where("id is not null").mapInPandas(deal, "id long, part long")
                  .withColumn("leader", leader).where("id <> leader").select("leader", "id").distinct()
                  .join(firsts.select(F.col("first").alias("id")), "id", "left_semi"))
     followers = stored(followers, "similar-texts-groups")
@@ -132,7 +141,7 @@ def similar_documents(docs: DataFrame, percent: int = 90, size: int = 3, key: st
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingles(t) for t in batch["text"]]
+            sets = [shingles(t, size) for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"].array, "size": [len(s) for s in sets], "tokens": [s.tobytes() for s in sets]})
 
     sets = stored(texts.where(may_be_in(members)).mapInPandas(tokenize, "id long, size long, tokens binary")
@@ -158,5 +167,5 @@ def similar_documents(docs: DataFrame, percent: int = 90, size: int = 3, key: st
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     found = components(across.select("members", "others").union(within).mapInPandas(compare, "a long, b long"))
-    return (profiles.drop("parts").join(firsts, same, "left").join(found.withColumnRenamed("id", "first"), "first", "left")
+    return (profiles.join(firsts, same, "left").join(found.withColumnRenamed("id", "first"), "first", "left")
             .select(F.col("id").alias(key), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id")).alias("component_id")))
