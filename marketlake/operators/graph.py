@@ -95,8 +95,7 @@ def _block_pair_counts(heavy: DataFrame, block: int) -> DataFrame:
 
 
 def copurchase_pagerank(items: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                        max_iter: int = 300, check_every: int = 5,
-                        broadcast_nodes: int = 2_000_000) -> DataFrame:
+                        max_iter: int = 300, check_every: int = 5) -> DataFrame:
     """PageRank of products over the weighted co-purchase graph, without building its edges.
 
     The edge weight of two products is the number of baskets holding both, so the graph
@@ -120,21 +119,18 @@ def copurchase_pagerank(items: DataFrame, damping: float = 0.85, tol: float = 1e
     well over a hundred. ``q`` is scaled to sum 1 at the end. Each step is written to a
     run folder under the session's checkpoint folder and read back, which cuts the
     lineage with one job per step; every ``check_every`` steps, iteration stops once the
-    L1 change of the last step, relative to the total, is below ``tol``.
-
-    The per-product values are broadcast to the incidence rows and to the per-product
-    sums when there are at most ``broadcast_nodes`` products (their exact count is
-    known), so a step shuffles only the per-product sums; beyond that bound both joins
-    fall back to a shuffle.
+    L1 change of the last step, relative to the total, is below ``tol``; it raises an error
+    if ``max_iter`` steps are not enough. Every non-NULL product has a rank, also one that
+    only appears without an order.
     """
     spark = items.sparkSession
     inc = baskets(items)
     size = inc.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    # Checkpoints keep their partitioning: the incidence stays clustered by basket, so the
-    # per-basket sums and the join back to the incidence need no shuffle in any step.
-    inc = inc.join(size, "order_id").select("order_id", "product_id", "_size").repartition("order_id").checkpoint()
-    nodes = inc.groupBy("product_id").agg(F.sum(F.col("_size") - 1).cast("double").alias("W"),
-                                          F.count(F.lit(1)).cast("double").alias("c"))
+    inc = inc.join(size, "order_id").select("order_id", "product_id", "_size").checkpoint()
+    weights = inc.groupBy("product_id").agg(F.sum(F.col("_size") - 1).cast("double").alias("W"),
+                                            F.count(F.lit(1)).cast("double").alias("c"))
+    nodes = (items.where("product_id is not null").select("product_id").distinct()
+             .join(weights, "product_id", "left").na.fill(0.0, ["W", "c"]).checkpoint())
     links = inc.select("order_id", "product_id")
     n = nodes.count()
     if n == 0:
@@ -146,16 +142,11 @@ def copurchase_pagerank(items: DataFrame, damping: float = 0.85, tol: float = 1e
     for k in range(1, max_iter + 1):
         omega = 1.0 if k == 1 else (1.0 / (1.0 - rho2 / 2.0) if k == 2 else 1.0 / (1.0 - rho2 * omega / 4.0))
         own = F.when(F.col("W") > 0, F.col("q") / F.col("W")).otherwise(0.0)
-        # One row of five numbers per product and the count is known: a bounded broadcast,
-        # used by both joins of the step (the same exchange is reused).
-        side = F.broadcast(v) if n <= broadcast_nodes else v
-        per_basket = links.join(side, "product_id").groupBy("order_id").agg(F.sum(own).alias("S"))
+        per_basket = links.join(v, "product_id").groupBy("order_id").agg(F.sum(own).alias("S"))
         inflow = links.join(per_basket, "order_id").groupBy("product_id").agg(F.sum("S").alias("_s"))
-        step = F.lit(1.0 / n) + F.lit(damping) * (F.col("_s") - F.col("c") * own)
+        step = F.lit(1.0 / n) + F.lit(damping) * (F.coalesce("_s", F.lit(0.0)) - F.col("c") * own)
         q_new = F.lit(omega) * (step - F.col("q_prev")) + F.col("q_prev")
-        # Every product has at least one incidence row, so the inflow holds every node and
-        # an inner join keeps them all; with the broadcast it needs no shuffle of ``v``.
-        stepped = inflow.join(side, "product_id").select("product_id", "W", "c", q_new.alias("q"),
+        stepped = v.join(inflow, "product_id", "left").select("product_id", "W", "c", q_new.alias("q"),
                                                          F.col("q").alias("q_prev"))
         # Each step is written to the run's scratch folder and read back: one job per
         # step, and the next step's plan starts from those files (lineage cut).
@@ -168,5 +159,7 @@ def copurchase_pagerank(items: DataFrame, damping: float = 0.85, tol: float = 1e
             change, total = v.agg(F.sum(F.abs(F.col("q") - F.col("q_prev"))), F.sum("q")).first()
             if change <= tol * abs(total):
                 break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} steps")
     total = v.agg(F.sum("q")).scalar()
     return v.select("product_id", (F.col("q") / total).alias("rank"))

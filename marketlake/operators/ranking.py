@@ -26,6 +26,9 @@ def dense_rank_within(df: DataFrame, group_cols, value: str, descending: bool =
     group_cols = list(group_cols)
     order: Column = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     spark = df.sparkSession
+    # Sums of doubles can differ in the last digit between two runs of one plan; stored rows
+    # are the same on both sides of the join below.
+    df = df.checkpoint()
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.select(*group_cols, value).distinct()
     ranged = (values.repartitionByRange(n, *[F.col(c) for c in group_cols], order)

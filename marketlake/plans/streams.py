@@ -11,9 +11,7 @@ from marketlake.plans.changes import CDC_CURRENT_SQL
 from marketlake.session import new_run_dir
 from marketlake.sources import bronze as bz
 from marketlake.streaming import counts, land, upsert
-from marketlake.tables import read_table
-
-FEED_FILE = "order_changes.parquet"
+from marketlake.tables import read_table, table_path
 
 # Reference SQL (DuckDB) for the streams' final results.
 BRONZE_CHANGES_LAND_SQL = "SELECT * FROM order_changes"
@@ -42,7 +40,7 @@ def bronze_changes_land(spark: SparkSession, root: str) -> DataFrame:
                               dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
     gen = gens["shop_orders"]
     ckpt = bz.checkpoint_for(gen, "land")
-    _run_twice(lambda: land.cdc_land(land.change_stream(spark, root, FEED_FILE), gen, ckpt))
+    _run_twice(lambda: land.cdc_land(land.change_stream(spark, table_path(root, "order_changes")), gen, ckpt))
     changes = bz.read_bronze(spark, f"{run}/bronze", "shop_orders")
     return changes.where("change_seq <> -1")
 
@@ -51,7 +49,7 @@ def cdc_apply_stream(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the current orders table from the change stream; read the published table."""
     run = new_run_dir(spark, "cdc_apply")
     snapshot = read_table(spark, root, "shop_orders")
-    _run_twice(lambda: upsert.cdc_apply(land.change_stream(spark, root, FEED_FILE), snapshot, f"{run}/state",
+    _run_twice(lambda: upsert.cdc_apply(land.change_stream(spark, table_path(root, "order_changes")), snapshot, f"{run}/state",
                                         f"{run}/checkpoint"))
     return upsert.read_current(spark, f"{run}/state")
 
@@ -59,7 +57,7 @@ def cdc_apply_stream(spark: SparkSession, root: str) -> DataFrame:
 def status_changes_per_hour_stream(spark: SparkSession, root: str) -> DataFrame:
     """Distinct changes per capture hour and operation, maintained by a streaming aggregate."""
     run = new_run_dir(spark, "hourly_changes")
-    _run_twice(lambda: counts.status_changes_per_hour(land.change_stream(spark, root, FEED_FILE),
+    _run_twice(lambda: counts.status_changes_per_hour(land.change_stream(spark, table_path(root, "order_changes")),
                                                       f"{run}/out", f"{run}/checkpoint"))
     return counts.read_hourly_counts(spark, f"{run}/out")
 
@@ -68,6 +66,6 @@ def current_status_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Live number of current orders per status as the change stream is applied."""
     run = new_run_dir(spark, "status_counts")
     snapshot = read_table(spark, root, "shop_orders")
-    _run_twice(lambda: counts.current_status_counts(land.change_stream(spark, root, FEED_FILE), snapshot,
+    _run_twice(lambda: counts.current_status_counts(land.change_stream(spark, table_path(root, "order_changes")), snapshot,
                                                     f"{run}/state", f"{run}/counts", f"{run}/checkpoint"))
     return counts.read_status_counts(spark, f"{run}/counts")

@@ -3,6 +3,8 @@ Spark can reach (local disk, HDFS, object stores). Only metadata passes through
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file and not a folder."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the visible sub-folders of ``path`` (none if it does not exist)."""
     fs, p = _fs(spark, path)
@@ -35,13 +43,17 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; fails if it already exists (no overwrite)."""
+    """Create a small file, whole or not at all; fails if it already exists (no overwrite)."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    _, unfinished = _fs(spark, f"{p.getParent()}/_{p.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(unfinished, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(unfinished, p):
+        fs.delete(unfinished, False)
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

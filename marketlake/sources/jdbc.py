@@ -20,27 +20,19 @@ def jdbc_write(df: DataFrame, url: str, table: str, mode: str = "append", batchs
 
 
 def slice_predicates(column: str, slices: int) -> list[str]:
-    """Disjoint WHERE clauses covering every row once: NULL keys, then hash buckets.
+    """Disjoint WHERE clauses covering every row once, for keys of hexadecimal text.
 
-    Uses only portable SQL (``MOD`` of the key's length and character codes is not
-    portable, so text keys are bucketed by their first character's code point range).
+    Null and empty keys are one slice; the others are cut at evenly spaced four-digit
+    prefixes, so that UUIDs spread evenly. Any other text still falls into one slice.
     """
-    bounds = [int(i * 0x110000 / slices) for i in range(slices + 1)]
+    bounds = [f"'{i * 0x10000 // slices:04x}'" for i in range(1, slices)]
     preds = [f"{column} IS NULL OR {column} = ''"]
-    for lo, hi in zip(bounds, bounds[1:]):
-        lo_c, hi_c = _char(lo), _char(hi)
-        if hi >= 0x110000:
-            preds.append(f"{column} >= '{lo_c}'")
-        else:
-            preds.append(f"{column} >= '{lo_c}' AND {column} < '{hi_c}'")
+    for low, high in zip([None, *bounds], [*bounds, None]):
+        sides = [f"{column} >= {low}" if low else f"{column} > ''", *([f"{column} < {high}"] if high else [])]
+        preds.append(" AND ".join(sides))
     return preds
 
 
-def _char(code: int) -> str:
-    c = chr(min(code, 0x10FFFF))
-    return "''" if c == "'" else c
-
-
 def jdbc_snapshot(spark: SparkSession, url: str, tables: list[str], like: str = "%",
                   slice_column: dict | None = None, slices: int = 8,
                   properties: dict | None = None) -> dict[str, DataFrame]:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marketlake.operators.quality import check_foreign_key, check_primary_key
+from marketlake.session import new_run_dir
 from marketlake.sources.files import csv_load
 from marketlake.sources.lake import register_table, silver_write
 from marketlake.tables import SOURCE_TABLES, TableSpec
@@ -53,11 +54,14 @@ def dataset_load(spark: SparkSession, sources: dict[str, str], lake_root: str, d
             report.append((spec.name, order, None, False, None))
             continue
         parsed = csv_load(spark, sources[spec.name], spec.schema, multiline=spec.free_text)
-        path = silver_write(parsed, lake_root, spec.name)
-        typed = spark.read.schema(spec.schema).parquet(path)
+        # Keys are checked on a scratch copy, so a table that fails never reaches the lake.
+        scratch = new_run_dir(spark, f"load-{spec.name}")
+        parsed.write.parquet(scratch)
+        typed = spark.read.schema(spec.schema).parquet(scratch)
         rows = typed.count()
         violation = first_violation(typed, spec, stored)
         if violation is None:
+            path = silver_write(typed, lake_root, spec.name)
             register_table(spark, database, spec.name, path, db_location=f"{lake_root}/_catalog")
             stored[spec.name] = spark.table(f"`{database}`.`{spec.name}`")
             report.append((spec.name, order, rows, True, None))

@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.sources import bronze as bz
+from marketlake.sources import fs
 from marketlake.tables import ORDER_CHANGES, utc_instant
 
 PRODUCTION_TRIGGER = {"processingTime": "120 seconds"}
 
 
-def change_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change files under ``source_dir`` as a stream of typed change rows.
+def change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The change files at ``path``, one file or a folder of them, as a stream of typed rows.
 
     Capture times stored as zone-less UTC wall-clock values become instants.
     """
-    raw_schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema
-    reader = spark.readStream.option("pathGlobFilter", glob)
+    raw_schema = spark.read.parquet(path).schema
+    reader = spark.readStream
+    if fs.is_file(spark, path):
+        # A stream reads folders; one file is its folder with all other names left out.
+        path, name = path.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.schema(raw_schema).parquet(source_dir)
+    stream = reader.schema(raw_schema).parquet(path)
     return stream.withColumn("extracted_at", utc_instant("extracted_at", raw_schema["extracted_at"].dataType)) \
         .select(*ORDER_CHANGES.columns)
 

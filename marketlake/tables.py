@@ -121,7 +121,8 @@ def utc_instant(col_name: str, data_type: T.DataType):
     """A zone-less UTC wall-clock column as a ``timestamp`` instant; instants pass through."""
     from pyspark.sql import functions as F
     if isinstance(data_type, T.TimestampNTZType):
-        return F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col(col_name)).cast("timestamp")
+        # Time since the epoch needs no local clock, which repeats an hour when summer time ends.
+        return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', `{col_name}`))")
     return F.col(col_name).cast("timestamp")
 
 

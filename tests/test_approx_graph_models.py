@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import duckcheck
+from marketlake.operators.graph import copurchase_pagerank
 from marketlake.plans import graph, models
 
 
@@ -81,7 +82,7 @@ def test_pagerank_matches_brute_force(spark, sf001, duck):
     con = duckcheck.duck(sf001)
     b = con.execute("SELECT DISTINCT order_id, product_id FROM order_items "
                     "WHERE product_id IS NOT NULL AND order_id IS NOT NULL").fetchall()
-    nodes = sorted({p for _, p in b})
+    nodes = sorted(p for p, in con.execute("SELECT DISTINCT product_id FROM order_items WHERE product_id IS NOT NULL").fetchall())
     idx = {p: i for i, p in enumerate(nodes)}
     n = len(nodes)
     baskets = defaultdict(list)
@@ -215,3 +216,17 @@ def test_every_person_is_nearest_its_own_segment_centre(spark, sf01):
     dist = np.stack([((x - centres[k]) ** 2).sum(1) for k in keys], 1)
     nearest = np.array(keys)[dist.argmin(1)]
     assert (nearest == labels).mean() > 0.99
+
+
+def test_pagerank_keeps_products_without_an_order(spark):
+    rows = [("o1", "a"), ("o1", "b"), (None, "c"), ("o2", None)]
+    items = spark.createDataFrame(rows, "order_id string, product_id string")
+    ranks = {r.product_id: r.rank for r in copurchase_pagerank(items).collect()}
+    assert set(ranks) == {"a", "b", "c"} and abs(sum(ranks.values()) - 1) < 1e-9
+    assert ranks["c"] < ranks["a"]
+
+
+def test_pagerank_reports_ranks_that_have_not_settled(spark):
+    items = spark.createDataFrame([("o1", "a"), ("o1", "b"), ("o2", "b"), ("o2", "c")], "order_id string, product_id string")
+    with pytest.raises(RuntimeError):
+        copurchase_pagerank(items, max_iter=2)

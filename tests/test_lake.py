@@ -176,6 +176,8 @@ def test_jdbc_slices_cover_every_key_once(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     hits = [df.where(p).count() for p in slice_predicates("k", 5)]
     assert sum(hits) == len(keys)
+    ids = spark.range(2000).selectExpr("md5(cast(id as string)) AS k")
+    assert min(ids.where(p).count() for p in slice_predicates("k", 5)[1:]) > 300
 
 
 def test_added_columns_merge_without_a_schema(spark):

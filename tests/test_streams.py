@@ -13,8 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import cdc
+from marketlake.plans import streams
 from marketlake.sources import bronze as bz
+from marketlake.sources import fs
 from marketlake.streaming import counts, land, upsert
+from marketlake.tables import utc_instant
 
 SCHEMA = ("op string, extracted_at timestamp, change_seq bigint, order_id string, customer_id string, "
           "order_status string, order_purchase_timestamp date, order_approved_at date, "
@@ -66,7 +69,7 @@ def _snapshot(spark):
 
 
 def _stream(spark, folder):
-    return land.change_stream(spark, folder, "*.parquet", max_files_per_trigger=1)
+    return land.change_stream(spark, folder, max_files_per_trigger=1)
 
 
 def _finish(q):
@@ -154,3 +157,29 @@ def test_capture_times_are_utc_instants_in_any_session_zone(spark, feed):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert micros == int((T0 + dt.timedelta(hours=1)).replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+
+
+def test_a_feed_of_several_files_gives_the_same_orders(spark, sf001, tmp_path):
+    for name in ("shop_orders", "order_changes"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    whole, parts = (streams.cdc_apply_stream(spark, root) for root in (sf001, str(tmp_path)))
+    assert whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty() and not whole.isEmpty()
+
+
+def test_small_files_appear_whole_or_not_at_all(spark, tmp_path):
+    fs.write_text(spark, f"{tmp_path}/a.json", "one")
+    with pytest.raises(FileExistsError):
+        fs.write_text(spark, f"{tmp_path}/a.json", "two")
+    assert fs.read_text(spark, f"{tmp_path}/a.json") == "one"
+    assert [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == ["a.json"]
+
+
+def test_utc_times_survive_a_repeated_local_hour(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.sql("SELECT * FROM VALUES (TIMESTAMP_NTZ'2022-11-06 05:30:00'), (TIMESTAMP_NTZ'2022-11-06 06:30:00') AS t(at)")
+        seconds = [r[0] for r in times.select(utc_instant("at", times.schema["at"].dataType).cast("long")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(seconds) == [1667712600, 1667716200]
