@@ -28,6 +28,8 @@ from marketlake.llm.words import mixed, shingles
 
 #: Shingles in one block of a group.
 BLOCK_SHINGLES = 1 << 16
+#: Number of parts from which on empty ones are left out; the chance of a miss is below e ** -32.
+EMPTY_PARTS = 36
 #: Texts whose parts are passed on at once.
 DEALT_TEXTS = 1_000
 
@@ -46,6 +48,10 @@ def parts(tokens: np.ndarray, percent: int) -> np.ndarray:
 
     Sets of a and b elements that are linked differ in at most (a + b) (1 - t) / (1 + t)
     elements. With one part more than that, one part at least has no difference.
+
+    Unrelated sets agree on empty parts, so these only count where there are few parts. With
+    more, a linked pair that agrees on nothing else needs one difference in every other part,
+    which is less likely than two shingles with the same hash.
     """
     if not len(tokens):
         return np.empty(0, dtype=np.int64)
@@ -56,7 +62,8 @@ def parts(tokens: np.ndarray, percent: int) -> np.ndarray:
         edges = np.searchsorted(part, np.arange(count + 1))
         total = np.append(np.uint64(0), np.cumsum(tokens))
         label = np.arange(count, dtype=np.uint64) + np.uint64(at << 40)
-        out.append(mixed((total[edges[1:]] - total[edges[:-1]]) ^ mixed(label)))
+        found = mixed((total[edges[1:]] - total[edges[:-1]]) ^ mixed(label))
+        out.append(found[(edges[1:] > edges[:-1]) | (count < EMPTY_PARTS)])
     return np.concatenate(out).view(np.int64)
 
 
