@@ -6,6 +6,9 @@ projections to a grid cell. A query visits its own cell and the cells around it
 of the distance between its projections and the cell, which estimates where neighbours are.
 Candidates of all tables are compared exactly on the original vectors.
 
+Every query is first compared with a small sample. The k-th best score found there is a bar that
+later candidates must reach, so that cells far from a query add few rows to the merge.
+
 Cells are cut into blocks, so a crowded cell is spread over tasks and no candidate is left out.
 """
 
@@ -19,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.stored import stored
 from marketlake.llm.vectors import first_copies, in_blocks, matrix, search_blocks, usable
 
 TABLES = 3
@@ -26,6 +30,8 @@ PROJECTIONS = 3
 CELL_WIDTH = 1.0
 PROBES = 42
 REACH = 2
+#: Vectors that every query meets first; with 64 components in double precision, 2 MB.
+SAMPLE_ROWS = 4096
 
 
 def _projected(vectors: np.ndarray, lift: np.ndarray, table: int) -> np.ndarray:
@@ -67,6 +73,26 @@ def _cells(vector: str, largest: float | None = None) -> Column:
     return F.explode(cells(vector))
 
 
+def _best_of_sample(rows: DataFrame, k: int) -> Column:
+    """The k best matches of ``vec_id`` and ``vector`` in a sample of ``rows``, best first."""
+    sample: dict[int, dict[int, list[float]]] = {}
+    for row in rows.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vector").limit(SAMPLE_ROWS).collect():
+        sample.setdefault(len(row["vector"]), {}).setdefault(row["vec_id"], row["vector"])
+    known = {size: (np.array(list(found)), np.array(list(found.values()), dtype=float)) for size, found in sample.items()}
+
+    @F.pandas_udf("array<struct<vec_id: long, score: double>>")
+    def matches(ids: pd.Series, vectors: pd.Series) -> pd.Series:
+        out = []
+        for own, vector in zip(ids, vectors):
+            others, right = known.get(len(vector), (np.empty(0, dtype=int), np.empty((0, len(vector)))))
+            score = (np.asarray(vector, dtype=float) * right).sum(axis=1)
+            order = np.lexsort((others, -score))
+            order = order[others[order] != own][:k]
+            out.append([{"vec_id": i, "score": s} for i, s in zip(others[order].tolist(), score[order].tolist())])
+        return pd.Series(out, index=ids.index, dtype=object)
+    return matches("vec_id", "vector")
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id",
             vector: str = "embedding") -> DataFrame:
     """The k nearest found of every row that ``is_query`` selects, among all other rows.
@@ -83,8 +109,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     largest = rows.agg(F.max(norm)).first()[0] or 1.0
     candidates = (first_copies(rows.drop("asks"), k, "vec_id", "vector")
                   .withColumn("cell", _cells("vector", largest)))
-    queries = rows.where("asks").drop("asks").withColumn("cell", _cells("vector"))
-    pairs = (in_blocks(queries, ["cell"], "vec_id", ["vec_id", "vector"]).withColumnRenamed("rows", "queries")
+    queries = stored(rows.where("asks").drop("asks").withColumn("first", _best_of_sample(rows, k)), "vector-queries")
+    bar = F.when(F.size("first") == k, F.element_at("first", -1)["score"]).otherwise(float("-inf"))
+    asking = queries.select("vec_id", "vector", bar.alias("bar"), _cells("vector").alias("cell"))
+    pairs = (in_blocks(asking, ["cell"], "vec_id", ["vec_id", "vector", "bar"]).withColumnRenamed("rows", "queries")
              .join(in_blocks(candidates, ["cell"], "vec_id", ["vec_id", "vector"]).withColumnRenamed("rows", "candidates"), "cell"))
 
     def compare(asked: pa.Array, given: pa.Array) -> tuple[np.ndarray, ...]:
@@ -92,9 +120,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
         left, right = matrix(asked.field("vector")), matrix(given.field("vector"))
         rough = left @ right.T
         rough[ids[:, None] == others] = -np.inf
-        limit = np.partition(rough, -min(k, len(others)), axis=1)[:, -min(k, len(others))]
+        limit = np.maximum(np.partition(rough, -min(k, len(others)), axis=1)[:, -min(k, len(others))],
+                           asked.field("bar").to_numpy(zero_copy_only=False))
         slack = 1e-12 * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max()
         i, j = np.nonzero((rough >= (limit - slack)[:, None]) & (rough > -np.inf))
         return ids[i], others[j], (left[i] * right[j]).sum(axis=1)
 
-    return search_blocks(pairs, compare, k, "double")
+    first = queries.select(F.col("vec_id").alias("query_id"), F.inline("first"))
+    return search_blocks(pairs, compare, k, "double", first)

@@ -61,11 +61,12 @@ def best(query: np.ndarray, found: np.ndarray, score: np.ndarray, k: int) -> tup
 
 
 def search_blocks(pairs: DataFrame, compare: Callable[[pa.Array, pa.Array], tuple[np.ndarray, ...]], k: int,
-                  score_type: str) -> DataFrame:
+                  score_type: str, known: DataFrame | None = None) -> DataFrame:
     """Top-k list of every query over pairs of a block of ``queries`` and one of ``candidates``.
 
     ``compare`` returns query ids, candidate ids and scores of one pair of blocks. Each task
-    keeps the best k of every query it has met, so only short lists are shuffled.
+    keeps the best k of every query it has met, so only short lists are shuffled. ``known``
+    holds matches found before, as ``query_id``, ``vec_id`` and ``score``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -81,6 +82,7 @@ def search_blocks(pairs: DataFrame, compare: Callable[[pa.Array, pa.Array], tupl
             names = ["query_id", "vec_id", "score"]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in best(*map(np.concatenate, zip(*held)), k)], names)
 
-    found = pairs.select("queries", "candidates").mapInArrow(run, f"query_id long, vec_id long, score {score_type}").distinct()
+    found = pairs.select("queries", "candidates").mapInArrow(run, f"query_id long, vec_id long, score {score_type}")
+    found = (found if known is None else found.union(known)).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -175,7 +175,9 @@ def test_exact_search(vectors):
     assert {r["query_id"] for r in found} == set(expected)
 
 
-def test_near_vectors_recall(vectors):
+def test_near_vectors_recall(vectors, monkeypatch):
+    # A sample this small leaves the search to the cells.
+    monkeypatch.setattr(near_vectors, "SAMPLE_ROWS", 32)
     rows, frame = vectors
     found = near_vectors.nearest(frame, F.col("vec_id") % 20 == 0).collect()
     expected = best(rows, 20, 20, lambda m: m)
