@@ -17,63 +17,37 @@ def baskets(items: DataFrame) -> DataFrame:
         .select("order_id", "product_id").distinct()
 
 
-def basket_pairs(items: DataFrame, min_orders: int = 5, heavy_size: int = 1000) -> DataFrame:
+def basket_pairs(items: DataFrame, min_orders: int = 5, block: int = 1000) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders.
 
-    A pair can only be frequent if both products are, so baskets are first cut to
-    products in at least ``min_orders`` baskets (exact pruning, not sampling). Baskets
-    that keep at most ``heavy_size`` products are *light*: they are self-joined on the
-    order, so one basket yields at most ``heavy_size**2 / 2`` pairs in one task. The pairs
-    of *heavy* baskets are never listed when fewer than ``min_orders`` heavy baskets exist
-    (the usual case: a handful of giant orders): a pair then gains at most that many
-    orders from them, so it can only be frequent if it already occurs in enough light
-    baskets, and only those candidate pairs are looked up in the heavy baskets. With
-    ``min_orders`` or more heavy baskets their pairs are counted block by block: each
-    basket's products are hashed into blocks of about ``heavy_size``, and every pair of
-    blocks is joined in its own task, so no task holds more than a few blocks' pairs.
-    The result is exact in every case.
+    A pair can only be frequent if both products are, so baskets are first cut to products
+    in at least ``min_orders`` baskets. The ``min_orders - 1`` largest baskets are set
+    aside: they alone cannot make a pair frequent, so every frequent pair also occurs in
+    another basket. The pairs of all other baskets are counted in blocks of about ``block``
+    products, and those pairs are then looked up in the baskets set aside. A few giant
+    orders are thus never paired within, and the result is exact.
     """
     b = baskets(items)
     frequent = b.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
     kept = b.join(frequent.select("product_id"), "product_id", "left_semi")
     sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_m"))
-    # The pruned basket rows with their basket size are written once to a run folder under
-    # the checkpoint folder: every later step (the heavy-basket count, both join sides)
-    # reads them back instead of repeating the scan and the pruning.
+    # Written once: both the largest baskets and the others are read from here.
     path = new_run_dir(items.sparkSession, "basket-pairs")
     kept.join(sizes, "order_id").write.mode("errorifexists").parquet(path)
     kept = items.sparkSession.read.schema("order_id string, product_id string, _m bigint").parquet(path)
-    light = kept.where(F.col("_m") <= heavy_size).select("order_id", "product_id")
-    heavy = kept.where(F.col("_m") > heavy_size).select("order_id", "product_id", "_m")
-    counts = _pair_counts(light)
-    n_heavy = heavy.select("order_id").distinct().count()
-    if n_heavy == 0:
-        total = counts
-    elif n_heavy < min_orders:
-        candidates = counts.where(F.col("orders") >= min_orders - n_heavy)
-        side_a = heavy.select("order_id", F.col("product_id").alias("product_a"))
-        side_b = heavy.select("order_id", F.col("product_id").alias("product_b"))
-        shared = (candidates.select("product_a", "product_b").join(side_a, "product_a")
-                  .join(side_b, ["order_id", "product_b"], "left_semi")
-                  .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_h")))
-        total = candidates.join(shared, ["product_a", "product_b"], "left").select(
-            "product_a", "product_b", (F.col("orders") + F.coalesce(F.col("_h"), F.lit(0))).alias("orders"))
-    else:
-        total = (counts.unionByName(_block_pair_counts(heavy, heavy_size))
-                 .groupBy("product_a", "product_b").agg(F.sum("orders").alias("orders")))
-    return total.where(F.col("orders") >= min_orders)
-
-
-def _pair_counts(basket_rows: DataFrame) -> DataFrame:
-    """Baskets holding each unordered pair, by self-joining (order_id, product_id) rows."""
-    left = basket_rows.select("order_id", F.col("product_id").alias("product_a"))
-    right = basket_rows.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = left.join(right, "order_id").where(F.col("product_a") < F.col("product_b"))
-    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    largest = (kept.groupBy("order_id").agg(F.max("_m").alias("_m")).orderBy(F.desc("_m"), "order_id")
+               .limit(min_orders - 1).select("order_id"))
+    counts = _block_pair_counts(kept.join(largest, "order_id", "left_anti"), block)
+    inside = kept.join(largest, "order_id", "left_semi").groupBy("product_id").agg(F.collect_set("order_id").alias("_in"))
+    total = (counts.join(inside.toDF("product_a", "_in_a"), "product_a", "left")
+             .join(inside.toDF("product_b", "_in_b"), "product_b", "left"))
+    shared = F.coalesce(F.array_size(F.array_intersect("_in_a", "_in_b")), F.lit(0))
+    return (total.select("product_a", "product_b", (F.col("orders") + shared).alias("orders"))
+            .where(F.col("orders") >= min_orders))
 
 
-def _block_pair_counts(heavy: DataFrame, block: int) -> DataFrame:
-    """Pair counts of large baskets, one join key per (basket, block pair).
+def _block_pair_counts(kept: DataFrame, block: int) -> DataFrame:
+    """Baskets holding each unordered pair, with one join key per (basket, block pair).
 
     A basket of ``m`` products gets ``ceil(m / block)`` hash blocks; each row is copied
     once per block, keyed by the (lower, higher) block pair it belongs to. Under a key of
@@ -81,7 +55,7 @@ def _block_pair_counts(heavy: DataFrame, block: int) -> DataFrame:
     pairs within it, so each pair of a basket is counted exactly once.
     """
     nb = F.ceil(F.col("_m") / F.lit(block)).cast("int")
-    rows = heavy.select("order_id", "product_id", F.pmod(F.xxhash64("product_id"), nb).cast("int").alias("_blk"),
+    rows = kept.select("order_id", "product_id", F.pmod(F.xxhash64("product_id"), nb).cast("int").alias("_blk"),
                         F.explode(F.sequence(F.lit(0), nb - 1)).alias("_other"))
     keyed = rows.select("order_id", "product_id", "_blk", F.least("_blk", "_other").alias("_k1"),
                         F.greatest("_blk", "_other").alias("_k2"))

@@ -8,7 +8,7 @@ input is shuffled at most once on its way into the mart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OBT_COLUMNS = [
@@ -147,7 +147,7 @@ def order_review_score_from_obt(obt: DataFrame) -> DataFrame:
     return obt.groupBy("order_id").agg(F.avg("review_score").alias("order_score"))
 
 
-def seller_drilldown(obt: DataFrame, seller_id: str) -> DataFrame:
+def seller_drilldown(obt: DataFrame, seller_id: str | Column) -> DataFrame:
     """Restrict the wide table, and so any report on it, to one seller."""
     return obt.where(F.col("seller_id") == F.lit(seller_id))
 

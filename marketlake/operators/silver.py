@@ -70,11 +70,6 @@ def fold_city(df: DataFrame, col: str, dst: str | None = None) -> DataFrame:
     return df.withColumn(dst or col, fold_accents(col))
 
 
-def fold_accents_in(df: DataFrame, cols) -> DataFrame:
-    """Fold accented Latin letters in several text columns at once, in place."""
-    return df.withColumns({c: fold_accents(c) for c in cols})
-
-
 def row_key(df: DataFrame, name: str = "order_item_id") -> DataFrame:
     """Add a unique, repeatable text id to every row of a keyless table.
 
@@ -82,17 +77,14 @@ def row_key(df: DataFrame, name: str = "order_item_id") -> DataFrame:
     ``hash(row, 1) .. hash(row, k)``: the same ``k`` ids on every run, whatever the
     partitioning. The rows are counted per distinct value (partial aggregation first,
     so repeated rows never crowd one task), then each distinct row is re-expanded ``k``
-    times. Large groups are expanded in chunks of ``ROW_KEY_CHUNK`` ids spread over
-    tasks, so even a group holding a third of the table is not produced by one task.
+    times, in chunks of at most ``ROW_KEY_CHUNK`` ids that are spread over tasks, so even a
+    group holding a third of the table is not produced by one task.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     chunks = counted.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / ROW_KEY_CHUNK).cast("int"))))
-    big = chunks.where(F.col("_copies") > ROW_KEY_CHUNK)
-    small = chunks.where(F.col("_copies") <= ROW_KEY_CHUNK)
-    # Only chunks of big groups are worth a shuffle; small groups expand where they are.
-    spread = big.repartition(F.col("_chunk"), *[F.col(c) for c in cols]).unionByName(small)
+    spread = chunks.repartition(F.col("_chunk"), *[F.col(c) for c in cols])
     lo = F.col("_chunk") * ROW_KEY_CHUNK + 1
     hi = F.least(F.col("_copies").cast("long"), (F.col("_chunk") + 1).cast("long") * ROW_KEY_CHUNK)
     expanded = spread.withColumn("_n", F.explode(F.sequence(lo.cast("long"), hi)))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import cdc
-from marketlake.operators.silver import partition_date
+from marketlake.operators.pipeline import SILVER_PARTITIONS
+from marketlake.operators.silver import partition_date, purchase_month
+from marketlake.session import lake_root
+from marketlake.sources.lake import external_scan, materialize_table
 from marketlake.tables import read_table
 
 # Reference SQL (DuckDB): latest version per order, snapshot first, then drop deletes.
@@ -55,8 +58,11 @@ def cdc_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Current orders after the change feed, with their purchase date."""
-    return partition_date(cdc_current(spark, root))
+    """Store current orders after the change feed in silver, by purchase month, and read them."""
+    orders = partition_date(cdc_current(spark, root))
+    materialize_table(spark, purchase_month(orders), f"{lake_root(spark, 'silver_orders')}/silver", "silver", "shop_orders",
+                      SILVER_PARTITIONS["shop_orders"])
+    return external_scan(spark, "silver", "shop_orders").select(*orders.columns)
 
 
 def change_log_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marketlake.frames import union_all
 from marketlake.operators import quality as q
 from marketlake.operators.silver import row_key
+from marketlake.session import lake_root
+from marketlake.sources.lake import external_scan, materialize_table
 from marketlake.tables import SOURCE_TABLES, read_table
 
 CHECK_UNIQUE_SQL = """
@@ -108,5 +110,7 @@ def _silver_standin(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The twenty declared silver checks, failures per rule."""
-    return q.quality_report(_silver_standin(spark, root), q.silver_rules())
+    """Store the failures of each of the twenty declared silver checks in gold, and read them."""
+    report = q.quality_report(_silver_standin(spark, root), q.silver_rules())
+    materialize_table(spark, report, f"{lake_root(spark, 'quality_report')}/gold", "gold", "quality_report")
+    return external_scan(spark, "gold", "quality_report")

@@ -1,8 +1,8 @@
 """Jobs that move data through the lake: bronze copies, silver refinement, catalog,
 ad hoc SQL, exports, staging views and the end-to-end refresh.
 
-Each job writes into a fresh run folder under the session's shared checkpoint folder
-(``spark.checkpoint.dir``) and reads back what it stored.
+Jobs that fill the lake write under ``spark.marketlake.lake.root``; where it is unset, and for
+all other jobs, a fresh run folder under ``spark.checkpoint.dir`` takes what they store.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from marketlake.frames import union_all
 from marketlake.operators import pipeline
 from marketlake.plans import mart as mart_jobs
 from marketlake.plans.changes import CDC_CURRENT_SQL
-from marketlake.session import new_run_dir
+from marketlake.session import lake_root, new_run_dir
 from marketlake.sources import bronze as bz
 from marketlake.sources import files
 from marketlake.sources.lake import adhoc_sql as run_sql
@@ -58,7 +58,7 @@ def _row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def _landed_lake(spark: SparkSession, root: str, purpose: str) -> tuple[str, str, str]:
     """Snapshot the sources plus the change feed into bronze; returns (run, bronze, silver) roots."""
-    run = new_run_dir(spark, purpose)
+    run = lake_root(spark, purpose)
     bronze_root, silver_root = f"{run}/bronze", f"{run}/silver"
     pipeline.land_sources(spark, _source_tables(spark, root), read_table(spark, root, "order_changes"),
                           bronze_root, _now())

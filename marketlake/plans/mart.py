@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import mart, reports, staging
 from marketlake.plans.base import Staged, silver_items_standin, silver_orders_standin
+from marketlake.session import lake_root
+from marketlake.sources.lake import external_scan, materialize_table
 from marketlake.tables import read_table
 
 # ---------------------------------------------------------------- reference SQL
@@ -280,8 +282,9 @@ def summarized_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_obt(spark: SparkSession, root: str) -> DataFrame:
-    """The wide orders table (gold mart), review and payment fan-out kept."""
-    return Staged(spark, root).obt()
+    """Rebuild the wide orders table in gold, review and payment fan-out kept, and read it."""
+    materialize_table(spark, Staged(spark, root).obt(), f"{lake_root(spark, 'orders_obt')}/gold", "gold", "orders_obt")
+    return external_scan(spark, "gold", "orders_obt")
 
 
 def obt_item_grain(spark: SparkSession, root: str) -> DataFrame:
@@ -296,13 +299,9 @@ def order_review_score(spark: SparkSession, root: str) -> DataFrame:
 
 def seller_drilldown(spark: SparkSession, root: str, seller_id: str | None = None) -> DataFrame:
     """The wide table restricted to one seller (default: the one with the most item lines)."""
-    s = Staged(spark, root)
-    obt = s.obt()
-    if seller_id is not None:
-        return mart.seller_drilldown(obt, seller_id)
-    # The chosen seller is a one-row frame joined in, so the choice stays distributed.
-    busiest = mart.busiest_seller(read_table(spark, root, "order_items"))
-    return obt.join(busiest, "seller_id", "left_semi").select(*mart.OBT_COLUMNS)
+    # A subquery's value is a plain filter, which the planner moves below the joins.
+    chosen = F.lit(seller_id) if seller_id else mart.busiest_seller(read_table(spark, root, "order_items")).scalar()
+    return mart.seller_drilldown(Staged(spark, root).obt(), chosen)
 
 
 # ---------------------------------------------------------------- reports

@@ -25,6 +25,10 @@ DEFAULT_CONF = {
 }
 
 
+#: Setting that names the folder of a lasting lake.
+LAKE_ROOT = "spark.marketlake.lake.root"
+
+
 def build_session(master: str = "local[8]", app_name: str = "marketlake",
                   shuffle_partitions: int | None = 8, extra: dict | None = None) -> SparkSession:
     """Create (or return) a session with adaptive execution, UTC time and no web UI."""
@@ -55,6 +59,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def lake_root(spark: SparkSession, purpose: str) -> str:
+    """Folder of the lake's layers: the setting ``spark.marketlake.lake.root``, or a fresh
+    run folder where it is unset, so that trial runs never touch a lasting lake."""
+    return (spark.conf.get(LAKE_ROOT, None) or new_run_dir(spark, purpose)).rstrip("/")
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder under the shared checkpoint root for one run of a job."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

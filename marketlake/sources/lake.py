@@ -157,7 +157,8 @@ def materialize_view(spark: SparkSession, name: str, sql: str) -> str:
     return name
 
 
-def materialize_table(spark: SparkSession, df: DataFrame, layer_root: str, database: str, table: str) -> str:
+def materialize_table(spark: SparkSession, df: DataFrame, layer_root: str, database: str, table: str,
+                      partition_by=()) -> str:
     """Rebuild a model in full as a stored table: a new version, then the catalog moves to it."""
-    path = silver_write(df, layer_root, table)
-    return register_table(spark, database, table, path, db_location=f"{layer_root}/_catalog")
+    path = silver_write(df, layer_root, table, partition_by)
+    return register_table(spark, database, table, path, partition_by, db_location=f"{layer_root}/_catalog")

@@ -131,15 +131,16 @@ def _brute_pairs(rows, min_orders):
     return {k: v for k, v in counts.items() if v >= min_orders}
 
 
-@pytest.mark.parametrize("heavy_size,big_orders,min_orders", [
-    (100, 3, 3),   # no basket is heavy
-    (6, 2, 3),     # fewer heavy baskets than min_orders: candidate lookup
-    (6, 5, 3),     # enough heavy baskets to count their pairs block by block
-    (2, 4, 2),     # many small blocks per heavy basket
+@pytest.mark.parametrize("block,big_orders,min_orders", [
+    (100, 3, 3),   # every basket is one block
+    (6, 2, 3),     # all big baskets are set aside
+    (6, 5, 3),     # some big baskets are paired block by block
+    (2, 4, 2),     # many small blocks per big basket
+    (6, 2, 1),     # no basket is set aside
 ])
-def test_basket_pairs_with_heavy_baskets_match_brute_force(spark, heavy_size, big_orders, min_orders):
+def test_basket_pairs_with_heavy_baskets_match_brute_force(spark, block, big_orders, min_orders):
     from marketlake.operators.graph import basket_pairs
-    rng = np.random.default_rng(7 + heavy_size + big_orders)
+    rng = np.random.default_rng(7 + block + big_orders)
     products = [f"p{i:02d}" for i in range(20)]
     rows = []
     for o in range(60):
@@ -150,7 +151,7 @@ def test_basket_pairs_with_heavy_baskets_match_brute_force(spark, heavy_size, bi
             rows.append((f"big{o}", str(p)))
     rows += [("o1", None), (None, "p01"), ("o2", rows[5][1]), rows[0], rows[0]]
     items = spark.createDataFrame(rows, "order_id string, product_id string")
-    got = {(r.product_a, r.product_b): r.orders for r in basket_pairs(items, min_orders, heavy_size).collect()}
+    got = {(r.product_a, r.product_b): r.orders for r in basket_pairs(items, min_orders, block).collect()}
     assert got == _brute_pairs(rows, min_orders)
 
 
@@ -164,18 +165,14 @@ def test_few_heavy_baskets_are_never_paired(spark, monkeypatch):
     rows += [(f"{tag}{j}", xs[i]) for tag in ("s", "t") for j in range(6) for i in range(5 * j, 5 * j + 5)]
     items = spark.createDataFrame(rows, "order_id string, product_id string")
     paired_sizes = []
-    real_pairs = g._pair_counts
+    real_pairs = g._block_pair_counts
 
-    def light_only(basket_rows):
-        paired_sizes.extend(r.n for r in basket_rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).collect())
-        return real_pairs(basket_rows)
+    def observed(kept, block):
+        paired_sizes.extend(r.n for r in kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).collect())
+        return real_pairs(kept, block)
 
-    def no_blocks(*_):
-        raise AssertionError("heavy baskets were paired")
-
-    monkeypatch.setattr(g, "_pair_counts", light_only)
-    monkeypatch.setattr(g, "_block_pair_counts", no_blocks)
-    got = {(r.product_a, r.product_b): r.orders for r in g.basket_pairs(items, 4, heavy_size=10).collect()}
+    monkeypatch.setattr(g, "_block_pair_counts", observed)
+    got = {(r.product_a, r.product_b): r.orders for r in g.basket_pairs(items, 4, block=10).collect()}
     expected = _brute_pairs(rows, 4)
     assert got == expected and expected[("a", "b")] == 7 and expected[("x00", "x01")] == 4
     assert len(expected) == 1 + 6 * 10

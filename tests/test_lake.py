@@ -206,3 +206,21 @@ def test_adhoc_sql_reaches_bronze_and_silver(spark, sf001):
     out = jobs.adhoc_sql(spark, sf001)
     assert out.agg(F.sum("current_orders")).first()[0] == spark.table("silver.shop_orders").count()
     assert out.agg(F.sum("bronze_rows")).first()[0] >= spark.table("silver.shop_orders").count()
+
+
+def test_stored_results_are_tables_of_a_lasting_lake(spark, sf001, tmp_path):
+    from marketlake.plans import changes, checks, mart
+    from marketlake.plans.lake import lake_refresh
+    spark.conf.set("spark.marketlake.lake.root", str(tmp_path))
+    try:
+        for job, layer, table in ((mart.orders_obt, "gold", "orders_obt"), (checks.quality_report, "gold", "quality_report"),
+                                  (changes.silver_orders, "silver", "shop_orders")):
+            first = job(spark, sf001).count()
+            assert job(spark, sf001).count() == spark.table(f"{layer}.{table}").count() == first > 0
+            assert len(list((tmp_path / layer / table).glob("version-*"))) == 2
+        assert list((tmp_path / "silver" / "shop_orders").glob("version-*/purchase_month=*"))
+        first = {r.stage: r.rows for r in lake_refresh(spark, sf001).collect()}
+        assert {r.stage: r.rows for r in lake_refresh(spark, sf001).collect()} == first
+        assert str(tmp_path) in spark.table("gold.orders_obt").inputFiles()[0]
+    finally:
+        spark.conf.unset("spark.marketlake.lake.root")

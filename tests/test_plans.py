@@ -96,3 +96,11 @@ def test_delivery_sla_groups_per_order_on_the_join_partitioning(spark, sf001):
     # shuffle per seller: the per-(order, seller) aggregation adds none.
     assert text.count("Exchange hashpartitioning") == 3, text
     assert "IsNotNull(order_estimated_delivery_date)" in text
+
+
+def test_busiest_seller_is_filtered_below_the_joins(spark, sf001):
+    from marketlake.plans import mart as jobs
+    plan = jobs.seller_drilldown(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    depth = {name: min(len(line) - len(line.lstrip(" :+-")) for line in plan.splitlines() if name in line)
+             for name in ("scalar-subquery", "Join")}
+    assert depth["scalar-subquery"] > depth["Join"]
