@@ -39,7 +39,7 @@ def bronze_changes_land(spark: SparkSession, root: str) -> DataFrame:
     gens = bz.bronze_snapshot(spark, {"shop_orders": read_table(spark, root, "shop_orders")}, f"{run}/bronze",
                               dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
     gen = gens["shop_orders"]
-    ckpt = bz.checkpoint_for(gen, "land")
+    ckpt = bz.landing_checkpoint(gen)
     _run_twice(lambda: land.cdc_land(land.change_stream(spark, table_path(root, "order_changes")), gen, ckpt))
     changes = bz.read_bronze(spark, f"{run}/bronze", "shop_orders")
     return changes.where("change_seq <> -1")

@@ -169,13 +169,16 @@ def bronze_append_batch(spark: SparkSession, df: DataFrame, gen_dir: str, batch_
 
     The batch is written to a private staging folder and moved into place only when
     complete, so a batch replayed after a restart finds its folder and adds nothing,
-    and a crash mid-write leaves nothing a reader would pick up.
+    and a crash mid-write leaves nothing a reader would pick up. Where a store moves folders
+    file by file, a stop can leave part of a batch in place; a retry first moves it aside.
     """
     target = f"{gen_dir}/batch-{batch_id:012d}"
     if fs.exists(spark, f"{target}/_SUCCESS"):
         return False
     staging = f"{gen_dir}/_staging/batch-{batch_id:012d}-{uuid.uuid4().hex}"
     bronze_write(df, staging, "data", max_rows)
+    if fs.exists(spark, target) and not fs.rename(spark, target, f"{staging}/unfinished"):
+        raise RuntimeError(f"could not move the unfinished {target} aside")
     if not fs.rename(spark, f"{staging}/data", target):
         raise RuntimeError(f"could not publish bronze batch {target}")
     return True
@@ -186,6 +189,13 @@ def checkpoint_for(gen_dir: str, stream_name: str) -> str:
     return f"{gen_dir}/_checkpoints/{stream_name}"
 
 
+def landing_checkpoint(gen_dir: str) -> str:
+    """Checkpoint folder of the stream that lands changes, shared by all generations of a table.
+
+    After a reload, landing so goes on with new changes; older ones are in the snapshot."""
+    return f"{gen_dir.rsplit('/', 1)[0]}/_checkpoints/land"
+
+
 def read_bronze(spark: SparkSession, bronze_root: str, table: str, schema: T.StructType | None = None) -> DataFrame:
     """All rows of a table's current generation: its snapshot and every landed batch."""
     gen = current_generation(spark, f"{bronze_root}/{table}")
@@ -195,7 +205,7 @@ def read_bronze(spark: SparkSession, bronze_root: str, table: str, schema: T.Str
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(f"{gen}/{SNAPSHOT_BATCH}", *[f"{gen}/{b}" for b in fs.list_dirs(spark, gen)
-                                                      if b.startswith("batch-")])
+                                                      if b.startswith("batch-") and fs.exists(spark, f"{gen}/{b}/_SUCCESS")])
 
 
 def drift_scan(spark: SparkSession, paths, schema: T.StructType | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from marketlake.plans import streams
 from marketlake.sources import bronze as bz
 from marketlake.sources import fs
 from marketlake.streaming import counts, land, upsert
-from marketlake.tables import utc_instant
+from marketlake.tables import read_table, utc_instant
 
 SCHEMA = ("op string, extracted_at timestamp, change_seq bigint, order_id string, customer_id string, "
           "order_status string, order_purchase_timestamp date, order_approved_at date, "
@@ -183,3 +183,29 @@ def test_utc_times_survive_a_repeated_local_hour(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert sorted(seconds) == [1667712600, 1667716200]
+
+
+def test_part_of_a_batch_is_not_read_and_its_retry_adds_nothing_twice(spark, sf001, tmp_path):
+    orders = {"shop_orders": read_table(spark, sf001, "shop_orders").limit(5)}
+    changes = read_table(spark, sf001, "order_changes").limit(40).coalesce(1)
+    gen = bz.bronze_snapshot(spark, orders, str(tmp_path), dt.datetime(2018, 1, 1))["shop_orders"]
+    bz.bronze_write(changes, gen, "batch-000000000000")
+    (tmp_path / "shop_orders" / gen.rsplit("/", 1)[1] / "batch-000000000000" / "_SUCCESS").unlink()
+    assert bz.read_bronze(spark, str(tmp_path), "shop_orders").count() == 5
+    assert bz.bronze_append_batch(spark, changes, gen, 0)
+    assert not bz.bronze_append_batch(spark, changes, gen, 0)
+    assert bz.read_bronze(spark, str(tmp_path), "shop_orders").count() == 45
+
+
+def test_landing_after_a_reload_brings_no_old_changes_back(spark, sf001, tmp_path):
+    orders = {"shop_orders": read_table(spark, sf001, "shop_orders").limit(5)}
+    changes = read_table(spark, sf001, "order_changes")
+    feed, bronze = str(tmp_path / "feed"), str(tmp_path / "bronze")
+    changes.limit(40).write.parquet(feed)
+    for day, landed in ((1, 40), (2, 0)):
+        gen = bz.bronze_snapshot(spark, orders, bronze, dt.datetime(2018, 1, day))["shop_orders"]
+        _finish(land.cdc_land(land.change_stream(spark, feed), gen, bz.landing_checkpoint(gen)))
+        assert bz.read_bronze(spark, bronze, "shop_orders").count() == 5 + landed
+    changes.limit(3).write.mode("append").parquet(feed)
+    _finish(land.cdc_land(land.change_stream(spark, feed), gen, bz.landing_checkpoint(gen)))
+    assert bz.read_bronze(spark, bronze, "shop_orders").count() == 8
