@@ -1,9 +1,10 @@
 """Personal data in texts: exact patterns, and a bootstrapped search for identifiers they miss.
 
-Emails, IP addresses, card numbers and phone numbers are found by their form. They seed the
-search: the words around them become lexical patterns ("call _ now"), each scored by the
-share of its instances that are known identifiers. Instances of a pattern that is nearly
-always personal data are identifiers too, and help to score patterns in the next round.
+Emails, IP addresses, card numbers and phone numbers are found by their form. Each of them,
+taken whole, seeds the search: the words around it become lexical patterns ("call _ now"),
+scored by the share of their instances that are known identifiers. Instances of a pattern that
+is nearly always personal data are identifiers too, whatever they look like ("name at host dot
+com"), and help to score patterns in the next round.
 
 Everything is DataFrame expressions. Regular expressions match possessively from the start of
 a run only, so their time grows with the length of a text and not with its square.
@@ -27,32 +28,37 @@ FORMS = {
 }
 #: Sign without which a text cannot hold the kind.
 SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-#: A word with a digit: what an identifier without a known form looks like.
-WORD = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-CONTEXT_CHARS = 40
+#: Words that an identifier between two words of context can have: spelt-out addresses are long.
+MOST_WORDS = 12
+#: A word and the space before it; words with digits that follow each other count as one.
+WORD = rf"\s*+([^\s0-9]*+[0-9]\S*+(?:\x20[^\s0-9]*+[0-9]\S*+){{0,{MOST_WORDS - 1}}}+|\S++)"
+#: Known identifiers are rewritten in private-use characters, of which each kind has its own.
+PLAIN = "".join(map(chr, range(32, 127)))
+SIGNED = {kind: "".join(chr(0xE000 + 256 * i + ord(c)) for c in PLAIN) for i, kind in enumerate(FORMS)}
+ANY_SIGN = r"[\x{E000}-\x{E3FF}]"
+#: The open side of a pattern; no word is a blank. An empty word is the edge of the text.
+OPEN = " "
+#: Digits that a word needs to be judged by one word beside it.
 LEAST_DIGITS = 6
 ROUNDS = 2
 LEAST_KNOWN = 5
 LEAST_SHARE = 0.9
 SPAN = "array<struct<start:int,end:int,value:string>>"
+KINDS = "array<struct<kind:string,start:int,end:int>>"
 
 
 def _located(text: Column, form: str) -> Column:
-    """Matches with code point positions, and the text right before and after each."""
+    """Matches with code point positions."""
     # One pair in an array: inside the lambda both lists are values and not computed again.
     once = F.array(F.struct(F.split(text, form, -1).alias("between"), F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("found")))
     parts = F.get(F.transform(once, lambda pair: F.transform(pair["found"], lambda value, i: F.struct(
-        F.length(F.get(pair["between"], i)).alias("skip"), value.alias("value"),
-        F.right(F.get(pair["between"], i), F.lit(CONTEXT_CHARS)).alias("before"),
-        F.left(F.get(pair["between"], i + 1), F.lit(CONTEXT_CHARS)).alias("after")))), 0)
-    zero = F.struct(F.lit(0).alias("at"), F.expr(
-        "cast(array() as array<struct<start:int,end:int,value:string,before:string,after:string>>)").alias("out"))
+        F.length(F.get(pair["between"], i)).alias("skip"), value.alias("value")))), 0)
+    zero = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"))
 
     def place(state: Column, part: Column) -> Column:
         start = state["at"] + part["skip"]
         end = start + F.length(part["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"),
-                        part["before"].alias("before"), part["after"].alias("after"))
+        span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
 
     return F.aggregate(parts, zero, place, lambda state: state["out"])
@@ -78,32 +84,95 @@ def known_spans(text: Column, kind: str) -> Column:
     return F.when(possible, plain).otherwise(F.array().cast(SPAN))
 
 
-def _contexts(word: Column) -> Column:
-    """Lexical patterns of a word: the word before it, the word after it, and both."""
-    left = F.lower(F.regexp_extract(word["before"], r"(?<!\S)(\S++)\s*+$", 1))
-    right = F.lower(F.regexp_extract(word["after"], r"^\s*+(\S++)", 1))
-    both = F.array(F.concat(left, F.lit(" _")), F.concat(F.lit("_ "), right), F.concat_ws(" _ ", left, right))
-    return F.filter(both, lambda p: ~F.startswith(p, F.lit(" _")) & ~F.endswith(p, F.lit("_ ")))
+def _signed(text: Column) -> Column:
+    """The text with each known identifier as one word in the signs of its kind, as long as before."""
+    own = F.regexp_replace(text, ANY_SIGN, "?")
 
+    def places(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(SIGNED[kind]).alias("signs")))
 
-def discover(found: DataFrame) -> DataFrame:
-    """Words that patterns learned from known identifiers give away: row, start, end, kind."""
-    overlapping = F.coalesce(*[F.when(F.exists(kind, lambda s: (s["start"] < F.col("word.end")) & (s["end"] > F.col("word.start"))), kind)
-                               for kind in FORMS])
-    words = stored(found.select("row", *FORMS, F.explode("words").alias("word")).select(
-        "row", "word.start", "word.end", "word.value", _contexts(F.col("word")).alias("patterns"), overlapping.alias("seed")), "personal-data-words")
-    kinds = words.withColumn("kind", F.col("seed"))
+    spans = F.array_sort(F.concat(*map(places, FORMS)))
+    zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(state: Column, span: Column) -> Column:
+        start, end = F.greatest(state["at"], span["start"]), F.greatest(state["at"], span["end"])
+        value = F.call_function("translate", F.substring(text, start + 1, end - start), F.lit(PLAIN), span["signs"])
+        return F.struct(end.alias("at"), F.concat(state["out"], F.substring(own, state["at"] + 1, start - state["at"]), value).alias("out"))
+
+    return F.when(F.size(spans) == 0, own).otherwise(
+        F.aggregate(spans, zero, step, lambda s: F.concat(s["out"], F.substring(own, s["at"] + 1, F.length(own)))))
+
+
+def _places(texts: DataFrame) -> DataFrame:
+    """Every word of every text: row, its number ``at``, and ``near``, the words from the one before it on."""
+    words = F.concat(F.array(F.lit("")), F.regexp_extract_all(F.lower("signed"), F.lit(WORD), F.lit(1)), F.array(F.lit("")))
+    # One list in an array: inside the lambda it is a value and not computed again.
+    near = F.get(F.transform(F.array(words), lambda all_words: F.transform(all_words, lambda _, i: F.struct(
+        i.alias("at"), F.slice(all_words, i + 1, F.lit(MOST_WORDS + 2)).alias("near")))), 0)
+    return texts.select("row", F.explode(near).alias("place")).select("row", "place.*").where(F.size("near") > 2)
+
+
+def _patterns(known: DataFrame) -> DataFrame:
+    """Contexts of enough different identifiers, with the number and the kind of most of them."""
+    around = F.array(F.struct("left", F.lit(OPEN).alias("right")), F.struct(F.lit(OPEN).alias("left"), "right"), F.struct("left", "right"))
+    worded = F.filter(around, lambda p: (F.trim(p["left"]) != "") | (F.trim(p["right"]) != ""))
+    each = known.select(F.explode(worded).alias("pattern"), "value", "kind").distinct()
+    most = F.greatest(*FORMS)
+    return (each.groupBy("pattern").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in FORMS]).where(most >= LEAST_KNOWN)
+            .select("pattern.*", most.alias("known"), F.coalesce(*[F.when(F.col(k) == most, k) for k in FORMS]).alias("kind")))
+
+
+def _instances(places: DataFrame, patterns: DataFrame) -> DataFrame:
+    """What stands in the gap of each pattern wherever it occurs, with the words around it.
+
+    Between two words this is all up to the nearest right one, of any form. A single word does
+    not tell where a phrase ends, so beside it only known identifiers and words with digits count.
+    """
+    keyed = patterns.select(F.struct("left", "right").alias("pattern"), "known", "kind", (F.col("left") != OPEN).alias("leads"),
+                            F.when(F.col("left") != OPEN, F.col("left")).otherwise(F.col("right")).alias("word"))
+    sides = F.array(F.struct(F.lit(True).alias("leads"), F.get("near", F.lit(0)).alias("word")),
+                    F.struct(F.lit(False).alias("leads"), F.get("near", F.lit(2)).alias("word")))
+    closed = (F.col("pattern.left") != OPEN) & (F.col("pattern.right") != OPEN)
+    size = F.when(closed, F.array_position(F.slice("near", 3, MOST_WORDS), F.col("pattern.right"))).otherwise(1).cast("int")
+    # Few contexts surround enough identifiers, so they go to every task and no word is shuffled.
+    return (places.select("*", F.explode(sides).alias("side")).select("row", "at", "near", "side.*")
+            .join(F.broadcast(keyed), ["leads", "word"]).withColumn("size", size).where("size > 0")
+            .select("row", "at", "size", "pattern", "known", "kind", F.array_join(F.slice("near", F.lit(2), F.col("size")), " ").alias("value"),
+                    F.get("near", F.lit(0)).alias("left"), F.get("near", F.col("size") + 1).alias("right"))
+            .where(F.when(closed, (F.col("size") == 1) | ~F.regexp_like("value", F.lit(ANY_SIGN)))
+                   .otherwise(F.regexp_like("value", F.lit(rf"{ANY_SIGN}|(?:[0-9][^0-9]*+){{{LEAST_DIGITS}}}")))))
+
+
+def discover(texts: DataFrame) -> DataFrame:
+    """What patterns learned from known identifiers give away: row, and ``added`` spans with their kind."""
+    places = _places(texts)
+    kind = F.coalesce(*[F.when(F.regexp_like("value", F.lit(f"[{signs[0]}-{signs[-1]}]")), k) for k, signs in SIGNED.items()])
+    near = [F.get("near", F.lit(i)).alias(name) for i, name in enumerate(("left", "value", "right"))]
+    seeds = stored(_places(texts.where(F.regexp_like("signed", F.lit(ANY_SIGN)))).select(*near).withColumn("kind", kind)
+                   .where("kind is not null").distinct(), "personal-data-seeds")
+    known, given = seeds, None
     for _ in range(ROUNDS):
-        edges = kinds.select(F.explode("patterns").alias("pattern"), "value", "kind").distinct()
-        counts = edges.groupBy("pattern").agg(F.count("*").alias("all"), *[F.count_if(F.col("kind") == k).alias(k) for k in FORMS])
-        most = F.greatest(*FORMS)
-        trusted = (counts.where((most >= LEAST_KNOWN) & (most >= LEAST_SHARE * F.col("all")))
-                   .select("pattern", F.coalesce(*[F.when(F.col(k) == most, k) for k in FORMS]).alias("given"), (most / F.col("all")).alias("share")))
-        promoted = (kinds.where("kind is null").select("row", "start", F.explode("patterns").alias("pattern"))
-                    .join(trusted, "pattern").groupBy("row", "start").agg(F.max_by("given", F.struct("share", "given")).alias("given")))
-        kinds = (kinds.join(promoted, ["row", "start"], "left")
-                 .withColumn("kind", F.coalesce("kind", "given")).drop("given"))
-    return kinds.where("seed is null and kind is not null").select("row", "start", "end", "kind")
+        patterns = stored(_patterns(known), "personal-data-patterns")
+        if patterns.isEmpty():
+            break
+        found = (_instances(places, patterns).select("pattern", "known", "kind", F.xxhash64("value").alias("value")).distinct()
+                 .groupBy("pattern", "known", "kind").agg(F.count("*").alias("all")))
+        trusted = stored(found.where(F.col("known") >= LEAST_SHARE * F.col("all")).select("pattern.*", "known", "kind"), "personal-data-trusted")
+        if trusted.isEmpty():
+            break
+        best = F.max_by(F.struct("size", "kind", "value", "left", "right"), F.struct("size", "known", "kind"))
+        given = stored(_instances(places, trusted).where(~F.regexp_like("value", F.lit(ANY_SIGN)) & F.regexp_like("value", F.lit(r"[\p{L}\p{N}]")))
+                       .groupBy("row", "at").agg(best.alias("best")).select("row", "at", "best.*"), "personal-data-given")
+        known = seeds.unionByName(given.select(*seeds.columns))
+    if given is None:
+        return texts.select("row", F.array().cast(KINDS).alias("added")).limit(0)
+    pieces = F.regexp_extract_all("signed", F.lit(WORD), F.lit(0))
+    before, value = F.array_join(F.slice("pieces", F.lit(1), F.col("at")), ""), F.array_join(F.slice("pieces", F.col("at") + 1, F.col("size")), "")
+    start = F.length(before) + F.length(value) - F.length(F.regexp_replace(value, r"^\s++", ""))
+    end = F.length(before) + F.length(F.regexp_replace(value, r"(?<![.,;:!?])[.,;:!?]++$", ""))
+    return (texts.join(given, "row").withColumn("pieces", pieces)
+            .select("row", F.struct("kind", start.alias("start"), end.alias("end")).alias("span"))
+            .groupBy("row").agg(F.collect_list("span").alias("added")))
 
 
 def find(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id",), spans: str = "found",
@@ -116,14 +185,13 @@ def find(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id",),
     exclusive. A null text counts as empty. Repeated rows are searched each by itself.
     """
     words = F.coalesce(F.col(text), F.lit(""))
-    candidates = F.when(F.regexp_like(words, F.lit("[0-9]")), F.filter(
-        _located(words, WORD), lambda w: F.length(_digits(w["value"])) >= LEAST_DIGITS))
-    located = stored(docs.select(F.struct(*keep).alias("kept"), F.monotonically_increasing_id().alias("row"),
-                                 *[known_spans(words, k).alias(k) for k in FORMS], candidates.alias("words")), "personal-data")
-    added = discover(located).groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
+    spotted = docs.select(F.struct(*keep).alias("kept"), F.monotonically_increasing_id().alias("row"), words.alias("words"),
+                          *[known_spans(words, k).alias(k) for k in FORMS])
+    located = stored(spotted.withColumn("signed", _signed(F.col("words"))).drop("words"), "personal-data")
+    added = discover(located.select("row", "signed"))
 
     def labelled(kind: str) -> Column:
-        new = F.filter(F.coalesce("added", F.array().cast("array<struct<kind:string,start:int,end:int>>")), lambda s: s["kind"] == kind)
+        new = F.filter(F.coalesce("added", F.array().cast(KINDS)), lambda s: s["kind"] == kind)
         return F.array_sort(F.concat(with_kind(kind), new))
 
     return (located.join(added, "row", "left").withColumn("all", F.concat(*map(labelled, FORMS)))

@@ -148,6 +148,17 @@ def test_personal_data(spark):
     assert found[52]["clean"] is None
 
 
+def test_personal_data_of_any_form(spark):
+    """All identifiers here are made up for the test."""
+    texts = [*(f"Write to user{i}@mail.example.com for details" for i in range(20)), "Write to jane at host dot com for details",
+             *(f"ring +44 20 7946 09{i} today" for i in range(10, 40)), "ring 020 7946 0958 today", "words for details and a ring today"]
+    found = personal_data.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), keep=("doc_id", "text"))
+    clean = {r["doc_id"]: r["clean"] for r in found.select("doc_id", personal_data.redact(F.col("text"), F.col("found")).alias("clean")).collect()}
+    assert clean[20] == "Write to [email] for details"
+    assert clean[51] == "ring [phone] today"
+    assert clean[52] == texts[52]
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     draw = np.random.default_rng(2)
