@@ -52,11 +52,11 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Documents sampled so that large sources, languages and topics weigh less than they do."""
+    """As many tokens as there are, with less of large sources, languages and topics and more of small ones."""
     docs = _table(spark, root, "documents")
     topic = mixing.topic(F.col("text"))
     sample = mixing.mix(docs.withColumn("topic", topic), {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col("topic")},
-                        mixing.words(F.col("text")))
+                        mixing.words(F.col("text")), budget=1.0)
     return sample.select("doc_id", "source", "lang", "topic", "probability")
 
 

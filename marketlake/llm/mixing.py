@@ -1,9 +1,10 @@
 """Mixing sources to target weights by iterative proportional fitting.
 
 Documents fall into cells of source, language and topic. Raking scales the cells' token
-weights until the totals of each margin meet its targets; documents are then drawn with
-probabilities in proportion to their cell's weight, so the expected tokens of the sample have
-the wanted shares of sources, languages and topics at once.
+weights until the totals of each margin meet its targets; documents are then drawn in
+proportion to their cell's weight, so the expected tokens of the sample have the wanted shares
+of sources, languages and topics at once. With a token budget, documents of rare cells are
+repeated where the others would have to be thinned.
 """
 
 from __future__ import annotations
@@ -66,13 +67,17 @@ def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str | None, float]],
 
 
 def mix(docs: DataFrame, margins: Mapping[str, Column], tokens: Column, power: float = 0.9,
-        targets: Mapping[str, Mapping[str | None, float]] | None = None, key: str = "doc_id") -> DataFrame:
+        targets: Mapping[str, Mapping[str | None, float]] | None = None, key: str = "doc_id",
+        budget: float | None = None) -> DataFrame:
     """Sample of ``docs`` whose tokens have the target share of every category of every margin.
 
     ``margins`` names an expression for each margin. Its target shares are in ``targets``, or
     else its present shares raised to ``power``. Returns the sampled rows with the columns of
-    ``docs`` and ``probability``; the heaviest cell is kept whole. The draw depends on ``key``
-    only, so that repeated rows stay or go together. Null is a category of its own; an empty
+    ``docs`` and ``probability``. ``budget`` is the expected size of the sample, as a multiple of
+    the tokens in ``docs``; ``probability`` is then the expected number of copies of a row, and
+    above 1 rows are repeated. Without a budget no row is repeated: the heaviest cell is kept
+    whole and sets the rate of all others. The draw depends on ``key`` only, so that repeated
+    rows stay or go together. Null is a category of its own; an empty
     table stays empty. More than a million combinations of categories raise an error.
     """
     names = [f"_{name}" for name in margins]
@@ -89,10 +94,14 @@ def mix(docs: DataFrame, margins: Mapping[str, Column], tokens: Column, power: f
         wanted[column] = (targets or {}).get(name) or tempered(
             {None if pd.isna(k) else k: v for k, v in totals.items()}, power)
     factor = rake(cells, wanted)
-    cells["probability"] = factor / factor.max()
+    weight = cells["tokens"].to_numpy()
+    cells["probability"] = factor / factor.max() if budget is None else budget * factor * weight.sum() / (weight * factor).sum()
     shares = docs.sparkSession.createDataFrame(
         list(cells[[*names, "probability"]].itertuples(index=False, name=None)),
         rows.select(*names).withColumn("probability", F.lit(0.0)).schema)
     draw = F.pmod(F.xxhash64(F.lit("mix"), key), F.lit(1 << 40)) / (1 << 40)
     same = [rows[n].eqNullSafe(shares[n]) for n in names]
-    return rows.join(shares, same).where(draw < F.col("probability")).select(*(rows[c] for c in docs.columns if c != "probability"), "probability")
+    whole = F.floor("probability")
+    copies = (whole + F.when(draw < F.col("probability") - whole, 1).otherwise(0)).cast("int")
+    return (rows.join(shares, same).where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+            .select(*(rows[c] for c in docs.columns if c != "probability"), "probability"))

@@ -58,6 +58,16 @@ def test_sample_has_the_target_shares(spark):
     assert counts["small"] == 2000 and abs(counts["large"] - 2000) < 200
 
 
+def test_a_stray_document_does_not_thin_the_others(spark, tmp_path):
+    docs = spark.range(5_001).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20).alias("text"), F.lit("en").alias("lang"),
+                                     F.when(F.col("id") == 5_000, "stray").otherwise("usual").alias("source"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    counts = {r["source"]: (r["rows"], r["ids"]) for r in jobs.mixed_documents(spark, str(tmp_path)).groupBy("source")
+              .agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")).collect()}
+    assert counts["usual"][0] == counts["usual"][1] > 4_900
+    assert counts["stray"][0] in (2, 3) and counts["stray"][1] == 1
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_odd_and_empty_tables(spark, odd, tmp_path, job):
     job(spark, odd).write.format("noop").mode("overwrite").save()
