@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.vectors import BLOCK_ROWS, first_copies, matrix, search_blocks, usable
+from marketlake.llm.vectors import BLOCK_ROWS, first_copies, kth_best, matrix, search_blocks, usable
 
 PIVOTS = 16
 #: Candidates that a query evaluates before it compares bounds again.
@@ -38,17 +38,24 @@ def search_block(ids: np.ndarray, left: np.ndarray, to_left: np.ndarray, others:
                  to_right: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Candidates of one block that belong to its best k of each query, ties at the end included."""
     bounds = _upper_bounds(left, right, to_left, to_right)
+    repeated = len(np.unique(others)) < len(others)
+
+    def least_of_best(scores: np.ndarray, found: np.ndarray) -> int:
+        """Score that k different ids reach, or the lowest number if there are fewer."""
+        if len(scores) < k or repeated and len(np.unique(found)) < k:
+            return np.iinfo(np.int64).min
+        return kth_best(scores[None, :], found, k)[0] if repeated else np.partition(scores, -k)[-k]
+
     out = []
     for i, query in enumerate(ids):
         order = np.argsort(-bounds[i], kind="stable")
         order = order[others[order] != query]
         scores = np.empty(0, dtype=np.int64)
         while len(scores) < len(order):
-            if len(scores) >= k and np.partition(scores, -k)[-k] > bounds[i, order[len(scores)]]:
+            if least_of_best(scores, others[order[:len(scores)]]) > bounds[i, order[len(scores)]]:
                 break
             scores = np.concatenate([scores, right[order[len(scores):len(scores) + STEP]] @ left[i]])
-        least = np.partition(scores, -k)[-k] if len(scores) > k else np.iinfo(np.int64).min
-        keep = np.flatnonzero(scores >= least)
+        keep = np.flatnonzero(scores >= least_of_best(scores, others[order[:len(scores)]]))
         out.append((np.full(len(keep), query), others[order[keep]], scores[keep]))
     return tuple(map(np.concatenate, zip(*out)))
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.stored import stored
-from marketlake.llm.vectors import first_copies, in_blocks, matrix, search_blocks, usable
+from marketlake.llm.vectors import first_copies, in_blocks, kth_best, matrix, search_blocks, usable
 
 TABLES = 3
 PROJECTIONS = 3
@@ -120,8 +120,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
         left, right = matrix(asked.field("vector")), matrix(given.field("vector"))
         rough = left @ right.T
         rough[ids[:, None] == others] = -np.inf
-        limit = np.maximum(np.partition(rough, -min(k, len(others)), axis=1)[:, -min(k, len(others))],
-                           asked.field("bar").to_numpy(zero_copy_only=False))
+        limit = np.maximum(kth_best(rough, others, k), asked.field("bar").to_numpy(zero_copy_only=False))
         slack = 1e-12 * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max()
         i, j = np.nonzero((rough >= (limit - slack)[:, None]) & (rough > -np.inf))
         return ids[i], others[j], (left[i] * right[j]).sum(axis=1)

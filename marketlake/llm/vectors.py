@@ -22,13 +22,27 @@ def usable(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
 
 
 def first_copies(vectors: DataFrame, k: int, key: str, vector: str) -> DataFrame:
-    """Of identical vectors, the ``k + 1`` with the smallest ids.
+    """Of identical vectors, the ``k + 1`` with the smallest ids, each id once.
 
     A top-k list breaks ties by id, so no other copy can be in any query's list, whatever
     the number of copies; one more than k, because a query may be among them.
     """
     order = Window.partitionBy(vector).orderBy(key)
-    return vectors.withColumn("_copy", F.row_number().over(order)).where(F.col("_copy") <= k + 1).drop("_copy")
+    copies = vectors.select(key, vector).withColumn("_copy", F.dense_rank().over(order)).where(F.col("_copy") <= k + 1)
+    return copies.select(key, vector).distinct()
+
+
+def kth_best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The k-th highest score of each row over different ids of the columns; the lowest of fewer than k.
+
+    An id with several vectors counts once, with its best score.
+    """
+    order = np.argsort(ids, kind="stable")
+    first = np.flatnonzero(np.diff(ids[order], prepend=ids[order[0]] - 1))
+    if len(first) < len(ids):
+        scores = np.maximum.reduceat(scores[:, order], first, axis=1)
+    k = min(k, scores.shape[1])
+    return np.partition(scores, -k, axis=1)[:, -k]
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], spread_by: str, columns: Sequence[str]) -> DataFrame:

@@ -195,3 +195,18 @@ def test_near_vectors_recall(vectors, monkeypatch):
     pairs = {(r["query_id"], r["vec_id"]) for r in found}
     assert {q for q, _ in pairs} == set(expected)
     assert len(pairs & {(q, v) for q, near in expected.items() for v, _ in near}) >= 0.9 * 20 * len(expected)
+
+
+def test_repeated_vector_rows_fill_no_list(vectors):
+    rows, frame = vectors
+    # Every row twice, and one id with many vectors that are close to all others of its direction.
+    many = [(5, [x * (1 + i / 100) for x in rows[100][1]]) for i in range(30)]
+    twice = frame.union(frame).union(frame.sparkSession.createDataFrame(many, frame.schema))
+    for search, k, step in ((exact_search.exact_top_k, 5, 50), (near_vectors.nearest, 20, 20)):
+        found = search(twice, F.col("vec_id") % step == 0, k=k).groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).collect()
+        assert {r["n"] for r in found} == {k}
+    whole = {i: np.floor(256 * np.array(v)) for i, v in rows}
+    scores = {i: v @ whole[100] for i, v in whole.items() if i not in (5, 100)}
+    scores[5] = max(np.floor(256 * np.array(v)) @ whole[100] for v in [rows[5][1], *(v for _, v in many)])
+    found = exact_search.exact_top_k(twice, F.col("vec_id") == 100).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == sorted(scores, key=lambda i: (-scores[i], i))[:5]
