@@ -6,8 +6,8 @@ Witten-Bell weights, so a context counts as much as it has been seen. A URL with
 judged by the difference of its two log-likelihoods per character against a threshold that
 separates the ruled URLs best.
 
-Contexts are hashed into a fixed number of buckets, so the models have the same size for any
-number of URLs. Counting and scoring run in Spark tasks over all URLs.
+Every context has its own counts. The models hold the contexts that occur, so they grow with the
+variety of the URLs. Counting and scoring run in Spark tasks over all URLs.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
 ORDER = 4
-CONTEXT_BITS = 14
 SYMBOLS = 64
 #: Cells of the histogram of scores from which the threshold is taken.
 SCORE_CELLS = 2_000
@@ -68,32 +67,46 @@ def _cells(urls: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     data = [u.encode("ascii", "replace") + b"\n" for u in urls]
     sizes = np.array([len(d) for d in data])
-    codes = _SYMBOLS[np.frombuffer((b"\r" * ORDER).join([b"", *data]), dtype=np.uint8)].astype(np.uint32)
+    codes = _SYMBOLS[np.frombuffer((b"\r" * ORDER).join([b"", *data]), dtype=np.uint8)].astype(np.int64)
     starts = np.cumsum(sizes + ORDER) - sizes
-    context, cells = np.zeros(len(codes), dtype=np.uint32), []
+    context, cells = np.zeros(len(codes), dtype=np.int64), []
     for order in range(ORDER + 1):
         if order:
-            context[order:] = context[order:] * np.uint32(0x01000193) + codes[:-order] + np.uint32(1)
-        bucket = ((context + np.uint32(order)) * np.uint32(0x9E3779B1)) >> np.uint32(32 - CONTEXT_BITS)
-        cells.append(bucket * np.uint32(SYMBOLS) + codes)
+            context[order:] += codes[:-order] * SYMBOLS ** (order - 1)
+        cells.append((order * SYMBOLS ** ORDER + context) * SYMBOLS + codes)
     return np.stack(cells), starts, sizes
 
 
-def _log_likelihood(counts: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Log-probability of each character, lower orders filling what higher ones have not seen."""
-    total, kinds = counts.sum(axis=1), (counts > 0).sum(axis=1)
-    flat, chance = counts.ravel(), np.full(cells.shape[1], 1 / SYMBOLS)
-    for row in cells:
-        context = row // SYMBOLS
-        seen, new = total[context], kinds[context]
-        chance = np.where(seen > 0, (flat[row] + new * chance) / np.maximum(seen + new, 1), chance)
-    return np.log(chance)
+class Counts:
+    """How often each character followed each context."""
+
+    def __init__(self, cells: np.ndarray, counts: np.ndarray):
+        order = np.argsort(cells)
+        self.cells, self.counts = cells[order], counts[order]
+        self.contexts, first = np.unique(self.cells // SYMBOLS, return_index=True)
+        self.totals, self.kinds = np.add.reduceat(self.counts, first), np.diff(first, append=len(cells))
+
+    def log_likelihood(self, cells: np.ndarray) -> np.ndarray:
+        """Log-probability of each character, lower orders filling what higher ones have not seen."""
+        chance = np.full(cells.shape[1], 1 / SYMBOLS)
+        for row in cells:
+            wanted, back = np.unique(row, return_inverse=True)
+            count = _looked_up(self.cells, self.counts, wanted)[back]
+            seen, new = (_looked_up(self.contexts, values, wanted // SYMBOLS)[back] for values in (self.totals, self.kinds))
+            chance = np.where(seen > 0, (count + new * chance) / np.maximum(seen + new, 1), chance)
+        return np.log(chance)
+
+
+def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Values of the wanted keys, 0 for those that are not among the sorted ``keys``."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
 
 
 class UrlModel:
     """Two character models and the threshold between them."""
 
-    def __init__(self, counts: dict[str, np.ndarray], threshold: float = 0.0):
+    def __init__(self, counts: dict[str, Counts], threshold: float = 0.0):
         self.counts, self.threshold = counts, threshold
 
     def score(self, urls: Sequence[str]) -> np.ndarray:
@@ -101,7 +114,7 @@ class UrlModel:
         if not len(urls):
             return np.empty(0)
         cells, starts, sizes = _cells(urls)
-        ratio = _log_likelihood(self.counts[ALLOW], cells) - _log_likelihood(self.counts[BLOCK], cells)
+        ratio = self.counts[ALLOW].log_likelihood(cells) - self.counts[BLOCK].log_likelihood(cells)
         total = np.concatenate([[0], np.cumsum(ratio)])
         return (total[starts + sizes] - total[starts]) / sizes
 
@@ -114,24 +127,17 @@ def train(ruled: DataFrame) -> UrlModel | None:
     fold = F.pmod(F.xxhash64("address"), F.lit(5))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = {v: np.zeros(SYMBOLS << CONTEXT_BITS, dtype=np.int64) for v in (ALLOW, BLOCK)}
         for batch in batches:
             for verdict, urls in batch.groupby("verdict")["address"]:
                 cells, starts, sizes = _cells(list(urls))
                 inside = np.ones(cells.shape[1], dtype=bool)
                 inside[(starts[:, None] - np.arange(1, ORDER + 1)).ravel()] = False
-                totals[verdict] += np.bincount(cells[:, inside].ravel(), minlength=len(totals[verdict]))
-        for verdict, total in totals.items():
-            used = np.flatnonzero(total)
-            yield pd.DataFrame({"verdict": verdict, "cell": used, "n": total[used]})
+                used, n = np.unique(cells[:, inside], return_counts=True)
+                yield pd.DataFrame({"verdict": verdict, "cell": used, "n": n})
 
-    counted = (ruled.where(fold != 0).select("address", "verdict").mapInPandas(count, "verdict string, cell int, n long")
+    counted = (ruled.where(fold != 0).select("address", "verdict").mapInPandas(count, "verdict string, cell long, n long")
                .groupBy("verdict", "cell").agg(F.sum("n").alias("n")).toPandas())
-    counts = {}
-    for verdict, cells in counted.groupby("verdict"):
-        counts[verdict] = np.zeros(SYMBOLS << CONTEXT_BITS, dtype=np.float32)
-        counts[verdict][cells["cell"]] = cells["n"]
-        counts[verdict] = counts[verdict].reshape(-1, SYMBOLS)
+    counts = {verdict: Counts(cells["cell"].to_numpy(), cells["n"].to_numpy()) for verdict, cells in counted.groupby("verdict")}
     if len(counts) < 2:
         return None
     cell = F.floor((F.col("score") + SCORE_SPAN) * SCORE_CELLS / (2 * SCORE_SPAN))

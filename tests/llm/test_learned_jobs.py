@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,14 @@ def test_url_rules_and_model(spark):
     assert [found[i]["verdict"] for i in (127, 128)] == ["block", "allow"]
 
 
+def test_url_contexts_keep_apart():
+    draw = np.random.default_rng(1)
+    urls = ["".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz"), 40)) for _ in range(2_000)]
+    cells, starts, sizes = url_filter._cells(urls)
+    found = {int(c) // url_filter.SYMBOLS for start in starts for c in cells[4, start + 4:start + 41]}
+    assert len(found) == len({url[i:i + 4] for url in urls for i in range(37)}) > 50_000
+
+
 def test_raking_meets_all_margins():
     cells = pd.DataFrame({"a": ["x", "x", "y", "y"], "b": ["p", "q", "p", None], "tokens": [70.0, 10.0, 15.0, 5.0]})
     factor = mixing.rake(cells, {"a": {"x": 0.5, "y": 0.5}, "b": {"p": 0.6, "q": 0.2, None: 0.2}})
