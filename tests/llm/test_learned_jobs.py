@@ -93,3 +93,13 @@ def test_pipeline_stages(spark, odd):
     assert 0 < docs.count() < source.count()
     assert docs.where(F.contains("text", F.lit("@mail"))).count() == 0
     assert corpus_pipeline.run(spark, odd).count() > 0
+
+
+def test_pipeline_keeps_unlabelled_and_unique_documents(spark):
+    text = " ".join(f"word{i}" for i in range(50))
+    rows = [(1, text), (2, text + " more"), (2, "a text that no other document has"), (3, text), (3, text), (4, "12 !"), (5, "twice"), (5, "twice")]
+    docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id long, text string, lang string")
+    lettered = corpus_pipeline.known_language(spark, docs, "")
+    assert lettered.count() == len(rows) - 1
+    found = sorted((r["doc_id"], r["text"]) for r in corpus_pipeline.without_near_copies(spark, lettered, "").collect())
+    assert found == [(1, text), (2, "a text that no other document has"), (5, "twice")]
