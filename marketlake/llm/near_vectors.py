@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product: multiprobe hashing with p-stable projections.
 
-Vectors are scaled into the unit ball and lifted onto the unit sphere by one more component;
-there the largest inner product is the smallest distance. Each table rounds a few Gaussian
+Vectors of similar norm form a range, so that a few long vectors do not press all others together.
+Each range is scaled into the unit ball and lifted onto the unit sphere by one more component;
+there the largest inner product is the smallest distance. Queries visit every range. Each table rounds a few Gaussian
 projections to a grid cell. A query visits its own cell and the cells around it in the order
 of the distance between its projections and the cell, which estimates where neighbours are.
 Candidates of all tables are compared exactly on the original vectors.
@@ -30,6 +31,8 @@ PROJECTIONS = 3
 CELL_WIDTH = 1.0
 PROBES = 42
 REACH = 2
+#: Largest norm of a range against its smallest.
+NORM_RATIO = 1.25
 #: Vectors that every query meets first; with 64 components in double precision, 2 MB.
 SAMPLE_ROWS = 4096
 
@@ -41,36 +44,47 @@ def _projected(vectors: np.ndarray, lift: np.ndarray, table: int) -> np.ndarray:
     return (np.column_stack([vectors, lift]) @ directions + draw.uniform(0, CELL_WIDTH, PROJECTIONS)) / CELL_WIDTH
 
 
-def _keys(vectors: pd.Series, largest: float | None) -> list[list[str]]:
-    """Keys of the cells to enter (``largest`` norm given) or to visit, for each vector."""
+def _keys(vectors: pd.Series, ranges: pd.Series | None, largest: dict[tuple[int, int], float]) -> pd.Series:
+    """Keys of the cells to enter (``ranges`` given) or to visit, for each vector.
+
+    ``largest`` has the largest norm of each length of vectors and range.
+    """
     sizes = vectors.map(len)
     out = pd.Series([None] * len(vectors), index=vectors.index, dtype=object)
     steps = np.array(list(product(range(-REACH, REACH + 1), repeat=PROJECTIONS)))
     for size, group in vectors.groupby(sizes):
         rows = np.array(group.tolist(), dtype=float)
         norms = np.linalg.norm(rows, axis=1)
-        scale = norms if largest is None else np.full(len(rows), largest)
+        own_ranges = [[r for n, r in largest if n == size]] * len(rows) if ranges is None else [[r] for r in ranges[group.index]]
+        scale = norms if ranges is None else np.array([largest[size, r] for r, in own_ranges])
         lift = np.sqrt(np.maximum(1 - (norms / scale) ** 2, 0))
         keys = [[] for _ in rows]
         for table in range(TABLES):
             at = _projected(rows / scale[:, None], lift, table)
             cells = np.floor(at).astype(int)[:, None, :]
-            if largest is None:
+            if ranges is None:
                 inside = (at - cells[:, 0])[:, None, :]
                 gap = np.where(steps > 0, steps - inside, np.where(steps < 0, inside - steps - 1, 0))
                 near = np.argsort((gap ** 2).sum(axis=2), axis=1, kind="stable")[:, :PROBES]
                 cells = cells + steps[near]
-            for own, visited in zip(keys, cells.tolist()):
-                own.extend(f"{size}:{table}:{','.join(map(str, cell))}" for cell in visited)
+            for own, within, visited in zip(keys, own_ranges, cells.tolist()):
+                own.extend(f"{size}:{r}:{table}:{','.join(map(str, cell))}" for cell in visited for r in within)
         out[group.index] = pd.Series(keys, index=group.index)
     return out
 
 
-def _cells(vector: str, largest: float | None = None) -> Column:
+def _cells_to_enter(largest: dict[tuple[int, int], float]) -> Column:
+    @F.pandas_udf("array<string>")
+    def cells(vectors: pd.Series, ranges: pd.Series) -> pd.Series:
+        return _keys(vectors, ranges, largest)
+    return F.explode(cells("vector", "range"))
+
+
+def _cells_to_visit(largest: dict[tuple[int, int], float]) -> Column:
     @F.pandas_udf("array<string>")
     def cells(vectors: pd.Series) -> pd.Series:
-        return _keys(vectors, largest)
-    return F.explode(cells(vector))
+        return _keys(vectors, None, largest)
+    return F.explode(cells("vector"))
 
 
 def _best_of_sample(rows: DataFrame, k: int) -> Column:
@@ -106,12 +120,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     rows = usable(vectors.select(F.col(key).alias("vec_id"), F.col(vector).alias("vector"), is_query.alias("asks"))
                   .where("vec_id is not null"), "vector").where(F.exists("vector", lambda x: x != 0))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
-    largest = rows.agg(F.max(norm)).first()[0] or 1.0
-    candidates = (first_copies(rows.drop("asks"), k, "vec_id", "vector")
-                  .withColumn("cell", _cells("vector", largest)))
+    top = rows.agg(F.max(norm)).first()[0] or 1.0
+    in_range = F.floor(F.log(F.lit(top) / norm) / float(np.log(NORM_RATIO))).cast("int")
+    largest = {(r["size"], r["range"]): r["norm"] for r in rows.groupBy(F.size("vector").alias("size"), in_range.alias("range"))
+               .agg(F.max(norm).alias("norm")).collect()}
+    candidates = (first_copies(rows.drop("asks"), k, "vec_id", "vector").withColumn("range", in_range)
+                  .withColumn("cell", _cells_to_enter(largest)))
     queries = stored(rows.where("asks").drop("asks").withColumn("first", _best_of_sample(rows, k)), "vector-queries")
     bar = F.when(F.size("first") == k, F.element_at("first", -1)["score"]).otherwise(float("-inf"))
-    asking = queries.select("vec_id", "vector", bar.alias("bar"), _cells("vector").alias("cell"))
+    asking = queries.select("vec_id", "vector", bar.alias("bar"), _cells_to_visit(largest).alias("cell"))
     pairs = (in_blocks(asking, ["cell"], "vec_id", ["vec_id", "vector", "bar"]).withColumnRenamed("rows", "queries")
              .join(in_blocks(candidates, ["cell"], "vec_id", ["vec_id", "vector"]).withColumnRenamed("rows", "candidates"), "cell"))
 

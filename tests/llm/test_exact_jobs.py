@@ -210,3 +210,15 @@ def test_repeated_vector_rows_fill_no_list(vectors):
     scores[5] = max(np.floor(256 * np.array(v)) @ whole[100] for v in [rows[5][1], *(v for _, v in many)])
     found = exact_search.exact_top_k(twice, F.col("vec_id") == 100).orderBy("rank").collect()
     assert [r["vec_id"] for r in found] == sorted(scores, key=lambda i: (-scores[i], i))[:5]
+
+
+def test_one_long_vector_hides_no_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "SAMPLE_ROWS", 32)
+    draw = np.random.default_rng(4)
+    unit = [v / np.linalg.norm(v) for v in draw.normal(size=(2_000, 12))]
+    rows = [(i, v.tolist()) for i, v in enumerate([*unit, 1_000 * unit[0]])]
+    found = near_vectors.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0).collect()
+    listed = {(r["query_id"], r["vec_id"]) for r in found}
+    expected = {(q, v) for q, near in best(rows, 20, 20, lambda m: m).items() for v, _ in near}
+    assert len(listed & expected) >= 0.9 * len(expected)
+    assert {q for q, _ in listed} == {q for q, _ in expected} and len(listed) == len(expected)
