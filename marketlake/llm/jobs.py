@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_search, language, mixing, near_vectors, packing, personal_data, repeated_passages, section_tokens, similar_texts, url_filter
+from marketlake.llm import (exact_search, importance, language, mixing, near_vectors, packing, personal_data, periodic_runs, repeated_passages,
+                            section_tokens, shared_substrings, similar_texts, url_filter)
 from marketlake.llm.tokens import tokenizer_file
 
 #: Which domains are refused or welcome whatever their pages look like.
@@ -77,3 +78,25 @@ def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 13 words that earlier ones have."""
     return repeated_passages.remove_repeated(_table(spark, root, "documents"), size=13).drop("kept")
+
+
+def documents_without_shared_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur elsewhere too."""
+    return (shared_substrings.remove_shared(_table(spark, root, "documents"), size=400)
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts, with every document's score."""
+    return importance.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=25)
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest run, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(docs, least=12)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("before"), (-r.period).alias("lag"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(r.start, F.lit(","), r.length, F.lit(","), r.period, F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.lag")).alias("period"), F.expr("1000 * longest.length div -longest.lag").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
