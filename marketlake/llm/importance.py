@@ -14,7 +14,9 @@ gains, a vector of one number for each bucket.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -23,6 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.llm.portions import portions
 from marketlake.llm.stored import stored
 
 #: Lower-cases A-Z and turns all that is neither an ASCII letter or digit nor beyond ASCII into a blank.
@@ -40,36 +43,44 @@ def run_pattern(size: int) -> regex.Pattern:
 
 def run_hashes(text: str | None, size: int) -> tuple[int, list[int]]:
     """Number of words, and the CRC-32 of every run of one to ``size`` of them."""
-    words = (text or "").encode("utf-8", "surrogatepass").translate(_LETTERS).split()
-    hashes = []
-    for match in run_pattern(size).finditer(b" ".join(words), overlapped=True):
-        value = 0
-        for part in match.groups(b""):
-            if part:
-                value = crc32(part, value)
-                hashes.append(value)
+    words = (text or "").encode().translate(_LETTERS).split()
+    matches = run_pattern(size).finditer(b" ".join(words), overlapped=True)
+    hashes, values = [], repeat(0)
+    for missing, parts in enumerate(zip(*[match.groups(b"") for match in matches])):
+        values = list(map(crc32, parts, values))
+        hashes += values[:len(words) - missing]
     return len(words), hashes
 
 
-def scanned(text: Column, size: int, buckets: int) -> Column:
-    """``n_words`` of each text and the bucket of every run of words."""
-    @F.pandas_udf("n_words long, buckets array<int>")
-    def scan(texts: pd.Series) -> pd.DataFrame:
-        counts, found = [], []
-        for one in texts:
-            n, hashes = run_hashes(one, size)
-            counts.append(n)
-            found.append((np.array(hashes, dtype=np.int64) % buckets).astype(np.int32))
-        return pd.DataFrame({"n_words": counts, "buckets": found})
+def scanned(texts: DataFrame, size: int, buckets: int) -> DataFrame:
+    """For each ``id`` and ``text``: ``n_words``, ``n_features`` and the buckets of all runs, packed as whole numbers."""
+    packed = np.min_scalar_type(buckets - 1)
 
-    return scan(text)
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in portions(batches):
+            found = []
+            for text in rows["text"]:
+                n_words, hashes = run_hashes(text, size)
+                found.append((n_words, len(hashes), (np.array(hashes, dtype=np.int64) % buckets).astype(packed).tobytes()))
+            out = pd.DataFrame(found, columns=["n_words", "n_features", "buckets"])
+            out.insert(0, "id", rows["id"].array)
+            yield out
+
+    return texts.mapInPandas(scan, f"id {texts.schema['id'].dataType.simpleString()}, n_words long, n_features long, buckets binary")
 
 
 def bucket_counts(runs: DataFrame, buckets: int) -> np.ndarray:
     """Runs in each bucket."""
-    counts = runs.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().toPandas()
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(buckets, dtype=np.int64)
+        for batch in batches:
+            for row in batch["buckets"]:
+                total += np.bincount(np.frombuffer(row, dtype=np.min_scalar_type(buckets - 1)), minlength=buckets)
+        yield pd.DataFrame({"bucket": np.arange(buckets), "runs": total})
+
+    counts = runs.select("buckets").mapInPandas(count, "bucket int, runs long").groupBy("bucket").agg(F.sum("runs").alias("runs")).toPandas()
     total = np.zeros(buckets, dtype=np.int64)
-    total[counts["bucket"]] = counts["count"]
+    total[counts["bucket"]] = counts["runs"]
     return total
 
 
@@ -80,13 +91,14 @@ def gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
                      for s, t in zip(corpus.tolist(), target.tolist())], dtype=np.int64)
 
 
-def mean_gain(buckets: Column, gain: np.ndarray) -> Column:
-    """Mean gain of the buckets in an array, rounded down; 0 for an empty one."""
+def mean_gain(runs: Column, gain: np.ndarray) -> Column:
+    """Mean gain of packed buckets, rounded down; 0 without any."""
     @F.pandas_udf("long")
     def mean(rows: pd.Series) -> pd.Series:
-        return pd.Series([int(gain[row].sum()) // len(row) if len(row) else 0 for row in rows], dtype="int64")
+        found = (np.frombuffer(row, dtype=np.min_scalar_type(len(gain) - 1)) for row in rows)
+        return pd.Series([int(gain[row].sum()) // len(row) if len(row) else 0 for row in found], dtype="int64")
 
-    return mean(buckets)
+    return mean(runs)
 
 
 def noise(key: Column, seed: int) -> Column:
@@ -130,13 +142,10 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, least_words:
     weight 0 and no rank. Repeated rows count as often as they occur. Without any document the
     result is empty; without any target text, common runs weigh less than rare ones.
     """
-    found = scanned(F.col(text), size, buckets)
-    runs = stored(docs.select(F.col(key).alias("id"), found.alias("found")).select("id", "found.*"), "importance-runs")
-    wanted = target.select(found.alias("found")).select("found.*")
+    runs = stored(scanned(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), size, buckets), "importance-runs")
+    wanted = scanned(target.select(F.lit(None).cast("string").alias("id"), F.col(text).alias("text")), size, buckets)
     gain = gains(bucket_counts(runs, buckets), bucket_counts(wanted, buckets))
-    weight = mean_gain(F.col("buckets"), gain)
-    scored = stored(runs.select("id", "n_words", F.size("buckets").cast("long").alias("n_features"), weight.alias("weight"),
-                                noise(F.col("id"), seed).alias("noise"))
+    scored = stored(runs.select("id", "n_words", "n_features", mean_gain(F.col("buckets"), gain).alias("weight"), noise(F.col("id"), seed).alias("noise"))
                     .withColumn("score", F.col("weight") + F.col("noise")), "importance-scores")
     return (ranked(scored, F.col("n_words") >= least_words, percent)
             .select(F.col("id").alias(key), "n_features", "weight", "score", "rank"))
