@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from marketlake.frames import union_all
 from marketlake.llm.id_filter import may_be_in
 from marketlake.llm.prefix_intervals import occurs_again
+from marketlake.llm.portions import portions
 from marketlake.llm.stored import stored
 from marketlake.llm.words import mixed
 
@@ -135,10 +136,9 @@ def _compared(pieces: DataFrame, size: int) -> DataFrame:
 def repeated_strings(texts: DataFrame, size: int) -> DataFrame:
     """Stretches of starts (``row``, ``start``, ``starts``) of strings that occur more than once in ``texts``."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row, text in zip(batch["row"].tolist(), batch["text"]):
-                found = pd.DataFrame(list(pieces_of(text.encode(), size)), columns=["start", "starts", "anchor", "piece", "loops"])
-                yield found.assign(row=row)[["row", "start", "starts", "anchor", "piece", "loops"]]
+        for rows in portions(batches):
+            found = [(row, *piece) for row, text in zip(rows["row"].tolist(), rows["text"]) for piece in pieces_of(text.encode(), size)]
+            yield pd.DataFrame(found, columns=["row", "start", "starts", "anchor", "piece", "loops"])
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -149,8 +149,8 @@ def repeated_strings(texts: DataFrame, size: int) -> DataFrame:
 
     def halve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for piece in batch.itertuples():
-                yield pd.DataFrame(_halves(piece, size))
+            for begin in range(0, len(batch), 100):
+                yield pd.DataFrame([part for piece in batch.iloc[begin:begin + 100].itertuples() for part in _halves(piece, size)])
 
     long_enough = texts.where(F.octet_length("text") >= size)
     pieces = stored(long_enough.mapInPandas(cut, "row long, start long, starts long, anchor long, piece binary, loops boolean"), "substring-pieces")
