@@ -40,7 +40,10 @@ ANY_SIGN = r"[\x{E000}-\x{E3FF}]"
 OPEN = " "
 #: Digits that a word needs to be judged by one word beside it.
 LEAST_DIGITS = 6
-ROUNDS = 2
+#: Patterns are tried on one text in so many first.
+FIRST_PART = 16
+#: Rows that may be sent to every task: patterns are short, so this is some tens of MB.
+SENT_ROWS = 1 << 18
 LEAST_KNOWN = 5
 LEAST_SHARE = 0.9
 SPAN = "array<struct<start:int,end:int,value:string>>"
@@ -103,13 +106,31 @@ def _signed(text: Column) -> Column:
         F.aggregate(spans, zero, step, lambda s: F.concat(s["out"], F.substring(own, s["at"] + 1, F.length(own)))))
 
 
-def _places(texts: DataFrame) -> DataFrame:
+def _words(texts: DataFrame) -> DataFrame:
+    """Lower-case words of every text between two empty ones, which are its edges."""
+    return texts.select("row", F.concat(F.array(F.lit("")), F.regexp_extract_all(F.lower("signed"), F.lit(WORD), F.lit(1)), F.array(F.lit(""))).alias("words"))
+
+
+def _triples(words: DataFrame) -> DataFrame:
+    """Every word with its neighbours."""
+    around = F.transform("words", lambda word, i: F.struct(word.alias("left"), F.get("words", i + 1).alias("value"), F.get("words", i + 2).alias("right")))
+    return words.select(F.explode(around).alias("place")).select("place.*").where("right is not null")
+
+
+def _stretches(words: DataFrame) -> DataFrame:
     """Every word of every text: row, its number ``at``, and ``near``, the words from the one before it on."""
-    words = F.concat(F.array(F.lit("")), F.regexp_extract_all(F.lower("signed"), F.lit(WORD), F.lit(1)), F.array(F.lit("")))
-    # One list in an array: inside the lambda it is a value and not computed again.
-    near = F.get(F.transform(F.array(words), lambda all_words: F.transform(all_words, lambda _, i: F.struct(
-        i.alias("at"), F.slice(all_words, i + 1, F.lit(MOST_WORDS + 2)).alias("near")))), 0)
-    return texts.select("row", F.explode(near).alias("place")).select("row", "place.*").where(F.size("near") > 2)
+    near = F.transform("words", lambda _, i: F.struct(i.alias("at"), F.slice("words", i + 1, F.lit(MOST_WORDS + 2)).alias("near")))
+    return words.select("row", F.explode(near).alias("place")).select("row", "place.*").where(F.size("near") > 2)
+
+
+def _beside(value: Column) -> Column:
+    """Whether a word can be judged by a single word next to it: known identifiers and long numbers."""
+    return F.regexp_like(value, F.lit(rf"{ANY_SIGN}|(?:[0-9][^0-9]*+){{{LEAST_DIGITS}}}"))
+
+
+def _sent(rows: DataFrame) -> DataFrame:
+    """Stored ``rows`` as the side of a join: sent to every task if few, left to Spark otherwise."""
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
 
 
 def _patterns(known: DataFrame) -> DataFrame:
@@ -122,48 +143,77 @@ def _patterns(known: DataFrame) -> DataFrame:
             .select("pattern.*", most.alias("known"), F.coalesce(*[F.when(F.col(k) == most, k) for k in FORMS]).alias("kind")))
 
 
-def _instances(places: DataFrame, patterns: DataFrame) -> DataFrame:
+def _likely(words: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Patterns whose single words are identifiers often enough. Longer phrases can only lower that share."""
+    left, right = F.col("left"), F.col("right")
+    closed = F.struct(left, right)
+    keys = F.when(_beside(F.col("value")), F.array(closed, F.struct(left, F.lit(OPEN).alias("right")), F.struct(F.lit(OPEN).alias("left"), right))
+                  ).otherwise(F.array(closed))
+    counts = (_triples(words).select(F.xxhash64("value").alias("value"), F.explode(keys).alias("key")).select("value", "key.*")
+              .join(_sent(patterns), ["left", "right"]).select("left", "right", "value").distinct()
+              .groupBy("left", "right").agg(F.count("*").alias("all")))
+    return patterns.join(counts, ["left", "right"], "left").where(F.col("known") >= LEAST_SHARE * F.coalesce("all", F.lit(0))).select(*patterns.columns)
+
+
+def _instances(words: DataFrame, patterns: DataFrame) -> DataFrame:
     """What stands in the gap of each pattern wherever it occurs, with the words around it.
 
-    Between two words this is all up to the nearest right one, of any form. A single word does
-    not tell where a phrase ends, so beside it only known identifiers and words with digits count.
+    After a left word the phrase ends before the nearest word that closes one of its patterns,
+    whatever its form. Each word meets one row of left words at most, and each word that
+    follows one row of patterns. A single word does not tell where a phrase ends, so beside it
+    only known identifiers and long numbers count.
     """
-    keyed = patterns.select(F.struct("left", "right").alias("pattern"), "known", "kind", (F.col("left") != OPEN).alias("leads"),
-                            F.when(F.col("left") != OPEN, F.col("left")).otherwise(F.col("right")).alias("word"))
-    sides = F.array(F.struct(F.lit(True).alias("leads"), F.get("near", F.lit(0)).alias("word")),
-                    F.struct(F.lit(False).alias("leads"), F.get("near", F.lit(2)).alias("word")))
-    closed = (F.col("pattern.left") != OPEN) & (F.col("pattern.right") != OPEN)
-    size = F.when(closed, F.array_position(F.slice("near", 3, MOST_WORDS), F.col("pattern.right"))).otherwise(1).cast("int")
-    # Few contexts surround enough identifiers, so they go to every task and no word is shuffled.
-    return (places.select("*", F.explode(sides).alias("side")).select("row", "at", "near", "side.*")
-            .join(F.broadcast(keyed), ["leads", "word"]).withColumn("size", size).where("size > 0")
-            .select("row", "at", "size", "pattern", "known", "kind", F.array_join(F.slice("near", F.lit(2), F.col("size")), " ").alias("value"),
-                    F.get("near", F.lit(0)).alias("left"), F.get("near", F.col("size") + 1).alias("right"))
-            .where(F.when(closed, (F.col("size") == 1) | ~F.regexp_like("value", F.lit(ANY_SIGN)))
-                   .otherwise(F.regexp_like("value", F.lit(rf"{ANY_SIGN}|(?:[0-9][^0-9]*+){{{LEAST_DIGITS}}}")))))
+    places = _stretches(words)
+    value = F.array_join(F.slice("near", F.lit(2), F.col("size")), " ")
+    out = ["row", "at", "size", F.struct("left", "right").alias("pattern"), "known", "kind", value.alias("value"),
+           F.get("near", F.lit(0)).alias("before"), F.get("near", F.col("size") + 1).alias("after")]
+    closed = patterns.where((F.col("left") != OPEN) & (F.col("right") != OPEN))
+    lefts = stored(closed.select("left").distinct(), "personal-data-lefts")
+    ends = F.transform(F.slice("near", 3, MOST_WORDS), lambda word, i: F.struct((i + 1).alias("size"), word.alias("right")))
+    nearest = (places.withColumn("left", F.get("near", F.lit(0))).join(_sent(lefts), "left")
+               .select("row", "at", "near", "left", F.explode(ends).alias("end")).select("row", "at", "near", "left", "end.*")
+               .join(_sent(stored(closed, "personal-data-closed")), ["left", "right"])
+               .groupBy("row", "at").agg(F.min_by(F.struct("near", "size", "left", "right", "known", "kind"), "size").alias("best"))
+               .select("row", "at", "best.*").select(*out).where((F.col("size") == 1) | ~F.regexp_like("value", F.lit(ANY_SIGN))))
+    sides = F.array(F.struct(F.get("near", F.lit(0)).alias("left"), F.lit(OPEN).alias("right")),
+                    F.struct(F.lit(OPEN).alias("left"), F.get("near", F.lit(2)).alias("right")))
+    single = stored(patterns.where((F.col("left") == OPEN) | (F.col("right") == OPEN)), "personal-data-single")
+    beside = (places.where(_beside(F.get("near", F.lit(1)))).select("row", "at", "near", F.lit(1).alias("size"), F.explode(sides).alias("side"))
+              .select("row", "at", "near", "size", "side.*").join(_sent(single), ["left", "right"]).select(*out))
+    return nearest.union(beside)
 
 
 def discover(texts: DataFrame) -> DataFrame:
-    """What patterns learned from known identifiers give away: row, and ``added`` spans with their kind."""
-    places = _places(texts)
+    """What patterns learned from known identifiers give away: row, and ``added`` spans with their kind.
+
+    Every round learns patterns from all that is known, and looks at those not yet trusted. It
+    ends when none of them proves right.
+    """
     kind = F.coalesce(*[F.when(F.regexp_like("value", F.lit(f"[{signs[0]}-{signs[-1]}]")), k) for k, signs in SIGNED.items()])
-    near = [F.get("near", F.lit(i)).alias(name) for i, name in enumerate(("left", "value", "right"))]
-    seeds = stored(_places(texts.where(F.regexp_like("signed", F.lit(ANY_SIGN)))).select(*near).withColumn("kind", kind)
+    words = stored(_words(texts), "personal-data-words")
+    seeds = stored(_triples(_words(texts.where(F.regexp_like("signed", F.lit(ANY_SIGN))))).withColumn("kind", kind)
                    .where("kind is not null").distinct(), "personal-data-seeds")
-    known, given = seeds, None
-    for _ in range(ROUNDS):
-        patterns = stored(_patterns(known), "personal-data-patterns")
+    known, trusted, found = seeds, None, None
+    while True:
+        patterns = _patterns(known)
+        patterns = stored(patterns if trusted is None else patterns.join(trusted, ["left", "right"], "left_anti"), "personal-data-patterns")
+        # More texts only add to what is not an identifier. A part of them refutes most patterns,
+        # and all texts are searched for the others.
+        for some in (words.where(F.pmod(F.xxhash64("row"), F.lit(FIRST_PART)) == 0), words):
+            patterns = patterns if patterns.isEmpty() else stored(_likely(some, patterns), "personal-data-likely")
         if patterns.isEmpty():
             break
-        found = (_instances(places, patterns).select("pattern", "known", "kind", F.xxhash64("value").alias("value")).distinct()
-                 .groupBy("pattern", "known", "kind").agg(F.count("*").alias("all")))
-        trusted = stored(found.where(F.col("known") >= LEAST_SHARE * F.col("all")).select("pattern.*", "known", "kind"), "personal-data-trusted")
-        if trusted.isEmpty():
+        instances = stored(_instances(words, patterns), "personal-data-instances")
+        right = stored(instances.groupBy("pattern", "known").agg(F.count_distinct("value").alias("all"))
+                       .where(F.col("known") >= LEAST_SHARE * F.col("all")).select("pattern"), "personal-data-trusted")
+        if right.isEmpty():
             break
-        best = F.max_by(F.struct("size", "kind", "value", "left", "right"), F.struct("size", "known", "kind"))
-        given = stored(_instances(places, trusted).where(~F.regexp_like("value", F.lit(ANY_SIGN)) & F.regexp_like("value", F.lit(r"[\p{L}\p{N}]")))
-                       .groupBy("row", "at").agg(best.alias("best")).select("row", "at", "best.*"), "personal-data-given")
-        known = seeds.unionByName(given.select(*seeds.columns))
+        trusted = right.select("pattern.*") if trusted is None else trusted.union(right.select("pattern.*"))
+        new = instances.join(right, "pattern").where(~F.regexp_like("value", F.lit(ANY_SIGN)) & F.regexp_like("value", F.lit(r"[\p{L}\p{N}]")))
+        found = new if found is None else found.union(new)
+        known = seeds.union(found.select(F.col("before").alias("left"), "value", F.col("after").alias("right"), "kind")).distinct()
+    given = None if found is None else found.groupBy("row", "at").agg(
+        F.max_by(F.struct("size", "kind"), F.struct("size", "known", "kind")).alias("best")).select("row", "at", "best.*")
     if given is None:
         return texts.select("row", F.array().cast(KINDS).alias("added")).limit(0)
     pieces = F.regexp_extract_all("signed", F.lit(WORD), F.lit(0))

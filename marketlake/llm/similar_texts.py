@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.components import components
 from marketlake.llm.id_filter import may_be_in
+from marketlake.llm.portions import portions
 from marketlake.llm.stored import stored
 from marketlake.llm.words import mixed, shingles
 
@@ -30,8 +31,6 @@ from marketlake.llm.words import mixed, shingles
 BLOCK_SHINGLES = 1 << 16
 #: Number of parts from which on empty ones are left out; the chance of a miss is below e ** -32.
 EMPTY_PARTS = 36
-#: Texts whose parts are passed on at once.
-DEALT_TEXTS = 1_000
 
 
 def size_levels(percent: int, largest: int) -> list[tuple[int, int]]:
@@ -122,18 +121,16 @@ def similar_documents(docs: DataFrame, percent: int = 90, size: int = 3, key: st
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = [shingles(t, size) for t in batch["text"]]
             sums = [(int(s.sum().view(np.int64)), int(mixed(s).sum().view(np.int64))) for s in sets]
             yield pd.DataFrame({"id": batch["id"].array, "n_shingles": [len(s) for s in sets], "sum": [a for a, _ in sums],
                                 "mix": [b for _, b in sums]})
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), DEALT_TEXTS):
-                some = batch.iloc[at:at + DEALT_TEXTS]
-                found = [parts(shingles(t, size), percent) for t in some["text"]]
-                yield pd.DataFrame({"id": np.repeat(some["id"].to_numpy(), [len(f) for f in found]), "part": np.concatenate(found)})
+        for batch in portions(batches):
+            found = [parts(shingles(t, size), percent) for t in batch["text"]]
+            yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), [len(f) for f in found]), "part": np.concatenate(found)})
 
     profiles = stored(texts.mapInPandas(profile, "id long, n_shingles long, sum long, mix long"), "similar-texts")
     same = ["n_shingles", "sum", "mix"]
@@ -147,7 +144,7 @@ def similar_documents(docs: DataFrame, percent: int = 90, size: int = 3, key: st
     members = followers.select("leader", "id").union(followers.select("leader", F.col("leader").alias("id")).distinct())
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = [shingles(t, size) for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"].array, "size": [len(s) for s in sets], "tokens": [s.tobytes() for s in sets]})
 

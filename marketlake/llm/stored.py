@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame
 
 from marketlake.session import new_run_dir
 
+#: Rows that go to Python at once while a table is written. Texts are long, and every task
+#: holds such a batch several times.
+BATCH_ROWS = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """The rows of ``frame``, written once and read back.
 
     Later steps then neither repeat the work nor depend on the executors that did it.
     """
-    path = new_run_dir(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark, path = frame.sparkSession, new_run_dir(frame.sparkSession, purpose)
+    usual = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, min(BATCH_ROWS, int(usual)) if int(usual) > 0 else BATCH_ROWS)
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_SETTING, usual)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -13,7 +13,7 @@ from marketlake.llm.stored import stored
 
 JOBS = [jobs.section_token_counts, jobs.document_languages, jobs.page_url_verdicts, jobs.similar_embeddings,
         jobs.documents_without_repeats, jobs.packed_sequences, jobs.similar_document_groups, jobs.mixed_documents,
-        jobs.document_personal_data, jobs.top_embeddings]
+        jobs.document_personal_data, jobs.top_embeddings, jobs.documents_without_shared_substrings, jobs.benchmark_like_documents]
 
 
 def test_languages_of_held_out_documents(spark, sf01):
@@ -80,7 +80,7 @@ def test_a_stray_document_does_not_thin_the_others(spark, tmp_path):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_odd_and_empty_tables(spark, odd, tmp_path, job):
     job(spark, odd).write.format("noop").mode("overwrite").save()
-    for name in ("documents", "pages", "embeddings"):
+    for name in ("documents", "pages", "embeddings", "benchmark"):
         spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert job(spark, str(tmp_path)).count() == 0
 
@@ -103,3 +103,13 @@ def test_pipeline_keeps_unlabelled_and_unique_documents(spark):
     assert lettered.count() == len(rows) - 1
     found = sorted((r["doc_id"], r["text"]) for r in corpus_pipeline.without_near_copies(spark, lettered, "").collect())
     assert found == [(1, text), (2, "a text that no other document has"), (5, "twice")]
+
+
+def test_language_stage_fills_missing_labels(spark):
+    # Made-up texts for this test.
+    rows = [(i, f"the cat sat on the mat and then it ran {i}", "en") for i in range(30)]
+    rows += [(100 + i, f"el gato duerme sobre la mesa de la cocina {i}", "es") for i in range(30)]
+    rows += [(200, "the cat and the mat", None), (201, "el gato sobre la mesa", None), (202, "404 !", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert found == {i: lang for i, _, lang in rows[:60]} | {200: "en", 201: "es"}
