@@ -38,6 +38,12 @@ def as_versions(snapshot: DataFrame | None, changes: DataFrame | None, columns)
     return out
 
 
+def landed_versions(rows: DataFrame, columns=ORDER_VALUE_COLUMNS) -> DataFrame:
+    """Rows read from bronze as versions. Snapshot rows have no sequence number (-1) and come first."""
+    changed = F.col("change_seq") != -1
+    return rows.select(changed.cast("int").alias("_src"), F.when(changed, F.col("extracted_at")).alias("extracted_at"), "change_seq", "op", *columns)
+
+
 def latest_versions(versions: DataFrame, keys, columns) -> DataFrame:
     """The latest version of every key, delete markers included (``op`` kept)."""
     keys = [keys] if isinstance(keys, str) else list(keys)

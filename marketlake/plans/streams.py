@@ -7,10 +7,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.plans.base import Staged
 from marketlake.plans.changes import CDC_CURRENT_SQL
+from marketlake.plans.mart import ORDERS_OBT_SQL
 from marketlake.session import new_run_dir
 from marketlake.sources import bronze as bz
-from marketlake.streaming import counts, land, upsert
+from marketlake.streaming import counts, land, live_mart, upsert
 from marketlake.tables import read_table, table_path
 
 # Reference SQL (DuckDB) for the streams' final results.
@@ -24,6 +26,10 @@ CURRENT_STATUS_COUNTS_STREAM_SQL = ("SELECT lower(trim(order_status)) AS order_s
                                     + CDC_CURRENT_SQL + ") GROUP BY 1")
 
 
+# The wide table over current orders: the mart's own statement, reading them in place of the snapshot.
+LIVE_ORDERS_MART_SQL = ORDERS_OBT_SQL.replace("shop_orders", f"({CDC_CURRENT_SQL})")
+
+
 def _run_twice(start) -> None:
     """Run a stream to the end of its input, then restart it from the same checkpoint."""
     for _ in range(2):
@@ -51,7 +57,7 @@ def cdc_apply_stream(spark: SparkSession, root: str) -> DataFrame:
     snapshot = read_table(spark, root, "shop_orders")
     _run_twice(lambda: upsert.cdc_apply(land.change_stream(spark, table_path(root, "order_changes")), snapshot, f"{run}/state",
                                         f"{run}/checkpoint"))
-    return upsert.read_current(spark, f"{run}/state")
+    return upsert.latest_orders(spark, f"{run}/state")
 
 
 def status_changes_per_hour_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -69,3 +75,13 @@ def current_status_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     _run_twice(lambda: counts.current_status_counts(land.change_stream(spark, table_path(root, "order_changes")), snapshot,
                                                     f"{run}/state", f"{run}/counts", f"{run}/checkpoint"))
     return counts.read_status_counts(spark, f"{run}/counts")
+
+
+def live_orders_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the stored wide orders table current while order changes stream in; read it at the end."""
+    run = new_run_dir(spark, "live_orders_mart")
+    s = Staged(spark, root)
+    staged = {"items": s.items, "products": s.products, "reviews": s.reviews, "payments": s.payments}
+    _run_twice(lambda: live_mart.live_orders_mart(land.change_stream(spark, table_path(root, "order_changes")), read_table(spark, root, "shop_orders"),
+                                                  staged, run, f"{run}/checkpoint", {"availableNow": True}))
+    return live_mart.read_live_mart(spark, run)

@@ -196,16 +196,18 @@ def landing_checkpoint(gen_dir: str) -> str:
     return f"{gen_dir.rsplit('/', 1)[0]}/_checkpoints/land"
 
 
-def read_bronze(spark: SparkSession, bronze_root: str, table: str, schema: T.StructType | None = None) -> DataFrame:
-    """All rows of a table's current generation: its snapshot and every landed batch."""
+def read_bronze(spark: SparkSession, bronze_root: str, table: str, schema: T.StructType | None = None,
+                until: int | None = None) -> DataFrame:
+    """All rows of a table's current generation: its snapshot and every landed batch, or those up to batch ``until``."""
     gen = current_generation(spark, f"{bronze_root}/{table}")
     if gen is None:
         raise FileNotFoundError(f"no complete bronze snapshot for {table} under {bronze_root}")
     reader = spark.read.option("recursiveFileLookup", True)
     if schema is not None:
         reader = reader.schema(schema)
+    last = "batch-~" if until is None else f"batch-{until:012d}" if until >= 0 else "batch-"
     return reader.parquet(f"{gen}/{SNAPSHOT_BATCH}", *[f"{gen}/{b}" for b in fs.list_dirs(spark, gen)
-                                                      if b.startswith("batch-") and fs.exists(spark, f"{gen}/{b}/_SUCCESS")])
+                                                      if "batch-" <= b <= last and fs.exists(spark, f"{gen}/{b}/_SUCCESS")])
 
 
 def drift_scan(spark: SparkSession, paths, schema: T.StructType | None = None) -> DataFrame:

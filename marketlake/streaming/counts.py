@@ -2,33 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.scalar import normalized_label
-from marketlake.sources import fs
+from marketlake.sources import bronze as bz
 from marketlake.streaming import upsert
-
-
-def _publish_batch(df: DataFrame, root: str, batch_id: int) -> bool:
-    """Write one batch's output folder once: staged privately, then moved into place."""
-    spark = df.sparkSession
-    target = f"{root}/batch-{batch_id + 1:012d}"
-    if fs.exists(spark, f"{target}/_SUCCESS"):
-        return False
-    staging = f"{root}/_staging/{batch_id + 1:012d}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
-    if not fs.rename(spark, staging, target):
-        raise RuntimeError(f"could not publish {target}")
-    return True
-
-
-def _published(spark: SparkSession, root: str) -> list[str]:
-    return [f"{root}/{d}" for d in fs.list_dirs(spark, root)
-            if d.startswith("batch-") and fs.exists(spark, f"{root}/{d}/_SUCCESS")]
+from marketlake.streaming.batches import is_published, publish_batch, published
 
 
 # ------------------------------------------------------------------ changes per hour
@@ -55,7 +36,7 @@ def status_changes_per_hour(stream: DataFrame, out_root: str, checkpoint: str,
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _publish_batch(batch, out_root, batch_id)
+        publish_batch(batch, out_root, batch_id)
 
     writer = (hourly_change_counts(stream).writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -64,56 +45,46 @@ def status_changes_per_hour(stream: DataFrame, out_root: str, checkpoint: str,
 
 def read_hourly_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """The current counts: the newest published table."""
-    paths = _published(spark, out_root)
+    paths = published(spark, out_root)
     if not paths:
         return spark.createDataFrame([], "window_start timestamp, op string, changes bigint")
     return spark.read.parquet(paths[-1]).select("window_start", "op", "changes")
 
 
 # ------------------------------------------------------------------ live status counts
-def _status_counts(state: DataFrame, sign: int) -> DataFrame:
-    live = state.where(F.col("op") != "D")
-    return live.groupBy(normalized_label("order_status").alias("order_status")).agg(
-        (F.count(F.lit(1)) * sign).alias("orders"))
+def _status_counts(orders: DataFrame, sign: int) -> DataFrame:
+    return orders.groupBy(normalized_label("order_status").alias("order_status")).agg((F.count(F.lit(1)) * sign).alias("orders"))
 
 
 def _latest_counts(spark: SparkSession, counts_root: str) -> DataFrame:
-    paths = _published(spark, counts_root)
+    paths = published(spark, counts_root)
     return spark.read.parquet(paths[-1])
 
 
 def current_status_counts(stream: DataFrame, snapshot: DataFrame, state_root: str, counts_root: str,
-                          checkpoint: str, buckets: int = upsert.DEFAULT_BUCKETS,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the number of current orders per (normalised) status as changes stream in.
 
-    Each batch updates the bucketed current-orders state (see ``streaming.upsert``);
-    the counts then change only by the difference between the rewritten buckets'
-    new and previous rows, so a batch costs work in proportion to what it touched.
-    Both steps are idempotent per batch id, and the count delta is recomputed from the
-    two published state versions, so a restart at any point neither loses nor doubles.
+    Each batch is appended to the landed changes (see ``streaming.upsert``). The counts then
+    change by the difference between the orders that it touches after and before it, so only
+    their versions are shuffled. Landing and publishing happen once per batch, so a restart at
+    any point neither loses nor doubles.
     """
     spark = stream.sparkSession
-    manifest = upsert.initialize_state(snapshot, state_root, buckets=buckets)
-    if not _published(spark, counts_root):
-        init = _status_counts(upsert.read_state(spark, state_root, manifest=manifest), 1)
-        _publish_batch(init, counts_root, -1)
+    gen = upsert.open_feed(snapshot, state_root)
+    if not is_published(spark, counts_root, -1):
+        publish_batch(_status_counts(upsert.latest_orders(spark, state_root, until=-1), 1), counts_root, -1)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert.apply_changes(batch, state_root, batch_id)
-        if fs.exists(spark, f"{counts_root}/batch-{batch_id + 1:012d}/_SUCCESS"):
+        bz.bronze_append_batch(spark, batch, gen, batch_id)
+        if is_published(spark, counts_root, batch_id):
             return
-        cur = upsert.manifest_of(spark, state_root, batch_id)
-        prev = upsert.latest_manifest(spark, state_root, before=batch_id)
-        touched = [int(b) for b in cur["buckets"] if cur["buckets"][b] != prev["buckets"].get(b)]
-        counts = _latest_counts(spark, counts_root)
-        if touched:
-            delta = (_status_counts(upsert.read_state(spark, state_root, buckets=touched, manifest=cur), 1)
-                     .unionByName(_status_counts(upsert.read_state(spark, state_root, buckets=touched,
-                                                                   manifest=prev), -1)))
-            counts = (counts.unionByName(delta).groupBy("order_status")
-                      .agg(F.sum("orders").cast("long").alias("orders")).where(F.col("orders") != 0))
-        _publish_batch(counts, counts_root, batch_id)
+        touched = batch.select("order_id").distinct()
+        after, before = (_status_counts(upsert.latest_orders(spark, state_root, touched, until), sign)
+                         for until, sign in ((batch_id, 1), (batch_id - 1, -1)))
+        counts = (_latest_counts(spark, counts_root).unionByName(after).unionByName(before).groupBy("order_status")
+                  .agg(F.sum("orders").cast("long").alias("orders")).where("orders <> 0"))
+        publish_batch(counts, counts_root, batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -1,149 +1,40 @@
-"""Keep a current-rows table up to date from a change stream (upserts on plain Parquet).
+"""Current orders kept from a change stream.
 
-State is the latest version of every key, delete markers included, bucketed by a hash
-of the key. A micro-batch rewrites only the buckets its keys fall in: it merges their
-stored rows with the batch's changes (latest version per key wins) into a new version
-folder, then publishes a small manifest naming, for every bucket, the folder holding
-its current rows. The manifest is written last and only once per batch id, so a reader
-never sees a half-written version, and a batch replayed after a restart is skipped.
-Keeping delete markers means a late update captured before a delete cannot revive
-its key.
+Changes are only ever appended: the snapshot and then every micro-batch land in bronze, one
+folder each, and current rows are the latest version of every key. A batch that comes again
+after a restart finds its folder and adds nothing, and a late update cannot revive a key that
+was deleted after it was captured.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.frames import union_all
-from marketlake.operators.cdc import ORDER_VALUE_COLUMNS, as_versions, latest_versions
-from marketlake.sources import fs
+from marketlake.operators import cdc
+from marketlake.sources import bronze as bz
+from marketlake.streaming.land import cdc_land
 
-DEFAULT_BUCKETS = 64
-STATE_COLUMNS = ["_src", "extracted_at", "change_seq", "op"]
+TABLE = "shop_orders"
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _manifest_dir(state_root: str) -> str:
-    return f"{state_root}/_manifests"
-
-
-def _manifest_name(batch_id: int) -> str:
-    return f"{batch_id + 1:012d}.json"
-
-
-def latest_manifest(spark: SparkSession, state_root: str, before: int | None = None) -> dict | None:
-    """The newest published manifest (or the newest one of a batch before ``before``)."""
-    names = [n for n in fs.list_files(spark, _manifest_dir(state_root)) if n.endswith(".json")]
-    if before is not None:
-        names = [n for n in names if n < _manifest_name(before)]
-    if not names:
-        return None
-    return json.loads(fs.read_text(spark, f"{_manifest_dir(state_root)}/{names[-1]}"))
-
-
-def manifest_of(spark: SparkSession, state_root: str, batch_id: int) -> dict | None:
-    path = f"{_manifest_dir(state_root)}/{_manifest_name(batch_id)}"
-    return json.loads(fs.read_text(spark, path)) if fs.exists(spark, path) else None
-
-
-def _publish(spark: SparkSession, state_root: str, batch_id: int, manifest: dict) -> None:
-    fs.write_text(spark, f"{_manifest_dir(state_root)}/{_manifest_name(batch_id)}", json.dumps(manifest))
-
-
-def read_state(spark: SparkSession, state_root: str, columns=ORDER_VALUE_COLUMNS, buckets=None,
-               manifest: dict | None = None) -> DataFrame:
-    """All stored state rows (delete markers included) of the given, or all, buckets.
-
-    Buckets are grouped by the version folder holding them; each folder is read once
-    with a partition filter, so only the wanted bucket folders are listed and scanned
-    (an empty bucket simply has no folder).
-    """
-    manifest = manifest or latest_manifest(spark, state_root)
-    if manifest is None:
-        raise FileNotFoundError(f"no published state under {state_root}")
-    wanted = range(manifest["bucket_count"]) if buckets is None else buckets
-    schema = T.StructType.fromJson(json.loads(manifest["schema"]))
-    by_folder: dict[str, list[int]] = {}
-    for b in wanted:
-        folder = manifest["buckets"].get(str(b))
-        if folder is not None:
-            by_folder.setdefault(folder, []).append(int(b))
-    with_bucket = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
-    parts = [spark.read.schema(with_bucket).parquet(folder).where(F.col("bucket").isin(bs)).drop("bucket")
-             for folder, bs in sorted(by_folder.items())]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = union_all(parts)
-    return out
-
-
-def read_current(spark: SparkSession, state_root: str, columns=ORDER_VALUE_COLUMNS) -> DataFrame:
-    """The published current rows: latest version per key, deletes removed."""
-    return read_state(spark, state_root, columns).where(F.col("op") != "D").select(*columns)
-
-
-def _write_buckets(df: DataFrame, state_root: str, key: str, buckets: int, tag: str) -> str:
-    path = f"{state_root}/{tag}-{uuid.uuid4().hex[:8]}"
-    # Rebalance rather than repartition: each bucket folder gets few files, and adaptive
-    # execution splits a large bucket over several writers instead of one task.
-    (df.withColumn("bucket", bucket_of(key, buckets)).hint("rebalance", "bucket")
-     .write.mode("errorifexists").partitionBy("bucket").parquet(path))
-    return path
-
-
-def initialize_state(snapshot: DataFrame, state_root: str, key: str = "order_id",
-                     columns=ORDER_VALUE_COLUMNS, buckets: int = DEFAULT_BUCKETS) -> dict:
-    """Publish the starting state from a snapshot (every row an insert older than any change)."""
+def open_feed(snapshot: DataFrame, root: str) -> str:
+    """Folder that changes land in, which holds the snapshot; a restart finds it there."""
     spark = snapshot.sparkSession
-    existing = latest_manifest(spark, state_root)
-    if existing is not None:
-        return existing
-    state = latest_versions(as_versions(snapshot, None, columns), key, columns)
-    path = _write_buckets(state, state_root, key, buckets, "init")
-    manifest = {"batch_id": -1, "bucket_count": buckets, "key": key,
-                "schema": state.schema.json(),
-                "buckets": {str(b): path for b in range(buckets)}}
-    _publish(spark, state_root, -1, manifest)
-    return manifest
-
-
-def apply_changes(changes: DataFrame, state_root: str, batch_id: int, columns=ORDER_VALUE_COLUMNS) -> dict | None:
-    """Merge one batch of changes into the state; returns the new manifest (None if already applied)."""
-    spark = changes.sparkSession
-    if fs.exists(spark, f"{_manifest_dir(state_root)}/{_manifest_name(batch_id)}"):
-        return None
-    prev = latest_manifest(spark, state_root)
-    key, buckets = prev["key"], prev["bucket_count"]
-    batch = as_versions(None, changes, columns).withColumn("_b", bucket_of(key, buckets))
-    touched = sorted(r[0] for r in batch.select("_b").distinct().collect())
-    manifest = dict(prev, batch_id=batch_id, buckets=dict(prev["buckets"]))
-    if touched:
-        stored = read_state(spark, state_root, columns, touched, prev)
-        merged = latest_versions(stored.unionByName(batch.drop("_b")), key, columns)
-        path = _write_buckets(merged, state_root, key, buckets, f"batch-{batch_id:012d}")
-        for b in touched:
-            manifest["buckets"][str(b)] = path
-    _publish(spark, state_root, batch_id, manifest)
-    return manifest
+    return (bz.current_generation(spark, f"{root}/{TABLE}")
+            or bz.bronze_snapshot(spark, {TABLE: snapshot}, root, dt.datetime.now(dt.timezone.utc))[TABLE])
 
 
-def cdc_apply(stream: DataFrame, snapshot: DataFrame, state_root: str, checkpoint: str,
-              key: str = "order_id", columns=ORDER_VALUE_COLUMNS, buckets: int = DEFAULT_BUCKETS,
-              trigger: dict | None = None) -> StreamingQuery:
-    """Keep the current table under ``state_root`` up to date as change batches arrive."""
-    initialize_state(snapshot, state_root, key, columns, buckets)
+def latest_orders(spark: SparkSession, root: str, only: DataFrame | None = None, until: int | None = None) -> DataFrame:
+    """Latest version of every order, deletes removed; of the orders in ``only`` after batch ``until``, if given."""
+    rows = cdc.landed_versions(bz.read_bronze(spark, root, TABLE, until=until))
+    if only is not None:
+        rows = rows.join(only, "order_id", "left_semi")
+    return cdc.latest_versions(rows, "order_id", cdc.ORDER_VALUE_COLUMNS).where("op <> 'D'").select(*cdc.ORDER_VALUE_COLUMNS)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(batch, state_root, batch_id, columns)
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def cdc_apply(stream: DataFrame, snapshot: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the orders under ``root`` up to date as change batches arrive; see :func:`latest_orders`."""
+    return cdc_land(stream, open_feed(snapshot, root), checkpoint, trigger)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import duckcheck
 from marketlake.operators import cdc, mart, reports, staging
 from marketlake.plans.base import Staged, silver_items_standin, silver_orders_standin
+from marketlake.sources import bronze
 from marketlake.streaming import upsert
 from marketlake.tables import read_table
 
@@ -65,10 +66,10 @@ def test_upserts_equal_the_batch_reduction_however_the_feed_arrives(spark, sf001
         rnd.shuffle(feed)                                 # any arrival order
         cuts = sorted(rnd.sample(range(1, len(feed)), 4))
         root = tempfile.mkdtemp(prefix="laws-")
-        upsert.initialize_state(snapshot, f"{root}/state", buckets=8)
+        gen = upsert.open_feed(snapshot, f"{root}/state")
         for batch_id, (lo, hi) in enumerate(zip([0] + cuts, cuts + [len(feed)])):
-            upsert.apply_changes(spark.createDataFrame(feed[lo:hi], schema), f"{root}/state", batch_id)
-        got = sorted(tuple(r) for r in upsert.read_current(spark, f"{root}/state").collect())
+            bronze.bronze_append_batch(spark, spark.createDataFrame(feed[lo:hi], schema), gen, batch_id)
+        got = sorted(tuple(r) for r in upsert.latest_orders(spark, f"{root}/state").collect())
         assert got == expected
 
 

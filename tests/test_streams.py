@@ -12,11 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.operators import cdc
+from marketlake.operators import cdc, mart, staging
+from marketlake.operators.silver import partition_date
 from marketlake.plans import streams
+from marketlake.plans.base import Staged
 from marketlake.sources import bronze as bz
 from marketlake.sources import fs
-from marketlake.streaming import counts, land, upsert
+from marketlake.streaming import batches, counts, land, live_mart, upsert
 from marketlake.tables import read_table, utc_instant
 
 SCHEMA = ("op string, extracted_at timestamp, change_seq bigint, order_id string, customer_id string, "
@@ -90,8 +92,8 @@ def test_upsert_stream_survives_restarts(spark, feed):
     for i in range(len(ARRIVALS)):
         write(i)
         # A fresh start from the same checkpoint after every file: a stop and restart.
-        _finish(upsert.cdc_apply(_stream(spark, folder), _snapshot(spark), f"{run}/state", f"{run}/ckpt", buckets=4))
-    got = {r.order_id: r.order_status for r in upsert.read_current(spark, f"{run}/state").collect()}
+        _finish(upsert.cdc_apply(_stream(spark, folder), _snapshot(spark), f"{run}/state", f"{run}/ckpt"))
+    got = {r.order_id: r.order_status for r in upsert.latest_orders(spark, f"{run}/state").collect()}
     changes = spark.createDataFrame([r for batch in ARRIVALS for r in batch], SCHEMA)
     expected = {r.order_id: r.order_status for r in cdc.cdc_current(_snapshot(spark), changes).collect()}
     assert got == expected
@@ -99,10 +101,11 @@ def test_upsert_stream_survives_restarts(spark, feed):
 
 def test_replayed_batch_is_not_applied_twice(spark):
     run = tempfile.mkdtemp(prefix="replay-")
-    upsert.initialize_state(_snapshot(spark), f"{run}/state", buckets=4)
+    gen = upsert.open_feed(_snapshot(spark), f"{run}/state")
+    assert upsert.open_feed(_snapshot(spark), f"{run}/state") == gen
     batch = spark.createDataFrame(ARRIVALS[0], SCHEMA)
-    assert upsert.apply_changes(batch, f"{run}/state", 0) is not None
-    assert upsert.apply_changes(batch, f"{run}/state", 0) is None
+    assert bz.bronze_append_batch(spark, batch, gen, 0)
+    assert not bz.bronze_append_batch(spark, batch, gen, 0)
 
 
 def test_landing_keeps_every_row_once_across_restarts(spark, feed):
@@ -141,7 +144,7 @@ def test_live_status_counts_follow_the_current_table(spark, feed):
     for i in range(len(ARRIVALS)):
         write(i)
         _finish(counts.current_status_counts(_stream(spark, folder), _snapshot(spark), f"{run}/state",
-                                             f"{run}/counts", f"{run}/ckpt", buckets=4))
+                                             f"{run}/counts", f"{run}/ckpt"))
     got = {r.order_status: r.orders for r in counts.read_status_counts(spark, f"{run}/counts").collect()}
     assert got == {"snap": 1, "b": 1, "c": 1, "y": 1, "a": 1}
 
@@ -209,3 +212,21 @@ def test_landing_after_a_reload_brings_no_old_changes_back(spark, sf001, tmp_pat
     changes.limit(3).write.mode("append").parquet(feed)
     _finish(land.cdc_land(land.change_stream(spark, feed), gen, bz.landing_checkpoint(gen)))
     assert bz.read_bronze(spark, bronze, "shop_orders").count() == 8
+
+
+def test_live_mart_follows_small_batches_and_restarts(spark, sf001, tmp_path):
+    feed, run = str(tmp_path / "feed"), str(tmp_path / "run")
+    changes, orders, s = read_table(spark, sf001, "order_changes"), read_table(spark, sf001, "shop_orders"), Staged(spark, sf001)
+    staged = {"items": s.items, "products": s.products, "reviews": s.reviews, "payments": s.payments}
+    # Made-up order of arrival: rows shuffled over files, the last of which repeats a third of all rows.
+    parts = changes.randomSplit([0.5, 0.3, 0.2], seed=3) + [changes.sample(0.3, seed=4)]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(feed)
+        for _ in range(2):
+            _finish(live_mart.live_orders_mart(land.change_stream(spark, feed, 1), orders, staged, run, f"{run}/ckpt", {"availableNow": True}))
+    found = live_mart.read_live_mart(spark, run)
+    current = staging.stg_orders(partition_date(cdc.cdc_current(orders, changes)))
+    expected = mart.orders_obt(current, s.items, s.products, s.reviews, s.payments)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty() and not found.isEmpty()
+    # The live table has one folder for the snapshot and one for each batch.
+    assert len(batches.published(spark, f"{run}/wide")) == 1 + len(parts)
