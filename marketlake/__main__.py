@@ -11,7 +11,7 @@ import argparse
 import importlib
 import inspect
 
-PLAN_MODULES = ("mart", "analytics", "checks", "changes", "silver", "graph", "lake", "streams", "models")
+PLAN_MODULES = ("mart", "analytics", "checks", "changes", "silver", "graph", "lake", "streams", "models", "sales")
 
 
 def jobs() -> dict:

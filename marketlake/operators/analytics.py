@@ -291,3 +291,22 @@ def repeat_buyer_share(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("persons"),
         F.count(F.when(F.col("_orders") > 1, 1)).alias("repeat_persons")).select(
         "cohort_month", "persons", "repeat_persons", (F.col("repeat_persons") / F.col("persons")).alias("repeat_share"))
+
+
+#: A word of any alphabet: letters, each with the combining marks that follow it.
+WORD = r"(?:\p{L}\p{M}*+)++"
+
+
+def complaint_words(reviews: DataFrame) -> DataFrame:
+    """Per word of review titles and messages: reviews with it, low ones among them, and lift.
+
+    Only scores from 1 to 5 count, 1 and 2 as low. Lift compares the share of low reviews among
+    those with the word with their share among all, and is NULL if none is low.
+    """
+    counted = reviews.where(F.col("review_score").between(1, 5)).withColumn("_low", F.col("review_score") <= 2)
+    share = counted.agg(F.try_divide(F.count_if("_low"), F.count(F.lit(1)))).scalar()
+    found = [F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(WORD), F.lit(0)) for c in ("review_comment_title", "review_comment_message")]
+    words = F.array_distinct(F.transform(F.concat(*found), F.lower))
+    per_word = counted.select(F.explode(words).alias("word"), "_low").groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if("_low").alias("low_reviews"))
+    return per_word.withColumn("lift", F.try_divide(F.col("low_reviews") / F.col("reviews"), share))

@@ -117,3 +117,27 @@ def order_change_sessions(changes: DataFrame, gap_hours: float = 6.0) -> DataFra
         F.timestamp_micros(F.min("_first")).alias("session_start"),
         F.timestamp_micros(F.max("_last")).alias("session_end"),
         F.sum("_n").alias("changes")).select("order_id", "session_start", "session_end", "changes")
+
+
+def order_history(snapshot: DataFrame, changes: DataFrame, columns=ORDER_VALUE_COLUMNS) -> DataFrame:
+    """Every version of every order that is not a delete, with the time span in which it held.
+
+    Versions are sorted over all tasks by order and time, so an order with any number of changes
+    is spread out. Windows then number the versions within each task; for the orders that reach
+    over the edge of a task, at most two for each, earlier versions are added and the next
+    one is looked up in the tasks that follow.
+    """
+    place = ["_src", "extracted_at", "change_seq"]
+    placed = (as_versions(snapshot, changes, columns).distinct().repartitionByRange("order_id", *place)
+              .withColumn("_task", F.spark_partition_id()).checkpoint())
+    tasks = placed.groupBy("order_id", "_task").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*place)).extracted_at.alias("first"))
+    split = tasks.groupBy("order_id").count().where("count > 1").select("order_id")
+    by_task = Window.partitionBy("order_id").orderBy("_task")
+    edges = tasks.join(split, "order_id", "left_semi").select(
+        "order_id", "_task", (F.sum("n").over(by_task) - F.col("n")).alias("_before"), F.lead("first").over(by_task).alias("_next"))
+    within = Window.partitionBy("order_id", "_task").orderBy(*place)
+    return (placed.withColumns({"_number": F.row_number().over(within), "_following": F.lead("extracted_at").over(within)})
+            .join(edges, ["order_id", "_task"], "left").where("op <> 'D'")
+            .select("order_id", (F.col("_number") + F.coalesce("_before", F.lit(0))).cast("int").alias("version"),
+                    F.col("extracted_at").alias("valid_from"), F.coalesce("_following", "_next").alias("valid_to"),
+                    *[c for c in columns if c != "order_id"]))

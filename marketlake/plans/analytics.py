@@ -156,6 +156,16 @@ SELECT seller_id, CAST(count(*) AS BIGINT) AS orders, CAST(sum(late) AS BIGINT)
        avg(date_diff('day', purchase, carrier)) AS avg_handoff_days,
        avg(date_diff('day', carrier, delivered)) AS avg_transit_days
 FROM f GROUP BY seller_id"""
+REVIEW_COMPLAINT_WORDS_SQL = r"""
+WITH c AS (SELECT row_number() OVER () AS id, review_score <= 2 AS low, coalesce(review_comment_title, '') AS title,
+                  coalesce(review_comment_message, '') AS message
+           FROM order_reviews WHERE review_score BETWEEN 1 AND 5),
+w AS (SELECT DISTINCT id, low, lower(unnest(regexp_extract_all(title, '(?:\p{L}\p{M}*)+') || regexp_extract_all(message, '(?:\p{L}\p{M}*)+'))) AS word
+      FROM c)
+SELECT word, CAST(count(*) AS BIGINT) AS reviews, CAST(count(*) FILTER (WHERE low) AS BIGINT) AS low_reviews,
+       count(*) FILTER (WHERE low) / count(*) / nullif((SELECT count(*) FILTER (WHERE low) / count(*) FROM c), 0) AS lift
+FROM w GROUP BY word"""
+
 
 def delivery_performance_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Delivered orders per customer state: mean delivery days and late share."""
@@ -246,3 +256,8 @@ def seller_delivery_sla(spark: SparkSession, root: str) -> DataFrame:
 def delivery_estimate_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Per customer state and purchase month: how far ahead of the estimate orders arrive."""
     return a.delivery_estimate_accuracy(read_table(spark, root, "shop_orders"), read_table(spark, root, "customers"))
+
+
+def review_complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words of review texts that mark unhappy customers."""
+    return a.complaint_words(read_table(spark, root, "order_reviews"))

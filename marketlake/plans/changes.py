@@ -51,6 +51,24 @@ s AS (SELECT *, sum(new) OVER (PARTITION BY order_id ORDER BY extracted_at, chan
 SELECT order_id, min(extracted_at) AS session_start, max(extracted_at) AS session_end, CAST(count(*) AS BIGINT) AS changes
 FROM s GROUP BY order_id, session"""
 
+ORDER_HISTORY_SQL = """
+WITH v AS (
+  SELECT DISTINCT 0 AS src, NULL::TIMESTAMP AS extracted_at, NULL::BIGINT AS change_seq, 'I' AS op, * FROM shop_orders
+  UNION ALL
+  SELECT DISTINCT 1, extracted_at, change_seq, op, order_id, customer_id, order_status, order_purchase_timestamp,
+         order_approved_at, order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date
+  FROM order_changes),
+n AS (SELECT *, CAST(row_number() OVER w AS INT) AS version, lead(extracted_at) OVER w AS valid_to
+      FROM v WINDOW w AS (PARTITION BY order_id ORDER BY src, extracted_at, change_seq))
+SELECT order_id, version, extracted_at AS valid_from, valid_to, customer_id, order_status, order_purchase_timestamp,
+       order_approved_at, order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date
+FROM n WHERE op <> 'D'"""
+
+
+def order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every order with the time span in which it held."""
+    return cdc.order_history(read_table(spark, root, "shop_orders"), read_table(spark, root, "order_changes"))
+
 
 def cdc_current(spark: SparkSession, root: str) -> DataFrame:
     """Current orders: the snapshot with every change applied, deletes removed."""

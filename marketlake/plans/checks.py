@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from marketlake.frames import union_all
 from marketlake.operators import quality as q
+from marketlake.operators.item_files import refused_values
 from marketlake.operators.silver import row_key
 from marketlake.session import lake_root
 from marketlake.sources.lake import external_scan, materialize_table
-from marketlake.tables import SOURCE_TABLES, read_table
+from marketlake.tables import read_table
 
 CHECK_UNIQUE_SQL = """
 SELECT customer_unique_id, CAST(count(*) AS BIGINT) AS occurrences FROM customers
@@ -83,23 +81,9 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
                                "product_id")
 
 
-ID_COLUMNS = ("product_id", "seller_id", "customer_id", "customer_unique_id", "order_id", "review_id")
-
-
 def check_types(spark: SparkSession, root: str) -> DataFrame:
-    """Type audit of every source table seen as raw text.
-
-    Each table is rendered as text (as a delimited export would carry it) and every
-    value is tested against the declared type; ids must be lower-case UUID text. One
-    row per checked column: values checked, failures and one failing example.
-    """
-    parts = []
-    for spec in SOURCE_TABLES:
-        raw = read_table(spark, root, spec.name)
-        raw = raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
-        parts.append(q.type_report(raw, spec.name, spec.schema, [c for c in ID_COLUMNS if c in spec.columns]))
-    out = union_all(parts)
-    return out
+    """Type audit of the item lines that partners deliver as text: values per column that a typed load would refuse."""
+    return refused_values(read_table(spark, root, "item_file_lines"))
 
 
 def _silver_standin(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ import pytest
 
 import duckcheck
 
-MODULES = ["mart", "analytics", "checks", "changes", "silver", "graph"]
+MODULES = ["mart", "analytics", "checks", "changes", "silver", "graph", "sales"]
 HEAVY = {"lake", "streams"}
 
 
