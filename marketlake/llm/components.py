@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.stored import stored
+from marketlake.llm.stored import discard, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -27,4 +27,5 @@ def components(links: DataFrame) -> DataFrame:
         hung = ways.join(least, "node").where("other > node").select(F.col("least").alias("a"), F.col("other").alias("b")).distinct()
         roots = hung.groupBy("b").agg(F.min("a").alias("root"))
         joined = hung.join(roots, "b")
-        links = stored(joined.select(F.col("root").alias("a"), "b").union(joined.where("a <> root").select("root", "a")).distinct(), "links")
+        last, links = links, stored(joined.select(F.col("root").alias("a"), "b").union(joined.where("a <> root").select("root", "a")).distinct(), "links")
+        discard(last)

@@ -124,7 +124,8 @@ def predicted(model: LanguageModel, text: Column, spark: SparkSession) -> Column
                 out.append((UNKNOWN, 0.0))
         return pd.DataFrame(out, columns=["lang_pred", "score"])
 
-    return classify(text)
+    # Spark repeats a deterministic function for every filter and column that uses its result.
+    return classify.asNondeterministic()(text)
 
 
 def held_out(key: str = "doc_id") -> Column:

@@ -14,7 +14,8 @@ as many links as its documents need to be connected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,13 +25,11 @@ from pyspark.sql import functions as F
 from marketlake.llm.components import components
 from marketlake.llm.id_filter import may_be_in
 from marketlake.llm.portions import portions
-from marketlake.llm.stored import stored
+from marketlake.llm.stored import discard, stored
 from marketlake.llm.words import mixed, shingles
 
 #: Shingles in one block of a group.
 BLOCK_SHINGLES = 1 << 16
-#: Number of parts from which on empty ones are left out; the chance of a miss is below e ** -32.
-EMPTY_PARTS = 36
 
 
 def size_levels(percent: int, largest: int) -> list[tuple[int, int]]:
@@ -42,43 +41,57 @@ def size_levels(percent: int, largest: int) -> list[tuple[int, int]]:
     return [*levels, (low, low * 100 // percent)]
 
 
+def part_counts(levels: list[tuple[int, int]], at: int, percent: int) -> tuple[int, int]:
+    """Most differences of two linked sets in a range of sizes, and the parts to deal sets into.
+
+    Linked sets of a and b elements differ in at most (a + b) (1 - t) / (1 + t) elements. Parts
+    are more than that, by enough to make up for those that stay empty by chance.
+    """
+    most = 2 * levels[at][1] * (100 - percent) // (100 + percent)
+    least_size = levels[max(at - 1, 0)][0]
+    spare = math.ceil(4 * most * math.exp(-least_size / most)) + min(most, 4) if most else 0
+    return most, most + 1 + spare
+
+
 def parts(tokens: np.ndarray, percent: int) -> np.ndarray:
     """Hash of each part of a set, for its own range of sizes and the next one.
 
-    Sets of a and b elements that are linked differ in at most (a + b) (1 - t) / (1 + t)
-    elements. With one part more than that, one part at least has no difference.
-
-    Unrelated sets agree on empty parts, so these only count where there are few parts. With
-    more, a linked pair that agrees on nothing else needs one difference in every other part,
-    which is less likely than two shingles with the same hash.
+    Two linked sets differ in fewer places than there are parts, so they agree on one at least.
+    Unrelated sets agree on empty parts, which therefore count only for the rare sets that fill
+    no more parts than there can be differences. No link is missed: if two linked sets agree
+    on no filled part, every part that either fills has a difference, so both are such sets.
     """
     if not len(tokens):
         return np.empty(0, dtype=np.int64)
     levels, out = size_levels(percent, len(tokens)), []
     for at in (len(levels) - 2, len(levels) - 1):
-        count = 2 * levels[at][1] * (100 - percent) // (100 + percent) + 1
+        most, count = part_counts(levels, at, percent)
         part = ((tokens >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
         edges = np.searchsorted(part, np.arange(count + 1))
         total = np.append(np.uint64(0), np.cumsum(tokens))
         label = np.arange(count, dtype=np.uint64) + np.uint64(at << 40)
         found = mixed((total[edges[1:]] - total[edges[:-1]]) ^ mixed(label))
-        out.append(found[(edges[1:] > edges[:-1]) | (count < EMPTY_PARTS)])
+        filled = edges[1:] > edges[:-1]
+        out.append(found[filled] if np.count_nonzero(filled) > most else found)
     return np.concatenate(out).view(np.int64)
 
 
 class Block:
     """Members of a group with their shingles in one sorted list."""
 
-    def __init__(self, members: pd.DataFrame):
-        self.ids = members["id"].to_numpy()
-        self.sets = [np.frombuffer(s, dtype=np.uint64) for s in members["tokens"]]
-        self.sizes = np.array([len(s) for s in self.sets])
-        tokens, owner = np.concatenate(self.sets), np.repeat(np.arange(len(self.sets)), self.sizes)
+    def __init__(self, members: Iterable[dict], size: int):
+        sets = [(m["id"], shingles(m["text"], size)) for m in members]
+        self.ids = np.array([i for i, s in sets if len(s)], dtype=np.int64)
+        self.sets = [s for _, s in sets if len(s)]
+        self.sizes = np.array([len(s) for s in self.sets], dtype=np.int64)
+        tokens, owner = np.concatenate([np.empty(0, dtype=np.uint64), *self.sets]), np.repeat(np.arange(len(self.sets)), self.sizes)
         order = np.argsort(tokens, kind="stable")
         self.tokens, self.owner = tokens[order], owner[order]
 
     def linked(self, query: np.ndarray, percent: int) -> np.ndarray:
         """Members similar enough to the query; none without opening if the bound forbids any."""
+        if not len(self.ids):
+            return np.empty(0, dtype=np.int64)
         low, high = (np.searchsorted(self.tokens, query, side=s) for s in ("left", "right"))
         have = high - low
         overlap = np.count_nonzero(have)
@@ -143,18 +156,13 @@ def similar_documents(docs: DataFrame, percent: int = 90, size: int = 3, key: st
     followers = stored(followers, "similar-texts-groups")
     members = followers.select("leader", "id").union(followers.select("leader", F.col("leader").alias("id")).distinct())
 
-    def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in portions(batches):
-            sets = [shingles(t, size) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"].array, "size": [len(s) for s in sets], "tokens": [s.tobytes() for s in sets]})
-
-    sets = stored(texts.where(may_be_in(members)).mapInPandas(tokenize, "id long, size long, tokens binary")
-                  .where("size > 0"), "similar-texts-sets")
-    blocks = (members.join(sets.select("id", "size"), "id").groupBy("leader")
-              .agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks")))
-    placed = (members.join(blocks, "leader").join(sets, "id")
+    blocks = (members.join(profiles.select("id", "n_shingles"), "id").groupBy("leader")
+              .agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks")))
+    # Texts are moved, not their shingles, which take several times the room.
+    placed = (members.join(blocks, "leader").join(texts.where(may_be_in(members)), "id")
               .groupBy("leader", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"))
-              .agg(F.collect_list(F.struct("id", "tokens")).alias("members")))
+              .agg(F.collect_list(F.struct("id", "text")).alias("members")))
+    placed = stored(placed, "similar-texts-blocks")
     # Most groups are one block, compared with itself; only larger ones pair their blocks.
     several = placed.where("blocks > 1")
     across = (several.withColumn("other", F.explode(F.sequence("block", F.col("blocks") - 1))).where("other > block")
@@ -165,11 +173,12 @@ def similar_documents(docs: DataFrame, percent: int = 90, size: int = 3, key: st
         for batch in batches:
             links = []
             for members, others in zip(batch["members"], batch["others"]):
-                left = Block(pd.DataFrame(list(members)))
-                right = left if others is None else Block(pd.DataFrame(list(others)))
+                left = Block(members, size)
+                right = left if others is None else Block(others, size)
                 links += spanning_links(left, right, percent)
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     found = components(across.select("members", "others").union(within).mapInPandas(compare, "a long, b long"))
+    discard(followers, placed)
     return (profiles.join(firsts, same, "left").join(found.withColumnRenamed("id", "first"), "first", "left")
             .select(F.col("id").alias(key), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id")).alias("component_id")))

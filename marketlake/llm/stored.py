@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.session import new_run_dir
+from marketlake.sources import fs
+
+#: Most rows and bytes that go to Python at once. Texts are long, and every task holds such a
+#: batch several times.
+BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1_000,
+           "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
-#: Rows that go to Python at once while a table is written. Texts are long, and every task
-#: holds such a batch several times.
-BATCH_ROWS = 1_000
-_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+def small_batches(spark: SparkSession) -> dict[str, str]:
+    """Send rows to Python in small batches from now on; returns the settings as they were."""
+    usual = {name: spark.conf.get(name) for name in BATCHES}
+    for name, most in BATCHES.items():
+        spark.conf.set(name, str(most))
+    return usual
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
@@ -18,10 +31,18 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     Later steps then neither repeat the work nor depend on the executors that did it.
     """
     spark, path = frame.sparkSession, new_run_dir(frame.sparkSession, purpose)
-    usual = spark.conf.get(_BATCH_SETTING)
-    spark.conf.set(_BATCH_SETTING, min(BATCH_ROWS, int(usual)) if int(usual) > 0 else BATCH_ROWS)
+    usual = small_batches(spark)
     try:
         frame.write.parquet(path)
     finally:
-        spark.conf.set(_BATCH_SETTING, usual)
-    return spark.read.schema(frame.schema).parquet(path)
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    found = spark.read.schema(frame.schema).parquet(path)
+    _folders[found] = path
+    return found
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete tables that :func:`stored` wrote and that nothing will read again."""
+    for frame in frames:
+        fs.remove_own(frame.sparkSession, _folders.pop(frame))

@@ -62,6 +62,16 @@ def test_parts_agree_for_linked_sets():
                 assert set(similar_texts.parts(whole, 90)) & set(similar_texts.parts(less, 90))
 
 
+def test_linked_sets_agree_when_every_filled_part_differs():
+    # Made-up hashes that all lie in a few parts, so that a single change in each leaves only empty ones alike.
+    crowded = np.sort(np.concatenate([np.arange(1, 41, dtype=np.uint64) + np.uint64(at << 59) for at in (1, 9, 20, 30)]))
+    less = np.delete(crowded, [0, 40, 80, 120])
+    found = set(similar_texts.parts(crowded, 80)) & set(similar_texts.parts(less, 80))
+    assert found
+    ordinary = np.unique(np.random.default_rng(3).integers(1, (1 << 64) - 1, 160, dtype=np.uint64))
+    assert not found & set(similar_texts.parts(ordinary, 80))
+
+
 def test_repeated_passages(docs):
     expected, seen = {}, {}
     for i, text in some_texts():
