@@ -59,13 +59,17 @@ def bronze_to_silver(spark: SparkSession, bronze_root: str, silver_root: str) ->
 
 
 def register_bronze(spark: SparkSession, bronze_root: str, database: str = "bronze") -> list[str]:
-    """Register each bronze table's current generation (snapshot and batches) by name."""
+    """Register each bronze table's current generation (snapshot and batches) by name.
+
+    Folders that a merge replaced are retired first, for the catalog reads a generation whole.
+    """
     names = []
     ensure_database(spark, database, f"{bronze_root}/_catalog")
     for table in fs.list_dirs(spark, bronze_root):
         gen = bz.current_generation(spark, f"{bronze_root}/{table}")
         if gen is None:
             continue
+        bz.retire_merged(spark, gen)
         replaceable(spark, database, table)
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
         spark.sql(f"CREATE TABLE `{database}`.`{table}` USING parquet "

@@ -1,6 +1,7 @@
 """The bronze layer: raw source rows with the change envelope, append-only.
 
-Layout: ``<bronze_root>/<table>/gen-<n>/<batch>/part-*.parquet``. A *generation* is one
+Layout: ``<bronze_root>/<table>/gen-<n>/<batch>/part-*.parquet``, where merges of small
+batches lie beside them as ``merged-<first>-<last>``. A *generation* is one
 replication run: it starts with a full snapshot (batch ``snapshot``) and then receives
 change batches (``batch-<id>``). A reload starts a new generation; readers only read
 the newest generation holding a complete snapshot, so nothing ever has to be deleted.
@@ -126,28 +127,48 @@ def _next_generation(spark: SparkSession, table_dir: str) -> str:
     return f"{table_dir}/gen-{n:06d}"
 
 
-def bronze_write(df: DataFrame, gen_dir: str, batch: str, max_rows: int | None = None) -> str:
-    """Write one batch folder of gzip Parquet, each file below the size limit."""
-    path = f"{gen_dir}/{batch}"
-    rows = max_rows or rows_per_file(df)
-    (df.write.mode("errorifexists").option("compression", "gzip").option("maxRecordsPerFile", rows)
-     .parquet(path))
+def _write_limited(df: DataFrame, folder: str, max_rows: int | None, max_bytes: int) -> str:
+    """Write gzip Parquet files of at most ``max_bytes`` to a new folder below ``folder``; returns its path.
+
+    Rows differ in length, so a file can pass the limit that its average row keeps. The files
+    are measured and, where one is too large, written again with fewer rows each.
+    """
+    rows = max_rows or rows_per_file(df, max_bytes)
+    while True:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        (df.write.mode("errorifexists").option("compression", "gzip").option("maxRecordsPerFile", rows)
+         .parquet(path))
+        largest = max((size for _, size in fs.file_sizes(df.sparkSession, path)), default=0)
+        if largest <= max_bytes or rows == 1:
+            return path
+        fs.remove_own(df.sparkSession, path)
+        rows = max(1, int(0.8 * rows * max_bytes / largest))
+
+
+def bronze_write(df: DataFrame, gen_dir: str, batch: str, max_rows: int | None = None,
+                 max_bytes: int = MAX_FILE_BYTES) -> str:
+    """Write one batch folder of gzip Parquet, each file below the size limit, and move it into place."""
+    spark, path = df.sparkSession, f"{gen_dir}/{batch}"
+    if fs.exists(spark, path):
+        raise FileExistsError(path)
+    if not fs.rename(spark, _write_limited(df, f"{gen_dir}/_staging/{batch}", max_rows, max_bytes), path):
+        raise RuntimeError(f"could not publish {path}")
     return path
 
 
 def bronze_snapshot(spark: SparkSession, tables: dict[str, DataFrame], bronze_root: str,
-                    extracted_at, max_rows: int | None = None) -> dict[str, str]:
+                    extracted_at, max_rows: int | None = None, max_bytes: int = MAX_FILE_BYTES) -> dict[str, str]:
     """Copy a full snapshot of each table into a new bronze generation; returns table -> generation.
 
     Each table's snapshot lands in the folder of a fresh generation, so earlier files are
     never rewritten; the snapshot becomes the one readers use once it is complete.
     """
     enveloped = {name: bronze_envelope(df, extracted_at) for name, df in tables.items()}
-    limits = {name: max_rows for name in tables} if max_rows else rows_per_file_all(enveloped)
+    limits = {name: max_rows for name in tables} if max_rows else rows_per_file_all(enveloped, max_bytes)
 
     def copy(name: str) -> tuple[str, str]:
         gen = _next_generation(spark, f"{bronze_root}/{name}")
-        bronze_write(enveloped[name], gen, SNAPSHOT_BATCH, limits[name])
+        bronze_write(enveloped[name], gen, SNAPSHOT_BATCH, limits[name], max_bytes)
         return name, gen
 
     return dict(for_each_table(copy, tables))
@@ -172,18 +193,77 @@ def bronze_append_batch(spark: SparkSession, df: DataFrame, gen_dir: str, batch_
     and a crash mid-write leaves nothing a reader would pick up. Where a store moves folders
     file by file, a stop can leave part of a batch in place; a retry first moves it aside.
     """
-    target = f"{gen_dir}/batch-{batch_id:012d}"
-    if fs.exists(spark, f"{target}/_SUCCESS"):
+    batch = f"batch-{batch_id:012d}"
+    if fs.exists(spark, f"{gen_dir}/{batch}/_SUCCESS") or any(a <= batch_id <= b for a, b, _ in merged_ranges(spark, gen_dir)):
         return False
-    staging = f"{gen_dir}/_staging/batch-{batch_id:012d}-{uuid.uuid4().hex}"
-    bronze_write(df, staging, "data", max_rows)
-    if fs.exists(spark, target) and not fs.rename(spark, target, f"{staging}/unfinished"):
-        raise RuntimeError(f"could not move the unfinished {target} aside")
-    if not fs.rename(spark, f"{staging}/data", target):
-        raise RuntimeError(f"could not publish bronze batch {target}")
+    if fs.exists(spark, f"{gen_dir}/{batch}") and not fs.rename(
+            spark, f"{gen_dir}/{batch}", f"{gen_dir}/_staging/{batch}/unfinished-{uuid.uuid4().hex}"):
+        raise RuntimeError(f"could not move the unfinished {gen_dir}/{batch} aside")
+    bronze_write(df, gen_dir, batch, max_rows)
     return True
 
 
+def merged_ranges(spark: SparkSession, gen_dir: str, until: int | None = None) -> list[tuple[int, int, str]]:
+    """First and last batch id and folder name of every complete merge that no wider one replaces.
+
+    With ``until``, merges that reach beyond that batch don't count."""
+    found = [(*map(int, d.split("-")[1:]), d) for d in fs.list_dirs(spark, gen_dir)
+             if d.startswith("merged-") and fs.exists(spark, f"{gen_dir}/{d}/_SUCCESS")]
+    found = [m for m in found if until is None or m[1] <= until]
+    return [m for m in found if not any(o != m and o[0] <= m[0] and m[1] <= o[1] for o in found)]
+
+
+def change_folders(spark: SparkSession, gen_dir: str, until: int | None = None) -> list[tuple[int, int, str]]:
+    """Folders that together hold every landed change once, in order: merges, and batches outside them.
+
+    With ``until``, the changes up to that batch; an error if they can't be told apart any more."""
+    merged = merged_ranges(spark, gen_dir, until)
+    single = [(int(d.split("-")[1]), d) for d in fs.list_dirs(spark, gen_dir) if d.startswith("batch-")]
+    found = sorted(merged + [(i, i, d) for i, d in single if (until is None or i <= until)
+                             and not any(a <= i <= b for a, b, _ in merged) and fs.exists(spark, f"{gen_dir}/{d}/_SUCCESS")])
+    if until is not None and any(a <= until < b for a, b, _ in merged_ranges(spark, gen_dir)) and (not found or found[-1][1] < until):
+        raise FileNotFoundError(f"batch {until} of {gen_dir} was merged with later ones and retired")
+    return found
+
+
+def bronze_compact(spark: SparkSession, gen_dir: str, max_bytes: int = MAX_FILE_BYTES) -> str | None:
+    """Merge the small files of landed change batches into few; returns the new folder, or None.
+
+    New batches are merged with each other and with earlier merges next to them that are still
+    small. The merge appears by one move, and :func:`read_bronze` then takes it in place of the
+    folders it covers, so a reader finds every change once at any moment, and a stop leaves at
+    most an unused staging folder. Without new batches nothing is written. The covered folders
+    stay until :func:`retire_merged`, for readers that started before.
+    """
+    folders = change_folders(spark, gen_dir)
+    sizes = [[size for _, size in fs.file_sizes(spark, f"{gen_dir}/{d}")] for _, _, d in folders]
+    start = len(folders)
+    while start and (folders[start - 1][2].startswith("batch-") or sum(sizes[start - 1]) < max_bytes // 2):
+        start -= 1
+    chosen, chosen_sizes = folders[start:], sum(sizes[start:], [])
+    if not any(d.startswith("batch-") for _, _, d in chosen) or len(chosen_sizes) < 2:
+        return None
+    files = -(-2 * sum(chosen_sizes) // max_bytes)
+    rows = spark.read.parquet(*[f"{gen_dir}/{d}" for _, _, d in chosen])
+    return bronze_write(rows.coalesce(files), gen_dir, f"merged-{chosen[0][0]:012d}-{chosen[-1][1]:012d}", None, max_bytes)
+
+
+def retire_merged(spark: SparkSession, gen_dir: str) -> list[str]:
+    """Move folders that a merge replaces out of the table, to ``_replaced``; returns their new paths.
+
+    For when no reader from before the merge is left. The storage's own retention rule can
+    empty ``_replaced``: nothing reads it.
+    """
+    used = {d for _, _, d in change_folders(spark, gen_dir)}
+    merged = merged_ranges(spark, gen_dir)
+    old = [d for d in fs.list_dirs(spark, gen_dir) if d.startswith(("batch-", "merged-")) and d not in used
+           and any(a <= int(d.split("-")[1]) and int(d.split("-")[-1]) <= b for a, b, _ in merged)]
+    for d in old:
+        if not fs.rename(spark, f"{gen_dir}/{d}", f"{gen_dir}/_replaced/{d}"):
+            raise RuntimeError(f"could not move {gen_dir}/{d}")
+    return [f"{gen_dir}/_replaced/{d}" for d in old]
+
+
 def checkpoint_for(gen_dir: str, stream_name: str) -> str:
     """Checkpoint folder of a downstream stream over one bronze generation."""
     return f"{gen_dir}/_checkpoints/{stream_name}"
@@ -205,9 +285,7 @@ def read_bronze(spark: SparkSession, bronze_root: str, table: str, schema: T.Str
     reader = spark.read.option("recursiveFileLookup", True)
     if schema is not None:
         reader = reader.schema(schema)
-    last = "batch-~" if until is None else f"batch-{until:012d}" if until >= 0 else "batch-"
-    return reader.parquet(f"{gen}/{SNAPSHOT_BATCH}", *[f"{gen}/{b}" for b in fs.list_dirs(spark, gen)
-                                                      if "batch-" <= b <= last and fs.exists(spark, f"{gen}/{b}/_SUCCESS")])
+    return reader.parquet(f"{gen}/{SNAPSHOT_BATCH}", *[f"{gen}/{d}" for _, _, d in change_folders(spark, gen, until)])
 
 
 def drift_scan(spark: SparkSession, paths, schema: T.StructType | None = None) -> DataFrame:

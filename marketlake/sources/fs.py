@@ -75,6 +75,13 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
                   if s.isFile() and not s.getPath().getName().startswith(("_", ".")))
 
 
+def file_sizes(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Names and bytes of the visible files directly under ``path``."""
+    fs, p = _fs(spark, path)
+    return [(s.getPath().getName(), s.getLen()) for s in fs.listStatus(p)
+            if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created earlier in the same run."""
     fs, p = _fs(spark, path)

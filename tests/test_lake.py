@@ -70,6 +70,50 @@ def test_snapshot_files_respect_a_small_size_limit(spark, sf01):
     assert bz.rows_per_file(computed, limit) > 0
 
 
+def test_long_rows_in_one_place_stay_under_the_size_limit(spark):
+    # Made-up rows: the last tenth is a hundred times as long as the others, and hard to compress.
+    text = F.when(F.col("id") < 9_000, F.sha2(F.col("id").cast("string"), 256)).otherwise(
+        F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(100)), lambda i: F.sha2(F.concat("id", F.lit("-"), i), 256))))
+    rows = spark.range(0, 10_000, numPartitions=1).withColumn("text", text)
+    source = _tmp("long-rows-") + "/t"
+    rows.write.parquet(source)
+    gen = bz.bronze_snapshot(spark, {"t": spark.read.parquet(source)}, _tmp("long-"), dt.datetime(2024, 1, 1), max_bytes=1 << 20)["t"]
+    sizes = [os.path.getsize(p) for p in glob.glob(f"{gen}/snapshot/*.parquet")]
+    assert max(sizes) <= 1 << 20 < sum(sizes)
+    assert spark.read.parquet(f"{gen}/snapshot").count() == 10_000
+
+
+def test_merged_changes_are_read_once_at_any_moment(spark, sf001):
+    root, orders = _tmp("merge-"), read_table(spark, sf001, "shop_orders")
+    changes = read_table(spark, sf001, "order_changes").select("op", "extracted_at", "change_seq", *orders.columns)
+    gen = bz.bronze_snapshot(spark, {"t": orders}, root, dt.datetime(2024, 1, 1))["t"]
+
+    def seen(until=None):
+        return sorted(r[0] for r in bz.read_bronze(spark, root, "t", until=until).where("change_seq <> -1").select("change_seq").collect())
+
+    def batch(i):
+        return changes.where(F.col("change_seq") % 4 == i)
+
+    for i in range(3):
+        assert bz.bronze_append_batch(spark, batch(i).repartition(3), gen, i)
+    before, first = seen(), seen(until=0)
+    merged = bz.bronze_compact(spark, gen)
+    assert len(glob.glob(f"{merged}/*.parquet")) == 1
+    assert seen() == before and seen(until=0) == first
+    assert bz.bronze_compact(spark, gen) is None
+    assert not bz.bronze_append_batch(spark, batch(1), gen, 1)
+    assert len(bz.retire_merged(spark, gen)) == 3 and seen() == before
+    assert not bz.bronze_append_batch(spark, batch(1), gen, 1)
+    with pytest.raises(FileNotFoundError):
+        seen(until=0)
+    assert bz.bronze_append_batch(spark, batch(3), gen, 3)
+    everything = sorted(r[0] for r in changes.select("change_seq").collect())
+    assert seen() == everything
+    assert bz.bronze_compact(spark, gen) and seen() == everything
+    bz.retire_merged(spark, gen)
+    assert spark.read.option("recursiveFileLookup", True).parquet(gen).where("change_seq <> -1").count() == len(everything)
+
+
 def test_reload_replaces_what_readers_see(spark, sf001):
     root = _tmp("reload-")
     orders = {"shop_orders": read_table(spark, sf001, "shop_orders")}
