@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.frames import union_all
 from marketlake.operators import cdc, mart, quality, silver, staging
 from marketlake.sources import bronze as bz
 from marketlake.sources import fs
-from marketlake.sources.lake import ensure_database, materialize_table, materialize_view, replaceable, silver_write
+from marketlake.sources.lake import ensure_database, lake_crawl, materialize_table, materialize_view, replaceable, silver_write
+from marketlake.streaming.land import cdc_land, change_stream
 from marketlake.tables import ORDER_CHANGES, SILVER_TABLES, SPECS
 
 SILVER_PARTITIONS = {"shop_orders": ("purchase_month",)}
@@ -103,3 +107,28 @@ def store_quality_report(spark: SparkSession, silver_db: str, gold_root: str, go
     tables = {t: spark.table(f"`{silver_db}`.`{t}`") for t in SILVER_TABLES}
     report = quality.quality_report(tables, quality.silver_rules())
     return materialize_table(spark, report, gold_root, gold_db, "quality_report")
+
+
+def lake_upkeep(spark: SparkSession, sources: dict[str, DataFrame], changes_path: str, root: str) -> dict[tuple[str, str], int]:
+    """Bring the lasting lake at ``root`` up to date; returns the rows of every table by layer and name.
+
+    A source table is copied to bronze only if the lake has no snapshot of it yet. Of the order
+    changes, only files that have come to ``changes_path`` since the last run are landed; the
+    landing stream's checkpoint remembers the others. Silver tables, their catalog entries and
+    the wide orders table are then renewed at the same root. After a stop, the next run goes on
+    where this one ended.
+    """
+    bronze_root, silver_root, gold_root = f"{root}/bronze", f"{root}/silver", f"{root}/gold"
+    fresh = {name: df for name, df in sources.items() if bz.current_generation(spark, f"{bronze_root}/{name}") is None}
+    if fresh:
+        bz.bronze_snapshot(spark, fresh, bronze_root, dt.datetime.now(dt.timezone.utc))
+    orders = bz.current_generation(spark, f"{bronze_root}/shop_orders")
+    landing = cdc_land(change_stream(spark, changes_path), orders, bz.landing_checkpoint(orders))
+    landing.awaitTermination()
+    names = register_bronze(spark, bronze_root)
+    bronze_to_silver(spark, bronze_root, silver_root)
+    names += [f"silver.{r.table_name}" for r in lake_crawl(spark, silver_root, "silver").select("table_name").distinct().collect()]
+    publish_staging_views(spark, "silver", "staging", f"{silver_root}/_catalog_staging")
+    names.append(build_mart(spark, gold_root))
+    counts = union_all([spark.table(n).agg(F.count("*").alias("rows")).select(F.lit(n).alias("name"), "rows") for n in names])
+    return {tuple(r.name.split(".", 1)): r.rows for r in counts.select("name", F.col("rows")).collect()}

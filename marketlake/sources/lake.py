@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake import descriptions
 from marketlake.frames import union_all
 from marketlake.sources import fs
 
@@ -63,8 +64,12 @@ def read_version(spark: SparkSession, path: str, partition_by=()) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+def _comment(text: str | None) -> str:
+    return " COMMENT '" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" if text else ""
+
+
+def _ddl(schema: T.StructType, notes: dict[str, str]) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}{_comment(notes.get(f.name))}" for f in schema.fields)
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -87,14 +92,18 @@ def replaceable(spark: SparkSession, database: str, table: str) -> bool:
 
 def register_table(spark: SparkSession, database: str, table: str, path: str, partition_by=(),
                    db_location: str | None = None) -> str:
-    """Point a catalog table at a stored version (an external table) and load its partitions."""
+    """Point a catalog table at a stored version (an external table) and load its partitions.
+
+    Tables and columns that :mod:`marketlake.descriptions` knows carry their description.
+    """
     schema = read_version(spark, path, partition_by).schema
     name = f"`{database}`.`{table}`"
     ensure_database(spark, database, db_location)
     replaceable(spark, database, table)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet{parts} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {name} ({_ddl(schema, descriptions.COLUMNS.get(table, {}))}) USING parquet{parts} "
+              f"LOCATION '{path}'{_comment(descriptions.TABLES.get(table))}")
     if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return f"{database}.{table}"

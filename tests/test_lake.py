@@ -268,3 +268,26 @@ def test_stored_results_are_tables_of_a_lasting_lake(spark, sf001, tmp_path):
         assert str(tmp_path) in spark.table("gold.orders_obt").inputFiles()[0]
     finally:
         spark.conf.unset("spark.marketlake.lake.root")
+
+
+def test_upkeep_lands_only_what_is_new(spark, sf001):
+    root = _tmp("upkeep-")
+    sources = {t.name: read_table(spark, sf001, t.name) for t in SOURCE_TABLES}
+    changes = read_table(spark, sf001, "order_changes")
+    late = F.col("change_seq") % 3 == 0
+
+    def rows(table):
+        return sorted(map(str, spark.table(table).collect()))
+
+    changes.where(~late).write.parquet(f"{root}/changes")
+    first = pipeline.lake_upkeep(spark, sources, f"{root}/changes", f"{root}/lake")
+    changes.where(late).write.mode("append").parquet(f"{root}/changes")
+    second = pipeline.lake_upkeep(spark, sources, f"{root}/changes", f"{root}/lake")
+    assert second["bronze", "shop_orders"] - first["bronze", "shop_orders"] == changes.where(late).count() > 0
+    stepwise = {t: rows(t) for t in ("silver.shop_orders", "gold.orders_obt")}
+    assert pipeline.lake_upkeep(spark, sources, f"{root}/changes", f"{root}/lake") == second
+    assert {t: rows(t) for t in stepwise} == stepwise
+    comments = {c.name: c.description for c in spark.catalog.listColumns("silver.customers")}
+    assert comments["customer_city"] == "Customer city name." and all(comments.values())
+    assert pipeline.lake_upkeep(spark, sources, f"{root}/changes", f"{root}/at-once") == second
+    assert {t: rows(t) for t in stepwise} == stepwise
