@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 import zlib
 from itertools import combinations
 
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlake.llm import exact_search, near_vectors, packing, personal_data, repeated_passages, section_tokens, similar_texts
+from marketlake.llm import exact_search, near_vectors, packing, personal_data, repeated_passages, section_tokens, similar_texts, stored
 from marketlake.llm.tokens import load_tokenizer, tokenizer_file
 
 SPACE = "[^\\x20\\x09-\\x0D]+"
@@ -52,6 +53,24 @@ def test_similar_documents(docs):
     assert len(set(group.values())) < len(group) - 3
 
 
+def test_groups_of_similar_documents_take_turns(spark, monkeypatch):
+    """The disk never holds the texts of all groups, nor what a turn before left."""
+    draw = np.random.default_rng(8)
+    texts = [t for _ in range(40) for t in [" ".join(draw.choice(WORDS, 60))] for t in (t, f"{t} end")]
+    turns, keep = [], similar_texts.stored
+
+    def observed(frame, purpose):
+        out = keep(frame, purpose)
+        if purpose == "similar-texts-blocks":
+            turns.append(out.selectExpr("sum(size(members))").first()[0] or 0)
+        return out
+
+    monkeypatch.setattr(similar_texts, "stored", observed)
+    found = similar_texts.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(80)}
+    assert sum(turns) >= 80 and max(turns) < 60
+
+
 def test_parts_agree_for_linked_sets():
     draw = np.random.default_rng(5)
     for size in (1, 5, 9, 10, 19, 40, 333):
@@ -169,6 +188,19 @@ def test_personal_data_of_any_form(spark):
     assert clean[52] == texts[52]
 
 
+def test_stored_tables_leave_no_shuffled_rows(spark):
+    def shuffled() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    counts = stored.stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    end = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before and counts.count() == 7
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     draw = np.random.default_rng(2)
