@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from marketlake.llm import exact_search, near_vectors, packing, personal_data, repeated_passages, section_tokens, similar_texts, stored
 from marketlake.llm.tokens import load_tokenizer, tokenizer_file
+from marketlake.sources import fs
 
 SPACE = "[^\\x20\\x09-\\x0D]+"
 WORDS = [f"w{i}" for i in range(400)]
@@ -188,6 +189,22 @@ def test_personal_data_of_any_form(spark):
     assert clean[52] == texts[52]
 
 
+def test_personal_data_keeps_no_words_of_texts(spark, monkeypatch):
+    """The words of all texts take as much disk as the texts and go before the texts are joined. Addresses are made up for the test."""
+    folders, keep = [], personal_data.stored
+
+    def observed(frame, purpose):
+        out = keep(frame, purpose)
+        if purpose == "personal-data-words":
+            folders.append(stored._folders[out])
+        return out
+
+    monkeypatch.setattr(personal_data, "stored", observed)
+    texts = [f"Write to user{i}@mail.example.com for details" for i in range(3)]
+    assert personal_data.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count() == 3
+    assert len(folders) == 1 and not fs.exists(spark, folders[0])
+
+
 def test_stored_tables_leave_no_shuffled_rows(spark):
     def shuffled() -> set[str]:
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
