@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.session import new_run_dir
 from marketlake.sources import fs
 
-STEP_SCHEMA = "product_id string, W double, c double, q double, q_prev double"
+STEP_SCHEMA = "product long, W double, c double, q double, q_prev double"
 
 
 def baskets(items: DataFrame) -> DataFrame:
@@ -83,7 +83,9 @@ def copurchase_pagerank(items: DataFrame, damping: float = 0.85, tol: float = 1e
     basket, then a join and a sum per product, over the incidence rows: no product pair
     is ever materialised, so the cost stays linear in item lines even for a basket
     holding a third of them, and every sum has a partial, map-side phase (a hot product
-    or basket is never gathered into one task).
+    or basket is never gathered into one task). Baskets of one product are left out: they
+    only give ``x(a)`` to ``S`` and take it off again. Steps move numbers instead of the
+    long ids of orders and products.
 
     Teleport and the rank of edge-less products are both spread uniformly, so the
     PageRank vector is proportional to the solution of ``q = d M q + 1/n``. ``M`` is the
@@ -99,28 +101,30 @@ def copurchase_pagerank(items: DataFrame, damping: float = 0.85, tol: float = 1e
     """
     spark = items.sparkSession
     inc = baskets(items)
-    size = inc.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    inc = inc.join(size, "order_id").select("order_id", "product_id", "_size").checkpoint()
-    weights = inc.groupBy("product_id").agg(F.sum(F.col("_size") - 1).cast("double").alias("W"),
+    size = inc.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
+    orders = size.withColumn("basket", F.monotonically_increasing_id()).checkpoint()
+    names = (items.where("product_id is not null").select("product_id").distinct()
+             .withColumn("product", F.monotonically_increasing_id()).checkpoint())
+    inc = inc.join(orders, "order_id").join(names, "product_id").select("basket", "product", "_size").checkpoint()
+    weights = inc.groupBy("product").agg(F.sum(F.col("_size") - 1).cast("double").alias("W"),
                                             F.count(F.lit(1)).cast("double").alias("c"))
-    nodes = (items.where("product_id is not null").select("product_id").distinct()
-             .join(weights, "product_id", "left").na.fill(0.0, ["W", "c"]).checkpoint())
-    links = inc.select("order_id", "product_id")
+    nodes = names.select("product").join(weights, "product", "left").na.fill(0.0, ["W", "c"]).checkpoint()
+    links = inc.select("basket", "product")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "product_id string, rank double")
-    v = nodes.select("product_id", "W", "c", F.lit(1.0 / n).alias("q"), F.lit(1.0 / n).alias("q_prev")).checkpoint()
+    v = nodes.select("product", "W", "c", F.lit(1.0 / n).alias("q"), F.lit(1.0 / n).alias("q_prev")).checkpoint()
     scratch = new_run_dir(spark, "pagerank")
     rho2 = damping * damping
     omega = 1.0
     for k in range(1, max_iter + 1):
         omega = 1.0 if k == 1 else (1.0 / (1.0 - rho2 / 2.0) if k == 2 else 1.0 / (1.0 - rho2 * omega / 4.0))
         own = F.when(F.col("W") > 0, F.col("q") / F.col("W")).otherwise(0.0)
-        per_basket = links.join(v, "product_id").groupBy("order_id").agg(F.sum(own).alias("S"))
-        inflow = links.join(per_basket, "order_id").groupBy("product_id").agg(F.sum("S").alias("_s"))
+        per_basket = links.join(v, "product").groupBy("basket").agg(F.sum(own).alias("S"))
+        inflow = links.join(per_basket, "basket").groupBy("product").agg(F.sum("S").alias("_s"))
         step = F.lit(1.0 / n) + F.lit(damping) * (F.coalesce("_s", F.lit(0.0)) - F.col("c") * own)
         q_new = F.lit(omega) * (step - F.col("q_prev")) + F.col("q_prev")
-        stepped = v.join(inflow, "product_id", "left").select("product_id", "W", "c", q_new.alias("q"),
+        stepped = v.join(inflow, "product", "left").select("product", "W", "c", q_new.alias("q"),
                                                          F.col("q").alias("q_prev"))
         # Each step is written to the run's scratch folder and read back: one job per
         # step, and the next step's plan starts from those files (lineage cut).
@@ -136,4 +140,4 @@ def copurchase_pagerank(items: DataFrame, damping: float = 0.85, tol: float = 1e
     else:
         raise RuntimeError(f"ranks still change after {max_iter} steps")
     total = v.agg(F.sum("q")).scalar()
-    return v.select("product_id", (F.col("q") / total).alias("rank"))
+    return v.join(names, "product").select("product_id", (F.col("q") / total).alias("rank"))

@@ -223,6 +223,23 @@ def test_pagerank_keeps_products_without_an_order(spark):
     assert ranks["c"] < ranks["a"]
 
 
+def test_pagerank_steps_do_not_move_long_ids(spark, monkeypatch):
+    from marketlake.operators import graph as g
+    sizes, remove = [], g.fs.remove_own
+
+    def observed(spark, path):
+        sizes.append(sum(size for _, size in g.fs.file_sizes(spark, path)))
+        remove(spark, path)
+
+    monkeypatch.setattr(g.fs, "remove_own", observed)
+    draw = np.random.default_rng(4)
+    names = ["".join(draw.choice(list("0123456789abcdef"), 2000)) for _ in range(200)]
+    rows = [(f"o{i}", names[j % 200]) for i in range(200) for j in (i, i + 1, i + 7)]
+    with pytest.raises(RuntimeError):
+        copurchase_pagerank(spark.createDataFrame(rows, "order_id string, product_id string"), max_iter=3)
+    assert sizes and max(sizes) < 200 * 500
+
+
 def test_pagerank_reports_ranks_that_have_not_settled(spark):
     items = spark.createDataFrame([("o1", "a"), ("o1", "b"), ("o2", "b"), ("o2", "c")], "order_id string, product_id string")
     with pytest.raises(RuntimeError):
