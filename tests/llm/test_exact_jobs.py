@@ -72,6 +72,38 @@ def test_groups_of_similar_documents_take_turns(spark, monkeypatch):
     assert sum(turns) >= 80 and max(turns) < 60
 
 
+def test_texts_that_share_only_a_passage_are_not_moved(spark, monkeypatch):
+    draw = np.random.default_rng(9)
+    passage = " ".join(draw.choice(WORDS, 40))
+    texts = [f"{passage} {' '.join(map(str, draw.integers(0, 1 << 40, 40)))}" for _ in range(60)]
+    texts += [f"{texts[0]} end", f"{texts[7]} end"]
+    moved, keep = [], similar_texts.stored
+
+    def observed(frame, purpose):
+        out = keep(frame, purpose)
+        if purpose == "similar-texts-blocks":
+            moved.extend(m["id"] for r in out.collect() for m in r["members"])
+        return out
+
+    monkeypatch.setattr(similar_texts, "stored", observed)
+    monkeypatch.setattr(similar_texts, "BLOCK_SKETCHES", 16)
+    found = similar_texts.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: {60: 0, 61: 7}.get(i, i) for i in range(62)}
+    assert set(moved) == {0, 7, 60, 61}
+
+
+def test_sketches_rule_out_no_linked_sets():
+    draw = np.random.default_rng(6)
+    for size in (1, 9, 40, 333, 5_000):
+        whole = np.unique(draw.integers(1, 1 << 63, size + size // 9, dtype=np.uint64))
+        sets = [np.sort(draw.permutation(whole)[drop:]) for drop in range(0, size // 9 + 1, size // 90 + 1)]
+        members = [{"id": i, "n_shingles": len(s), "sketch": similar_texts.sketch(s)} for i, s in enumerate(sets)]
+        for one in members[1:]:
+            linked = 100 * one["n_shingles"] >= 90 * len(whole)
+            assert not linked or similar_texts.possible_links(members[:1], [one], 90).all()
+    assert not similar_texts.possible_links(members[:1], members[:1], 90).any()
+
+
 def test_parts_agree_for_linked_sets():
     draw = np.random.default_rng(5)
     for size in (1, 5, 9, 10, 19, 40, 333):
@@ -205,6 +237,23 @@ def test_personal_data_keeps_no_words_of_texts(spark, monkeypatch):
     assert len(folders) == 1 and not fs.exists(spark, folders[0])
 
 
+def test_personal_data_stores_each_text_once(spark, monkeypatch):
+    """Addresses are made up for the test."""
+    rows, keep = [], personal_data.stored
+
+    def observed(frame, purpose):
+        out = keep(frame, purpose)
+        if purpose == "personal-data":
+            rows.extend(map(str, out.collect()))
+        return out
+
+    monkeypatch.setattr(personal_data, "stored", observed)
+    docs = spark.createDataFrame([(1, "Write to user@mail.example.com for details")], "doc_id long, text string")
+    for kept in (("doc_id", "text"), ("doc_id",)):
+        assert personal_data.find(docs, keep=kept).first()["found"][0]["start"] == 9
+    assert [row.count("for details") for row in rows] == [1, 1]
+
+
 def test_stored_tables_leave_no_shuffled_rows(spark):
     def shuffled() -> set[str]:
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()

@@ -67,6 +67,18 @@ def test_sample_has_the_target_shares(spark):
     assert counts["small"] == 2000 and abs(counts["large"] - 2000) < 200
 
 
+def test_mixing_leaves_documents_in_place(spark):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.range(100).select(F.col("id").alias("doc_id"), F.lit("only").alias("source"))
+        sample = mixing.mix(docs, {"source": F.col("source")}, F.lit(1))
+        assert sample.count() == 100
+        assert "hashpartitioning" not in sample._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_a_stray_document_does_not_thin_the_others(spark, tmp_path):
     docs = spark.range(5_001).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20).alias("text"), F.lit("en").alias("lang"),
                                      F.when(F.col("id") == 5_000, "stray").otherwise("usual").alias("source"))
