item_file_intake: parse each line of a partner's file once

Symptom: Loading 150,735 item lines took 7,723 CPU seconds per GB in the JVM and 95 in garbage collection; nearly all of it went to two stages that read the text.
Evidence: Good and faulty lines were filtered from the parsed rows, and the optimizer moved both filters into the scan, where the condition repeats the whole line parser for every column that it checks.
Fix: The parsed lines are written once as Parquet for the run, both tables are filled from that copy, and it is then removed; a line's fields are also extracted once instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1178 -> 252 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.38 GB, longest task 48 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6270 -> 547 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.83 GB, longest task 169 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1335 -> 270 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.38 GB, longest task 58 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -39,10 +39,11 @@ def split_lines(lines: DataFrame) -> DataFrame:
     """``line_id``, ``file_name``, ``line`` and ``values``, its unquoted fields; null if there aren't as many as
     columns or a quote stays open."""
     open_quote = (F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))) % 2 == 1
-    raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(FIELD), F.lit(1))
-    fields = F.transform(raw, lambda f: F.when(F.regexp_like(f, F.lit(QUOTED)), F.replace(F.regexp_extract(f, QUOTED, 1), F.lit('""'), F.lit('"')))
+    # A column of its own, so that a line is split once for both the number of fields and their values.
+    lines = lines.withColumn("raw", F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(FIELD), F.lit(1)))
+    fields = F.transform("raw", lambda f: F.when(F.regexp_like(f, F.lit(QUOTED)), F.replace(F.regexp_extract(f, QUOTED, 1), F.lit('""'), F.lit('"')))
                          .when(f != "", f))
-    whole = ~open_quote & (F.size(raw) == len(ORDER_ITEMS.columns))
+    whole = ~open_quote & (F.size("raw") == len(ORDER_ITEMS.columns))
     return lines.select("line_id", "file_name", "line", F.when(whole, fields).alias("values"))
 
 

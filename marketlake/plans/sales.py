@@ -9,8 +9,9 @@ from marketlake.frames import union_all
 from marketlake.operators import mart, reports, star
 from marketlake.operators.item_files import read_item_lines
 from marketlake.plans import mart as plans
-from marketlake.session import lake_root
-from marketlake.sources.lake import external_scan, materialize_table
+from marketlake.session import lake_root, new_run_dir
+from marketlake.sources import fs
+from marketlake.sources.lake import external_scan, materialize_table, read_version, silver_write
 from marketlake.tables import ORDER_ITEMS, read_table
 
 STAR_SCHEMA_BUILD_SQL = """
@@ -35,9 +36,15 @@ DASHBOARD_REFRESH_SQL = "\nUNION ALL\n".join(
 def item_file_intake(spark: SparkSession, root: str) -> DataFrame:
     """Load partners' item lines into a typed table, and set faulty lines aside as delivered with their reason."""
     lines, lake = read_item_lines(read_table(spark, root, "item_file_lines")), lake_root(spark, "item_file_intake")
+    # Both tables take their rows from one stored parse: a filter on the fault would be moved into the scan
+    # and there parse a line again for each column that it checks. Only faulty lines keep their text.
+    parsed = new_run_dir(spark, "parsed_item_lines")
+    lines = lines.withColumn("line", F.when(F.col("fault").isNotNull(), F.col("line")))
+    lines = read_version(spark, silver_write(lines, parsed, "lines"))
     materialize_table(spark, lines.where("fault is null").drop("line", "fault"), f"{lake}/silver", "silver", "partner_items")
     materialize_table(spark, lines.where("fault is not null").select("line_id", "file_name", "line", "fault"), f"{lake}/silver", "silver",
                       "partner_items_faulty")
+    fs.remove_own(spark, parsed)
     good, faulty = external_scan(spark, "silver", "partner_items"), external_scan(spark, "silver", "partner_items_faulty")
     return (good.withColumn("fault", F.lit(None).cast("string")).unionByName(faulty.drop("line"), allowMissingColumns=True)
             .select("line_id", "file_name", "fault", *ORDER_ITEMS.columns))

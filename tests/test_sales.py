@@ -88,6 +88,24 @@ def test_item_file_intake(spark, data, request):
     assert faulty == {r.line_id: r.line for r in lines if r.line_id in expected and expected[r.line_id][1]}
 
 
+def test_each_item_line_is_parsed_once(spark, tmp_path, monkeypatch):
+    # Made-up lines: missing texts and names, a header and a line that come twice, and a file of one line.
+    good, bad = f"{A},1,{B},{C},2023-02-28,10.5,1", f"{A},x,{B},{C},2023-02-28,1,1"
+    rows = [(1, "a.csv", "header"), (1, "a.csv", "header"), (2, "a.csv", good), (2, "a.csv", good), (3, "a.csv", None), (4, "a.csv", bad),
+            (5, None, good), (6, None, None), (7, "b.csv", good)]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line string")
+    lines.write.parquet(f"{tmp_path}/item_file_lines.parquet")
+    assert read_item_lines(lines)._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    plans, store = [], sales.materialize_table
+    monkeypatch.setattr(sales, "materialize_table", lambda spark, df, *to: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or store(spark, df, *to))
+    found = sales.item_file_intake(spark, str(tmp_path)).collect()
+    assert len(plans) == 2 and not any("regexp" in p for p in plans)
+    assert sorted((r.line_id, r.fault or "", r.price) for r in found) == [
+        (2, "", 10.5), (2, "", 10.5), (3, "field_count", None), (4, "order_item_qty", None), (5, "", 10.5), (6, "field_count", None)]
+    faulty = spark.table("silver.partner_items_faulty").collect()
+    assert {(r.line_id, r.file_name, r.line) for r in faulty} == {(3, "a.csv", None), (4, "a.csv", bad), (6, None, None)}
+
+
 def test_dimension_keys_have_no_gaps(spark):
     rows = spark.range(5000).select(F.when(F.col("id") % 7 != 0, F.concat(F.lit("p"), F.col("id") % 1000)).alias("code"))
     members = star.dimension(rows, "code", "key").collect()
