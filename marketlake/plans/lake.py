@@ -48,10 +48,16 @@ def _source_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {spec.name: read_table(spark, root, spec.name) for spec in SOURCE_TABLES}
 
 
-def _row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Rows of each stored table, counted in one job (Parquet counts read file footers)."""
+def _row_counts(spark: SparkSession, stored: dict[str, str] | DataFrame) -> DataFrame:
+    """Rows of each stored table, given their paths or the report of a crawl.
+
+    Paths are counted in one job (Parquet counts read file footers). A report has the rows of every
+    partition already, so no table is read again; it names no table without rows.
+    """
+    if isinstance(stored, DataFrame):
+        return stored.groupBy("table_name").agg(F.sum("rows").alias("rows"))
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
-             for n, p in paths.items()]
+             for n, p in stored.items()]
     out = union_all(parts)
     return out
 
@@ -159,14 +165,14 @@ def lake_refresh(spark: SparkSession, root: str) -> DataFrame:
     run, bronze_root, silver_root = _landed_lake(spark, root, "lake_refresh")
     gold_root = f"{run}/gold"
     paths = pipeline.bronze_to_silver(spark, bronze_root, silver_root)
-    silver_rows = _row_counts(spark, paths).agg(F.sum("rows")).first()[0]
-    registered = crawl(spark, silver_root, "silver").select("table_name").distinct().count()
+    crawled = {r.table_name: r.rows for r in _row_counts(spark, crawl(spark, silver_root, "silver")).collect()}
     report = pipeline.store_quality_report(spark, "silver", gold_root, "gold")
     failing = spark.table(report).where(F.col("failures") > 0).count()
     views = pipeline.publish_staging_views(spark, "silver", "staging", f"{silver_root}/_catalog_staging")
     obt = pipeline.build_mart(spark, gold_root, "staging", "gold")
     mart_rows = spark.table(obt).count()
-    rows = [("silver", silver_rows), ("catalog", registered), ("quality", failing),
+    # A lasting lake can have other silver tables beside those written by this run.
+    rows = [("silver", sum(crawled.get(table, 0) for table in paths)), ("catalog", len(crawled)), ("quality", failing),
             ("staging", len(views)), ("mart", mart_rows)]
     return spark.createDataFrame(rows, "stage string, rows bigint")
 

@@ -138,11 +138,10 @@ def lake_crawl(spark: SparkSession, layer_root: str, database: str) -> DataFrame
         # A NULL partition value is stored under Hive's default partition name.
         label = (F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c), F.lit(NULL_PARTITION)))
                                     for c in parts]) if parts else F.lit(""))
-        per_file = t.select(label.alias("partition"), F.col("_metadata.file_path").alias("f"),
-                            F.col("_metadata.file_size").alias("size")) \
-            .groupBy("partition", "f", "size").agg(F.count(F.lit(1)).alias("rows"))
-        reports.append(per_file.groupBy("partition").agg(
-            F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"))
+        # A file counts where its first row is met, so no row has to be grouped by its file.
+        first = F.col("_metadata.row_index") == 0
+        reports.append(t.groupBy(label.alias("partition")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(first).alias("files"), F.sum(F.when(first, F.col("_metadata.file_size"))).alias("bytes"))
             .select(F.lit(table).alias("table_name"), "partition", "rows", "files", "bytes"))
     if not reports:
         return spark.createDataFrame([], "table_name string, partition string, rows bigint, files bigint, bytes bigint")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from marketlake.operators import pipeline
 from marketlake.sources import bronze as bz
 from marketlake.sources import files, lake, loader
-from marketlake.tables import SOURCE_TABLES, read_table
+from marketlake.tables import ORDER_CHANGES, SILVER_TABLES, SOURCE_TABLES, read_table
 
 
 def _tmp(prefix):
@@ -158,6 +158,22 @@ def test_silver_orders_partition_by_month_text_and_crawl_sees_every_row(spark, s
     assert spark.table("silver_test.shop_orders").inputFiles()[0].find(again["shop_orders"].split("/")[-1]) >= 0
 
 
+def test_crawl_sizes_each_partition_from_its_files(spark, tmp_path):
+    # Made-up rows: a partition without a value, one in several files, and a table without rows.
+    rows = spark.range(9_000).select("id", F.when(F.col("id") % 3 > 0, F.concat(F.lit("m"), F.col("id") % 3)).alias("month"))
+    lake.silver_write(rows.repartition(3), str(tmp_path), "sales", ["month"], rows_per_file=400)
+    lake.silver_write(rows.repartition(2), str(tmp_path), "flat")
+    lake.silver_write(rows.limit(0), str(tmp_path), "none")
+    report = lake.lake_crawl(spark, str(tmp_path), "crawled")
+    assert "file_path" not in report._jdf.queryExecution().optimizedPlan().toString()
+    expected = {}
+    for table, folder, pattern in (("sales", "month=m1", "*/month=m1"), ("sales", "month=m2", "*/month=m2"),
+                                   ("sales", "month=__HIVE_DEFAULT_PARTITION__", "*/month=__*"), ("flat", "", "*")):
+        sizes = [os.path.getsize(f) for f in glob.glob(f"{tmp_path}/{table}/{pattern}/*.parquet")]
+        expected[table, folder] = (9_000 if table == "flat" else 3_000, len(sizes), sum(sizes))
+    assert {(r.table_name, r.partition): (r.rows, r.files, r.bytes) for r in report.collect()} == expected
+
+
 def test_views_follow_rows_added_later(spark, sf001):
     root = _tmp("views-")
     path = lake.silver_write(read_table(spark, sf001, "sellers"), root, "sellers")
@@ -245,6 +261,24 @@ def test_end_to_end_refresh_reports_each_stage(spark, sf001):
     assert spark.table("gold.orders_obt").join(spark.table("silver.shop_orders"), "order_id", "left_anti").isEmpty()
 
 
+def test_refresh_counts_silver_rows_once(spark, sf001, tmp_path, monkeypatch):
+    from marketlake.plans import lake as jobs
+    for t in (*SOURCE_TABLES, ORDER_CHANGES):
+        rows = read_table(spark, sf001, t.name).limit(30)
+        rows.unionByName(rows).write.parquet(f"{tmp_path}/{t.name}.parquet")  # every row comes twice
+    # Another job's table in the same lasting lake is found by the crawl, but not written by the refresh.
+    spark.range(5).write.parquet(f"{tmp_path}/lake/silver/other/version-1")
+    monkeypatch.setattr(jobs, "union_all", lambda frames: pytest.fail("stored tables are counted again"))
+    spark.conf.set("spark.marketlake.lake.root", f"{tmp_path}/lake")
+    try:
+        stages = {r.stage: r.rows for r in jobs.lake_refresh(spark, str(tmp_path)).collect()}
+        assert stages["silver"] == sum(spark.table(f"silver.{t}").count() for t in SILVER_TABLES)
+        assert stages["catalog"] == len(SILVER_TABLES) + 1
+    finally:
+        spark.conf.unset("spark.marketlake.lake.root")
+        spark.sql("DROP TABLE IF EXISTS silver.other")
+
+
 def test_adhoc_sql_reaches_bronze_and_silver(spark, sf001):
     from marketlake.plans import lake as jobs
     out = jobs.adhoc_sql(spark, sf001)
