@@ -127,8 +127,9 @@ def lake_upkeep(spark: SparkSession, sources: dict[str, DataFrame], changes_path
     landing.awaitTermination()
     names = register_bronze(spark, bronze_root)
     bronze_to_silver(spark, bronze_root, silver_root)
-    names += [f"silver.{r.table_name}" for r in lake_crawl(spark, silver_root, "silver").select("table_name").distinct().collect()]
+    silver_rows = lake_crawl(spark, silver_root, "silver").groupBy("table_name").agg(F.sum("rows").alias("rows")).collect()
     publish_staging_views(spark, "silver", "staging", f"{silver_root}/_catalog_staging")
     names.append(build_mart(spark, gold_root))
     counts = union_all([spark.table(n).agg(F.count("*").alias("rows")).select(F.lit(n).alias("name"), "rows") for n in names])
-    return {tuple(r.name.split(".", 1)): r.rows for r in counts.select("name", F.col("rows")).collect()}
+    found = {tuple(r.name.split(".", 1)): r.rows for r in counts.collect()}
+    return found | {("silver", r.table_name): r.rows for r in silver_rows}

@@ -325,3 +325,19 @@ def test_upkeep_lands_only_what_is_new(spark, sf001):
     assert comments["customer_city"] == "Customer city name." and all(comments.values())
     assert pipeline.lake_upkeep(spark, sources, f"{root}/changes", f"{root}/at-once") == second
     assert {t: rows(t) for t in stepwise} == stepwise
+
+
+def test_upkeep_counts_silver_rows_once(spark, tmp_path, monkeypatch):
+    # Made-up tables: missing texts, a line that comes twice, and no translations at all.
+    made = {t.name: [tuple(f"{t.name} {i}" if i != 1 and isinstance(f.dataType, T.StringType) else None for f in t.schema.fields) for i in (0, 1, 2, 2)]
+            for t in SOURCE_TABLES if t.name != "category_translation"}
+    sources = {t.name: spark.createDataFrame(made.get(t.name, []), t.schema) for t in SOURCE_TABLES}
+    change = ("U", dt.datetime(2023, 7, 1), 7, "shop_orders 0", *[None] * 7)
+    spark.createDataFrame([change, change], ORDER_CHANGES.schema).write.parquet(f"{tmp_path}/changes")
+    counted, stack = [], pipeline.union_all
+    monkeypatch.setattr(pipeline, "union_all", lambda frames: counted.extend(f for x in frames for f in x.inputFiles()) or stack(frames))
+    found = pipeline.lake_upkeep(spark, sources, f"{tmp_path}/changes", f"{tmp_path}/lake")
+    assert counted and not any("/silver/" in f for f in counted)
+    assert {t: n for (layer, t), n in found.items() if layer == "silver"} == {t: 3 if t == "shop_orders" else 4 for t in SILVER_TABLES}
+    assert found["bronze", "shop_orders"] == 6 and found["bronze", "category_translation"] == 0
+    assert all(spark.table(f"{layer}.{t}").count() == n for (layer, t), n in found.items())
